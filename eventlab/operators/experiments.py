@@ -144,7 +144,7 @@ def assignment_split(visitors: DataFrame, defs: DataFrame) -> DataFrame:
     spark = visitors.sparkSession
     arms = spark.createDataFrame(declared, "experiment_id string, variant string, weight double")
     joined = (
-        F.broadcast(arms).join(counts, ["experiment_id", "variant"], "left")
+        arms.join(counts, ["experiment_id", "variant"], "left")
         .withColumn("assigned", F.coalesce(F.col("assigned"), F.lit(0)).cast("long"))
     )
     # Every visitor lands in exactly one arm, so an experiment's arm counts
