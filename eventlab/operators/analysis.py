@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.numeric import critical_value, rate, ratio_half_up, two_sided_p
+from eventlab.operators.marts import USER_JOURNEY_SQL
+from eventlab.operators.staging import EXTRACT_ASSIGNMENTS_SQL
 
 CONTROL = "control"
 TREATMENT = "treatment"
@@ -323,3 +325,93 @@ def nest_experiments(counts: DataFrame, results: DataFrame) -> DataFrame:
     )
     return arms.join(analysis, arms["experiment_id"].eqNullSafe(analysis["_eid"]), "left").select(
         "experiment_id", "variants", "analysis")
+
+
+# Reference SQL (DuckDB dialect), used to test the counting and the
+# closed-form statistics.  Counts over ``event_log``; pairs, uplift and
+# interval over ``arm_tallies``.
+FLAG_CONVERSIONS_SQL = f"""
+SELECT a.event_id, a.experiment_id, a.variant, a.user_id,
+       CASE WHEN b.user_id IS NULL THEN 0 ELSE 1 END AS converted
+FROM ({EXTRACT_ASSIGNMENTS_SQL}) a
+LEFT JOIN (SELECT DISTINCT user_id FROM event_log WHERE event_type = 'purchase') b
+  ON a.user_id = b.user_id
+"""
+
+VARIANT_COUNTS_SQL = f"""
+SELECT experiment_id, variant, count(*) AS users, sum(converted)::BIGINT AS conversions,
+       ((sum(converted) * 2000000 + count(*)) // (2 * count(*)))::DOUBLE / 1000000 AS conversion_rate
+FROM ({FLAG_CONVERSIONS_SQL}) f
+GROUP BY experiment_id, variant
+"""
+
+EXPERIMENT_USERS_SQL = f"""
+SELECT a.event_id, a.experiment_id, a.variant, a.user_id, a.assigned_at,
+       coalesce(j.is_converted, false) AS is_converted,
+       j.first_purchase_amount, j.first_purchase_at
+FROM ({EXTRACT_ASSIGNMENTS_SQL}) a
+LEFT JOIN ({USER_JOURNEY_SQL}) j ON a.user_id = j.user_id
+"""
+
+VARIANT_METRICS_SQL = f"""
+SELECT experiment_id, variant, count(*) AS users,
+       count(*) FILTER (WHERE is_converted) AS conversions,
+       ((count(*) FILTER (WHERE is_converted) * 2000000 + count(*)) // (2 * count(*)))::DOUBLE / 1000000
+         AS conversion_rate,
+       coalesce(avg(first_purchase_amount) FILTER (WHERE is_converted), 0.0) AS avg_revenue
+FROM ({EXPERIMENT_USERS_SQL}) u
+GROUP BY experiment_id, variant
+"""
+
+PAIR_VARIANTS_SQL = """
+SELECT experiment_id,
+       max(users) FILTER (WHERE variant = 'control') AS control_users,
+       max(conversions) FILTER (WHERE variant = 'control') AS control_conversions,
+       max(users) FILTER (WHERE variant = 'treatment') AS treatment_users,
+       max(conversions) FILTER (WHERE variant = 'treatment') AS treatment_conversions,
+       count(*) FILTER (WHERE variant IS NULL OR variant NOT IN ('control', 'treatment'))::INTEGER
+         AS other_arms,
+       count(*) FILTER (WHERE variant = 'control') > 0
+         AND count(*) FILTER (WHERE variant = 'treatment') > 0 AS has_both
+FROM arm_tallies
+GROUP BY experiment_id
+"""
+
+_RATES_SQL = f"""
+SELECT experiment_id, control_users AS nc, treatment_users AS nt,
+       CASE WHEN control_users = 0 THEN 0.0 ELSE control_conversions / control_users END AS rc,
+       CASE WHEN treatment_users = 0 THEN 0.0 ELSE treatment_conversions / treatment_users END AS rt
+FROM ({PAIR_VARIANTS_SQL}) p
+WHERE has_both
+"""
+
+UPLIFT_SQL = f"""
+SELECT experiment_id, rc AS control_rate, rt AS treatment_rate, rt - rc AS absolute_uplift,
+       CASE WHEN rc = 0 THEN 0.0 ELSE (rt - rc) / rc END AS relative_uplift
+FROM ({_RATES_SQL}) r
+"""
+
+# 1.959963984540054 is the standard normal quantile at 0.975 (level 0.95).
+UPLIFT_INTERVAL_SQL = f"""
+SELECT experiment_id,
+       CASE WHEN nc > 0 AND nt > 0
+            THEN (rt - rc) - 1.959963984540054 * sqrt(rc * (1 - rc) / nc + rt * (1 - rt) / nt) END
+         AS ci_lower,
+       CASE WHEN nc > 0 AND nt > 0
+            THEN (rt - rc) + 1.959963984540054 * sqrt(rc * (1 - rc) / nc + rt * (1 - rt) / nt) END
+         AS ci_upper
+FROM ({_RATES_SQL}) r
+"""
+
+VARIANT_RATE_INDEX_SQL = """
+SELECT experiment_id, variant, conversion_rate,
+       CASE WHEN best = 0 THEN 0.0 ELSE 100.0 * conversion_rate / best END AS rate_index
+FROM (
+  SELECT *, max(conversion_rate) OVER (PARTITION BY experiment_id) AS best
+  FROM (
+    SELECT experiment_id, variant,
+           CASE WHEN users = 0 THEN 0.0 ELSE conversions / users END AS conversion_rate
+    FROM arm_tallies
+  ) r
+) b
+"""

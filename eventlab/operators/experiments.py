@@ -96,8 +96,9 @@ def bucket_users(visitors: DataFrame, defs: DataFrame) -> DataFrame:
 
 def pick_arm(arms: Column, b: Column) -> Column:
     """First arm whose running weight sum is strictly above ``b``, else the last."""
-    hit = F.try_element_at(F.filter(arms, lambda a: a["upto"] > b), F.lit(1))
-    return F.coalesce(hit["name"], F.try_element_at(arms, F.lit(-1))["name"])
+    above = F.filter(arms, lambda a: a["upto"] > b)
+    return F.when(F.size(above) > 0, F.try_element_at(above, F.lit(1))["name"]).otherwise(
+        F.try_element_at(arms, F.lit(-1))["name"])
 
 
 def _assigned(visitors: DataFrame, defs: DataFrame, keep=("user_id",)) -> DataFrame:
@@ -154,3 +155,71 @@ def assignment_split(visitors: DataFrame, defs: DataFrame) -> DataFrame:
         "experiment_id", "variant", "weight", "assigned",
         F.try_divide(F.col("assigned").cast("double"), n.cast("double")).alias("share"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``experiment_defs`` and ``visitors``,
+# used to test validation, buckets and assignment.
+VALIDATE_EXPERIMENTS_SQL = """
+SELECT experiment_id, failure IS NULL AS valid, failure
+FROM (
+  SELECT experiment_id,
+         CASE WHEN len(variants) = 0
+                OR len(list_filter(variants, lambda v: v.weight IS NULL)) > 0
+                OR abs(list_sum(list_transform(variants, lambda v: v.weight)) - 1.0) > 0.001
+              THEN 'weight_sum'
+              WHEN len(variants) < 2 THEN 'too_few_variants'
+              WHEN len(list_distinct(list_transform(variants, lambda v: [v.name]))) < len(variants)
+              THEN 'duplicate_names'
+         END AS failure
+  FROM experiment_defs
+) d
+"""
+
+BUCKET_USERS_SQL = """
+SELECT d.experiment_id, v.user_id,
+       ('0x' || substr(sha256(d.experiment_id || ':' || v.user_id), 1, 16))::UBIGINT::DOUBLE
+         / 18446744073709551616.0 AS bucket
+FROM experiment_defs d CROSS JOIN visitors v
+"""
+
+# Declared arms of valid experiments with their running weight sums.
+VALID_ARMS_SQL = f"""
+SELECT experiment_id, a.name AS variant, a.weight AS weight, i,
+       sum(a.weight) OVER (PARTITION BY experiment_id ORDER BY i
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+FROM (
+  SELECT experiment_id, unnest(variants) AS a, generate_subscripts(variants, 1) AS i
+  FROM experiment_defs
+  WHERE experiment_id IN (SELECT experiment_id FROM ({VALIDATE_EXPERIMENTS_SQL}) x WHERE valid)
+) u
+"""
+
+ASSIGN_VARIANTS_SQL = f"""
+WITH arms AS ({VALID_ARMS_SQL}),
+b AS (
+  SELECT * FROM ({BUCKET_USERS_SQL}) x
+  WHERE experiment_id IN (SELECT experiment_id FROM arms)
+),
+pick AS (
+  SELECT b.experiment_id, b.user_id,
+         coalesce(min(a.i) FILTER (WHERE a.upto > b.bucket), max(a.i)) AS i
+  FROM b JOIN arms a ON a.experiment_id = b.experiment_id
+  GROUP BY b.experiment_id, b.user_id
+)
+SELECT p.experiment_id, p.user_id, a.variant
+FROM pick p JOIN arms a ON a.experiment_id = p.experiment_id AND a.i = p.i
+"""
+
+ASSIGNMENT_SPLIT_SQL = f"""
+WITH arms AS ({VALID_ARMS_SQL}),
+counts AS (
+  SELECT experiment_id, variant, count(*) AS assigned FROM ({ASSIGN_VARIANTS_SQL}) x
+  GROUP BY experiment_id, variant
+),
+n AS (SELECT count(*) AS n FROM visitors)
+SELECT a.experiment_id, a.variant, a.weight, coalesce(c.assigned, 0) AS assigned,
+       coalesce(c.assigned, 0) / n.n AS share
+FROM arms a
+LEFT JOIN counts c ON c.experiment_id = a.experiment_id AND c.variant IS NOT DISTINCT FROM a.variant
+CROSS JOIN n
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.numeric import ratio_half_up
+from eventlab.operators.staging import STAGE_EVENTS_SQL
 
 #: Funnel steps in order: (step, event type that reaches it).
 FUNNEL_STEPS = ("page_view", "signup", "purchase")
@@ -185,3 +186,93 @@ def approx_funnel_report(log: DataFrame, rsd: float = APPROX_RSD, exact_below: i
         for s in FUNNEL_STEPS
     ])
     return _report(_steps_frame(counts, "approx_users"), "approx_users")
+
+
+# Reference SQL (DuckDB dialect) over the ``event_log`` table, used to test
+# the marts.  Rates are rounded half up in integer arithmetic:
+# round(100 * a / b, 2) = ((20000 * a + b) // (2 * b)) / 100.
+USER_JOURNEY_SQL = f"""
+SELECT *, first_page_view_at IS NOT NULL AS reached_page_view,
+       first_signup_at IS NOT NULL AS reached_signup,
+       first_purchase_at IS NOT NULL AS reached_purchase,
+       first_purchase_at IS NOT NULL AS is_converted
+FROM (
+  SELECT user_id,
+         min(event_timestamp) FILTER (WHERE event_type = 'page_view') AS first_page_view_at,
+         min(event_timestamp) FILTER (WHERE event_type = 'signup') AS first_signup_at,
+         min(event_timestamp) FILTER (WHERE event_type = 'purchase') AS first_purchase_at,
+         count(*) FILTER (WHERE event_type = 'page_view') AS page_view_count,
+         count(*) FILTER (WHERE event_type = 'click') AS click_count,
+         count(*) FILTER (WHERE event_type = 'signup') AS signup_count,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+         min(purchase_plan) FILTER (WHERE event_type = 'purchase') AS first_purchase_plan,
+         min(purchase_amount) FILTER (WHERE event_type = 'purchase') AS first_purchase_amount,
+         min(event_timestamp) FILTER (WHERE event_type = 'experiment_assignment') AS assigned_at,
+         count(*) AS total_events
+  FROM ({STAGE_EVENTS_SQL}) s
+  GROUP BY user_id
+) j
+"""
+
+USER_STEP_FLAGS_SQL = """
+SELECT user_id,
+       max(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END)::INTEGER AS reached_page_view,
+       max(CASE WHEN event_type = 'signup' THEN 1 ELSE 0 END)::INTEGER AS reached_signup,
+       max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END)::INTEGER AS reached_purchase
+FROM event_log
+GROUP BY user_id
+"""
+
+EVENT_SUMMARY_SQL = """
+SELECT event_type, count(*) AS count, count(DISTINCT user_id) AS unique_users
+FROM event_log
+GROUP BY event_type
+"""
+
+EVENT_OVERVIEW_SQL = f"""
+SELECT coalesce(sum(count), 0)::BIGINT AS total_events, max(unique_users) AS max_type_users,
+       count(*) AS event_types
+FROM ({EVENT_SUMMARY_SQL}) s
+"""
+
+FUNNEL_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE reached_page_view) AS pv,
+         count(*) FILTER (WHERE reached_signup) AS su,
+         count(*) FILTER (WHERE reached_purchase) AS pu
+  FROM ({USER_JOURNEY_SQL}) j
+), steps AS (
+  SELECT 'page_view' AS step, 1 AS step_order, pv AS users_reached, pv AS total_users,
+         NULL::BIGINT AS prev_step_users FROM c
+  UNION ALL SELECT 'signup', 2, su, pv, pv FROM c
+  UNION ALL SELECT 'purchase', 3, pu, pv, su FROM c
+)
+SELECT step, step_order, users_reached, total_users,
+       CASE WHEN total_users > 0
+            THEN ((users_reached * 20000 + total_users) // (2 * total_users))::DOUBLE / 100 END
+         AS conversion_rate_pct,
+       prev_step_users,
+       CASE WHEN prev_step_users > 0
+            THEN ((users_reached * 20000 + prev_step_users) // (2 * prev_step_users))::DOUBLE / 100 END
+         AS step_conversion_rate_pct
+FROM steps
+"""
+
+FUNNEL_REPORT_SQL = f"""
+WITH c AS (
+  SELECT coalesce(sum(reached_page_view), 0) AS pv, coalesce(sum(reached_signup), 0) AS su,
+         coalesce(sum(reached_purchase), 0) AS pu
+  FROM ({USER_STEP_FLAGS_SQL}) f
+), steps AS (
+  SELECT 'page_view' AS step, 1 AS step_order, pv AS users, pv AS first, NULL AS prev FROM c
+  UNION ALL SELECT 'signup', 2, su, pv, pv FROM c
+  UNION ALL SELECT 'purchase', 3, pu, pv, su FROM c
+)
+SELECT step, step_order, users,
+       ((users * 20000 + first) // (2 * first))::DOUBLE / 100 AS conversion_rate_pct,
+       CASE WHEN step_order = 1 THEN 100.0
+            WHEN prev = 0 THEN 0.0
+            ELSE ((users * 20000 + prev) // (2 * prev))::DOUBLE / 100 END AS step_conversion_rate_pct
+FROM steps
+WHERE first > 0
+"""

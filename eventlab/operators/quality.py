@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.operators.ingest import EVENT_TYPES
-from eventlab.operators.marts import FUNNEL_STEPS
+from eventlab.operators.marts import FUNNEL_SQL, FUNNEL_STEPS
 
 
 def null_counts(df: DataFrame, columns) -> DataFrame:
@@ -89,3 +89,31 @@ def run_data_tests(log: DataFrame, staged: DataFrame, journey: DataFrame, funnel
     )
     tests = reduce(DataFrame.unionByName, [f.select("test", F.col("failures").cast("long")) for f in frames])
     return tests.withColumn("passed", F.col("failures") == 0)
+
+
+# Reference SQL (DuckDB dialect) of the single checks over ``event_log``.
+CHECK_NOT_NULL_SQL = """
+SELECT "column", null_rows FROM (
+  SELECT 'event_id' AS "column", count(*) FILTER (WHERE event_id IS NULL) AS null_rows FROM event_log
+  UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM event_log
+  UNION ALL SELECT 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM event_log
+  UNION ALL SELECT 'timestamp', count(*) FILTER (WHERE "timestamp" IS NULL) FROM event_log
+  UNION ALL SELECT 'properties', count(*) FILTER (WHERE properties IS NULL) FROM event_log
+  UNION ALL SELECT 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL) FROM event_log
+) c
+WHERE null_rows > 0
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT event_type AS value, count(*) AS rows
+FROM event_log
+WHERE event_type IS NOT NULL
+  AND event_type NOT IN ('page_view', 'click', 'signup', 'purchase', 'experiment_assignment', 'custom')
+GROUP BY event_type
+"""
+
+CHECK_FUNNEL_MONOTONIC_SQL = f"""
+SELECT step, step_order, users_reached, prev_step_users
+FROM ({FUNNEL_SQL}) f
+WHERE users_reached > prev_step_users
+"""

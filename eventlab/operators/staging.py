@@ -48,3 +48,26 @@ def extract_assignments(log: DataFrame) -> DataFrame:
             F.json_tuple(F.col("properties"), "experiment_id", "variant").alias("experiment_id", "variant"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the ``event_log`` table: what
+# stage_events and extract_assignments return, used to test them.
+STAGE_EVENTS_SQL = r"""
+SELECT event_id, user_id, event_type, "timestamp" AS event_timestamp, properties, ingested_at,
+       json_extract_string(properties, '$.page') AS page,
+       json_extract_string(properties, '$.target') AS click_target,
+       json_extract_string(properties, '$.source') AS signup_source,
+       json_extract_string(properties, '$.plan') AS purchase_plan,
+       CASE WHEN regexp_full_match(json_extract_string(properties, '$.amount'),
+                                   '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            THEN TRY_CAST(json_extract_string(properties, '$.amount') AS DOUBLE) END AS purchase_amount
+FROM event_log
+"""
+
+EXTRACT_ASSIGNMENTS_SQL = r"""
+SELECT event_id, user_id, "timestamp" AS assigned_at,
+       json_extract_string(properties, '$.experiment_id') AS experiment_id,
+       json_extract_string(properties, '$.variant') AS variant
+FROM event_log
+WHERE event_type = 'experiment_assignment'
+"""

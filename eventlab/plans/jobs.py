@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from eventlab.operators import analysis, audit, experiments, ingest, marts, quality, staging
 from eventlab.plans.ingest import ingest_payloads
-from eventlab.session import configure
+from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
 from eventlab.sources.export import snapshot_document, write_snapshot
 from eventlab.sources.tables import EVENT_LOG, read_table, table_path
@@ -162,12 +162,23 @@ def nest_experiments(spark, data_dir):
 
 # ------------------------------------------------------------------- ingest
 
+def _payloads(spark, data_dir):
+    return spread(_t(spark, data_dir, "event_payloads"))
+
+
 def _bodies(spark, data_dir):
-    return ingest.check_bodies(_t(spark, data_dir, "event_payloads"), NOW)
+    return ingest.check_bodies(_payloads(spark, data_dir), NOW)
+
+
+def _bodies_once(spark, data_dir):
+    """Checked bodies written once to the checkpoint folder, for jobs that
+    read them more than once (ids, first arrivals and receipts)."""
+    checkpoint_root(spark)
+    return _bodies(spark, data_dir).checkpoint(eager=True)
 
 
 def decode_events(spark, data_dir):
-    return ingest.decode_events(_t(spark, data_dir, "event_payloads"))
+    return ingest.decode_events(_payloads(spark, data_dir))
 
 
 def fill_event_defaults(spark, data_dir):
@@ -187,12 +198,12 @@ def validate_batches(spark, data_dir):
 
 
 def dedupe_events(spark, data_dir):
-    events = ingest.checked_events(_bodies(spark, data_dir))
+    events = ingest.checked_events(_bodies_once(spark, data_dir))
     return ingest.dedupe_events(events.filter("body_valid"), _log(spark, data_dir))
 
 
 def ingest_receipts(spark, data_dir):
-    bodies = _bodies(spark, data_dir)
+    bodies = _bodies_once(spark, data_dir)
     accepted = ingest.dedupe_events(ingest.checked_events(bodies).filter("body_valid"), _log(spark, data_dir))
     return ingest.ingest_receipts(bodies, accepted)
 
@@ -202,16 +213,16 @@ def quarantine_rejects(spark, data_dir):
 
 
 def ingest_error_summary(spark, data_dir):
-    bodies = _bodies(spark, data_dir)
+    bodies = _bodies_once(spark, data_dir)
     return ingest.ingest_error_summary(bodies, ingest.checked_events(bodies))
 
 
 def check_unique(spark, data_dir):
-    return ingest.sent_id_repeats(ingest.decode_events(_t(spark, data_dir, "event_payloads")))
+    return ingest.sent_id_repeats(ingest.decode_events(_payloads(spark, data_dir)))
 
 
 def ingest_into(wh: Warehouse, spark, data_dir, now=NOW) -> dict[str, DataFrame]:
-    return ingest_payloads(wh, _t(spark, data_dir, "event_payloads"), now)
+    return ingest_payloads(wh, _payloads(spark, data_dir), now)
 
 
 def ingest_events(spark, data_dir):
@@ -230,7 +241,7 @@ def append_events(spark, data_dir):
 def bulk_load_events(spark, data_dir):
     """Event-by-event load: every valid event of a decodable body counts."""
     wh = _warehouse(spark, data_dir, "bulk-load")
-    return ingest_payloads(wh, _t(spark, data_dir, "event_payloads"), NOW, whole_bodies=False)["candidates"]
+    return ingest_payloads(wh, _payloads(spark, data_dir), NOW, whole_bodies=False)["candidates"]
 
 
 # ----------------------------------------------------------- log and marts
@@ -396,7 +407,7 @@ def refresh_and_audit_into(spark, wh: Warehouse, payloads: DataFrame, now=NOW, f
 
 def refresh_and_audit(spark, data_dir):
     wh = _warehouse(spark, data_dir, "refresh-audit")
-    return refresh_and_audit_into(spark, wh, _t(spark, data_dir, "event_payloads"))
+    return refresh_and_audit_into(spark, wh, _payloads(spark, data_dir))
 
 
 def export_snapshot(spark, data_dir):

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every eventlab job relies on: UTC wall clock for parsing naive
 #: times, and adaptive execution for skewed joins and partition coalescing.
@@ -22,6 +22,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # JSON objects with a repeated key keep the last value, as JSON readers
+    # commonly do, instead of making the whole body undecodable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -76,3 +79,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Few large files (or one file of one row group) are read by few tasks;
+    when the work per row is heavy, as for parsing request bodies, a
+    round-robin repartition lets every core take part.  Inputs that already
+    have enough partitions, as on a cluster reading many files, are
+    returned unchanged and pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

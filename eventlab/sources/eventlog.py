@@ -112,3 +112,13 @@ def is_local(path: str) -> bool:
 def ensure_folder(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+# Reference SQL (DuckDB dialect) over a stored ``event_log`` table.
+OPEN_EVENT_LOG_SQL = """
+SELECT event_id, user_id, event_type, "timestamp", properties, ingested_at FROM event_log
+"""
+
+COUNT_EVENTS_SQL = """
+SELECT count(*) AS events FROM event_log
+"""

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlab.functions.numeric import ratio_half_up
 from eventlab.operators import marts, staging
 from eventlab.plans.ingest import ingest_payloads
+from eventlab.session import spread
 from eventlab.sources.tables import EVENT_PAYLOADS
 from eventlab.sources.warehouse import Warehouse
 
@@ -162,7 +163,7 @@ def start_ingest_stream(
 
     def run_epoch(batch: DataFrame, epoch: int) -> None:
         run_now = now or dt.datetime.now(dt.timezone.utc)
-        out = ingest_payloads(wh, batch, run_now, part=f"epoch-{epoch:012d}")
+        out = ingest_payloads(wh, spread(batch), run_now, part=f"epoch-{epoch:012d}")
         if state.tables:
             state.update(epoch, out["accepted"])
 
