@@ -185,7 +185,7 @@ def _verdicts(snapshots: DataFrame) -> DataFrame:
                         lambda acc, e: acc + F.coalesce(_get(e, "count", "double"), F.lit(0.0)).cast("long"))
     errors = (
         F.when(~F.col("is_object"), F.array(F.lit("not_an_object")))
-        .when(F.size(missing_keys) > 0, missing_keys)
+        .when(F.size(missing_keys) > 0, F.array_sort(missing_keys))
         .otherwise(F.array_sort(messages))
     )
     return docs.select(
