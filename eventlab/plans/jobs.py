@@ -49,20 +49,25 @@ def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
 
 # ---------------------------------------------------------------- experiments
 
+def _visitors(spark, data_dir):
+    # Hashing every visitor once per experiment is CPU-heavy: use every core.
+    return spread(_t(spark, data_dir, "visitors"))
+
+
 def validate_experiments(spark, data_dir):
     return experiments.validate_experiments(_t(spark, data_dir, "experiment_defs"))
 
 
 def bucket_users(spark, data_dir):
-    return experiments.bucket_users(_t(spark, data_dir, "visitors"), _t(spark, data_dir, "experiment_defs"))
+    return experiments.bucket_users(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
 
 
 def assign_variants(spark, data_dir):
-    return experiments.assign_variants(_t(spark, data_dir, "visitors"), _t(spark, data_dir, "experiment_defs"))
+    return experiments.assign_variants(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
 
 
 def assignment_split(spark, data_dir):
-    return experiments.assignment_split(_t(spark, data_dir, "visitors"), _t(spark, data_dir, "experiment_defs"))
+    return experiments.assignment_split(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
 
 
 def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
@@ -77,7 +82,9 @@ def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
 def assignment_events(spark, data_dir):
     """Assignment events of all visitors, appended once to a warehouse log."""
     wh = _warehouse(spark, data_dir, "assignment-events")
-    events = experiments.assignment_events(_t(spark, data_dir, "visitors"), _t(spark, data_dir, "experiment_defs"))
+    events = experiments.assignment_events(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
+    # Written once: the dedup, the append and the returned rows all read it.
+    events = events.checkpoint(eager=True)
     append_assignment_events(wh, events)
     return events
 
@@ -348,20 +355,25 @@ def run_data_tests(spark, data_dir):
 
 # ------------------------------------------------------------------ audits
 
+def _snapshots(spark, data_dir):
+    # Each document is parsed and checked in its own row: use every core.
+    return spread(_t(spark, data_dir, "dashboard_snapshots"))
+
+
 def audit_event_summary(spark, data_dir):
-    return audit.audit_event_summary(_t(spark, data_dir, "dashboard_snapshots"))
+    return audit.audit_event_summary(_snapshots(spark, data_dir))
 
 
 def audit_funnel(spark, data_dir):
-    return audit.audit_funnel(_t(spark, data_dir, "dashboard_snapshots"))
+    return audit.audit_funnel(_snapshots(spark, data_dir))
 
 
 def audit_experiments(spark, data_dir):
-    return audit.audit_experiments(_t(spark, data_dir, "dashboard_snapshots"))
+    return audit.audit_experiments(_snapshots(spark, data_dir))
 
 
 def audit_snapshot(spark, data_dir):
-    return audit.audit_snapshot(_t(spark, data_dir, "dashboard_snapshots"))
+    return audit.audit_snapshot(_snapshots(spark, data_dir))
 
 
 # -------------------------------------------------------------- composites

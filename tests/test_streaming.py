@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlab.operators import analysis, marts, staging
 from eventlab.plans.ingest import ingest_payloads
-from eventlab.sources.tables import read_table
+from eventlab.sources.tables import EVENT_LOG, read_table
 from eventlab.sources.warehouse import Warehouse
 from eventlab.streaming.ingest import (
     StreamState, live_event_summary, live_funnel_report, live_variant_counts, start_ingest_stream,
@@ -96,3 +96,33 @@ def test_live_counts_equal_batch_counts(streamed):
     want = analysis.variant_counts(analysis.flag_conversions(staging.extract_assignments(final), final))
     assert sorted(live_variant_counts(state).select(*count_cols).collect(), key=repr) == sorted(
         want.select(*count_cols).collect(), key=repr)
+
+
+def test_state_counts_late_conversions_and_replays(spark, tmp_path):
+    """Made-up events over three micro-batches: a purchase after the
+    assignment converts it, a replayed batch counts once."""
+    t = dt.datetime(2026, 12, 1)
+
+    def events(*rows):
+        return spark.createDataFrame(
+            [(eid, user, etype, t, props, t) for eid, user, etype, props in rows], EVENT_LOG
+        ).drop("ingested_at")
+
+    base = str(tmp_path / "log")
+    spark.createDataFrame([("s1", "u0", "purchase", t, "{}", t)], EVENT_LOG).write.parquet(base)
+    wh = Warehouse(spark, str(tmp_path / "wh"), base_log=base)
+    state = StreamState(wh, AGGREGATES)
+    state.seed()
+    assign = '{"experiment_id": "exp", "variant": "control"}'
+    state.update(0, events(("a1", "u1", "experiment_assignment", assign), ("a0", "u0", "experiment_assignment", assign),
+                           ("p1", "u2", "page_view", "{}")))
+    batch1 = events(("b1", "u1", "purchase", "{}"), ("b2", "u1", "purchase", "{}"), ("p2", "u2", "page_view", "{}"))
+    state.update(1, batch1)
+    state.update(1, batch1)  # replay
+    state.update(2, events(("a2", "u1", "experiment_assignment", assign)))
+    counts = {(r.experiment_id, r.variant): (r.users, r.conversions) for r in live_variant_counts(state).collect()}
+    assert counts == {("exp", "control"): (3, 3)}
+    summary = {r.event_type: (r["count"], r.unique_users) for r in live_event_summary(state).collect()}
+    assert summary == {"purchase": (3, 2), "experiment_assignment": (3, 2), "page_view": (2, 1)}
+    funnel = {r.step: r.users for r in live_funnel_report(state).collect()}
+    assert funnel == {"page_view": 1, "signup": 0, "purchase": 2}
