@@ -214,6 +214,22 @@ def check_bodies(payloads: DataFrame, now: dt.datetime, max_events: int = MAX_EV
     )
 
 
+def check_elements(payloads: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every decoded element checked on its own row, without body verdicts.
+
+    Same columns as ``checked_events`` except ``body_valid``.  Checking
+    after the explode keeps the per-event expressions in generated code,
+    which is cheaper than evaluating them inside an array lambda; use it
+    when the whole-body verdict is not needed.
+    """
+    exploded = _elements(payloads).select(
+        "batch_id", "received_at", F.posexplode("elements").alias("pos", "e"))
+    return exploded.select(
+        "batch_id", "pos", "received_at",
+        check_event(F.col("e"), F.col("batch_id"), F.col("pos"), now).alias("c"),
+    ).select("batch_id", "pos", "received_at", "c.*")
+
+
 def checked_events(bodies: DataFrame) -> DataFrame:
     """One row per element of ``check_bodies`` output, with its body's verdict."""
     return bodies.select(

@@ -188,16 +188,20 @@ def decode_events(spark, data_dir):
     return ingest.decode_events(_payloads(spark, data_dir))
 
 
+def _elements_checked(spark, data_dir):
+    return ingest.check_elements(_payloads(spark, data_dir), NOW)
+
+
 def fill_event_defaults(spark, data_dir):
-    return ingest.fill_event_defaults(ingest.checked_events(_bodies(spark, data_dir)))
+    return ingest.fill_event_defaults(_elements_checked(spark, data_dir))
 
 
 def normalize_events(spark, data_dir):
-    return ingest.normalize_events(ingest.checked_events(_bodies(spark, data_dir)))
+    return ingest.normalize_events(_elements_checked(spark, data_dir))
 
 
 def validate_events(spark, data_dir):
-    return ingest.validate_events(ingest.checked_events(_bodies(spark, data_dir)))
+    return ingest.validate_events(_elements_checked(spark, data_dir))
 
 
 def validate_batches(spark, data_dir):

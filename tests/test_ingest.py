@@ -235,3 +235,11 @@ def test_sent_id_repeats(payloads):
     assert got["e1"] == (2, 2)
     assert got["e2"] == (2, 1)
     assert "stored1" not in got
+
+
+def test_element_checks_equal_body_checks(payloads, bodies):
+    cols = ["batch_id", "pos", "event_id", "user_id", "event_type", "timestamp", "properties", "codes",
+            "event_id_json", "user_id_json", "event_type_json", "timestamp_json", "properties_json", "is_object"]
+    by_body = sorted(tuple(r) for r in ops.checked_events(bodies).select(*cols).collect())
+    by_element = sorted(tuple(r) for r in ops.check_elements(payloads, NOW).select(*cols).collect())
+    assert by_body == by_element
