@@ -99,12 +99,14 @@ def event_overview(summary: DataFrame) -> DataFrame:
 def _exact_where_small(log: DataFrame, approx: DataFrame, key: str, estimate: str, limit: int) -> DataFrame:
     """Replace estimates under ``limit`` by exact distinct user counts.
 
-    Only rows of the small groups are re-read (semi-join on the few group
-    keys), and they are pre-aggregated per (key, user) before shuffling.
+    Only rows of the small groups are re-read (semi-join on their keys),
+    and they are pre-aggregated per (key, user) before shuffling.  The key
+    list has one row per group; adaptive execution broadcasts it once its
+    real size is known to be small.
     """
     small = approx.filter(F.col(estimate) < limit).select(key)
     exact = (
-        log.join(F.broadcast(small), key, "left_semi")
+        log.join(small, key, "left_semi")
         .groupBy(key, "user_id").agg(F.lit(1).alias("one"))
         .groupBy(key).agg(F.count("*").cast("long").alias("_exact"))
     )

@@ -138,8 +138,21 @@ def flag_conversions(spark, data_dir):
     return analysis.flag_conversions(staging.extract_assignments(log), log)
 
 
+def _by_arm(df: DataFrame) -> DataFrame:
+    """Small per-arm results in reading order: experiment, then arm, NULL last."""
+    return df.orderBy(F.asc_nulls_last("experiment_id"), F.asc_nulls_last("variant"))
+
+
+def _by_step(df: DataFrame) -> DataFrame:
+    return df.orderBy("step_order")
+
+
+def _by_count(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.desc("count"), "event_type")
+
+
 def variant_counts(spark, data_dir):
-    return log_variant_counts(_log(spark, data_dir))
+    return _by_arm(log_variant_counts(_log(spark, data_dir)))
 
 
 def experiment_users(spark, data_dir):
@@ -151,7 +164,7 @@ def experiment_users(spark, data_dir):
 def variant_metrics(spark, data_dir):
     log = _log(spark, data_dir)
     journey = marts.user_journey(staging.stage_events(log))
-    return analysis.variant_metrics(analysis.experiment_users(staging.extract_assignments(log), journey))
+    return _by_arm(analysis.variant_metrics(analysis.experiment_users(staging.extract_assignments(log), journey)))
 
 
 def analyze_experiments(spark, data_dir):
@@ -283,7 +296,7 @@ def user_step_flags(spark, data_dir):
 
 
 def event_summary(spark, data_dir):
-    return marts.event_summary(_log(spark, data_dir))
+    return _by_count(marts.event_summary(_log(spark, data_dir)))
 
 
 def event_overview(spark, data_dir):
@@ -291,19 +304,19 @@ def event_overview(spark, data_dir):
 
 
 def funnel(spark, data_dir):
-    return marts.funnel(marts.user_journey(staging.stage_events(_log(spark, data_dir))))
+    return _by_step(marts.funnel(marts.user_journey(staging.stage_events(_log(spark, data_dir)))))
 
 
 def funnel_report(spark, data_dir):
-    return marts.funnel_report(marts.user_step_flags(_log(spark, data_dir)))
+    return _by_step(marts.funnel_report(marts.user_step_flags(_log(spark, data_dir))))
 
 
 def approx_event_summary(spark, data_dir):
-    return marts.approx_event_summary(_log(spark, data_dir))
+    return _by_count(marts.approx_event_summary(_log(spark, data_dir)))
 
 
 def approx_funnel_report(spark, data_dir):
-    return marts.approx_funnel_report(_log(spark, data_dir))
+    return _by_step(marts.approx_funnel_report(_log(spark, data_dir)))
 
 
 MART_NAMES = ("fct_user_journey", "fct_funnel", "fct_experiment_results")

@@ -11,6 +11,7 @@ checkpoint resumes after the last committed micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlab.plans.jobs import NOW, _warehouse
 from eventlab.streaming.ingest import (
@@ -43,14 +44,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     _, state = run_stream(spark, data_dir, "stream-summary", ("event_summary",))
-    return live_event_summary(state)
+    return live_event_summary(state).orderBy(F.desc("count"), "event_type")
 
 
 def stream_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, state = run_stream(spark, data_dir, "stream-variants", ("variant_counts",))
-    return live_variant_counts(state)
+    return live_variant_counts(state).orderBy(F.asc_nulls_last("experiment_id"), F.asc_nulls_last("variant"))
 
 
 def stream_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _, state = run_stream(spark, data_dir, "stream-funnel", ("funnel_flags",))
-    return live_funnel_report(state)
+    return live_funnel_report(state).orderBy("step_order")
