@@ -27,7 +27,7 @@ from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
 from eventlab.sources.export import snapshot_document, write_snapshot
 from eventlab.sources.tables import EVENT_LOG, read_table, table_path
-from eventlab.sources.warehouse import Warehouse
+from eventlab.sources.warehouse import Warehouse, run_id
 
 #: Fixed run time of the packaged jobs.
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -323,16 +323,20 @@ MART_NAMES = ("fct_user_journey", "fct_funnel", "fct_experiment_results")
 
 
 def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
-    """Expose ``stg_events`` as a view and rewrite the three marts under
-    ``out_dir``; the journey is written once and read back for the others."""
+    """Expose ``stg_events`` as a view and build the three marts under
+    ``out_dir``: each as a new ``<mart>/build=<run_id>`` folder, which
+    becomes the current version (``read_latest``); earlier builds are left
+    in place, never deleted.  The journey is written once and read back for
+    the others.  Returns the row count of each mart."""
     staged = staging.stage_events(log)
     staged.createOrReplaceTempView("stg_events")
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in MART_NAMES}
-    marts.user_journey(staged).write.mode("overwrite").parquet(paths["fct_user_journey"])
+    build = run_id()
+    paths = {name: f"{out_dir.rstrip('/')}/{name}/build={build}" for name in MART_NAMES}
+    marts.user_journey(staged).write.parquet(paths["fct_user_journey"])
     journey = spark.read.parquet(paths["fct_user_journey"])
-    marts.funnel(journey).write.mode("overwrite").parquet(paths["fct_funnel"])
+    marts.funnel(journey).write.parquet(paths["fct_funnel"])
     users = analysis.experiment_users(staging.extract_assignments(log), journey)
-    analysis.variant_metrics(users).write.mode("overwrite").parquet(paths["fct_experiment_results"])
+    analysis.variant_metrics(users).write.parquet(paths["fct_experiment_results"])
     counts = [
         spark.read.parquet(p).agg(F.count("*").cast("long").alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count")
@@ -425,9 +429,10 @@ def refresh_and_audit_into(spark, wh: Warehouse, payloads: DataFrame, now=NOW, f
     verdict when the document does not pass.
     """
     ingest_payloads(wh, payloads, now)
-    exported = export_snapshot_of(spark, wh.log.read(), wh.table("exports") + "/dashboard")
-    verdict_path = wh.table("exports") + "/verdict"
-    audit.release_verdict(exported).write.mode("overwrite").parquet(verdict_path)
+    folder = f"{wh.table('exports')}/run={run_id()}"
+    exported = export_snapshot_of(spark, wh.log.read(), f"{folder}/dashboard")
+    verdict_path = f"{folder}/verdict"
+    audit.release_verdict(exported).write.parquet(verdict_path)
     verdict = spark.read.parquet(verdict_path)
     if fail_on_error and not verdict.first()["passed"]:
         raise AuditFailed(f"dashboard export failed its audit; verdict at {verdict_path}")
@@ -442,7 +447,7 @@ def refresh_and_audit(spark, data_dir):
 def export_snapshot(spark, data_dir):
     """The dashboard document of the stored log, written and read back."""
     wh = _warehouse(spark, data_dir, "export")
-    exported = export_snapshot_of(spark, _log(spark, data_dir), wh.table("exports") + "/dashboard")
+    exported = export_snapshot_of(spark, _log(spark, data_dir), f"{wh.table('exports')}/run={run_id()}/dashboard")
     return exported.select("document")
 
 

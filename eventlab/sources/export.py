@@ -41,10 +41,10 @@ def snapshot_document(funnel: DataFrame, experiments: DataFrame, summary: DataFr
 
 
 def write_snapshot(spark: SparkSession, document: DataFrame, path: str) -> DataFrame:
-    """Write the document as JSON text to ``path`` and return it read back
-    as ``(snapshot_id, exported_at, document)``."""
+    """Write the document as JSON text to ``path`` (which must not exist yet)
+    and return it read back as ``(snapshot_id, exported_at, document)``."""
     text = document.select(F.to_json(F.struct("funnel", "experiments", "event_summary")).alias("value"))
-    text.coalesce(1).write.mode("overwrite").text(path)
+    text.coalesce(1).write.text(path)
     return spark.read.text(path).select(
         F.lit(0).cast("long").alias("snapshot_id"),
         F.current_timestamp().alias("exported_at"),

@@ -3,13 +3,19 @@
 ``<root>/event_log``  appended parts of the log (over an optional base)
 ``<root>/rejects``    refused bodies, one part per ingest run
 ``<root>/receipts``   one receipt per body, one part per ingest run
-``<root>/marts``      rebuilt marts, replaced on each build
-``<root>/exports``    exported dashboard documents
+``<root>/marts``      rebuilt marts, one new build per run; the latest is current
+``<root>/exports``    exported dashboard documents and verdicts, one folder per run
+
+Nothing here deletes data: a rebuild or a new export writes a new folder
+named by ``run_id`` (time-ordered), and readers take the latest one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlab.session import work_folder
 from eventlab.sources.eventlog import EventLog
@@ -30,3 +36,27 @@ class Warehouse:
     def table(self, kind: str, part: str | None = None) -> str:
         path = f"{self.root}/{kind}"
         return f"{path}/part={part}" if part is not None else path
+
+
+def run_id() -> str:
+    """A new, time-ordered name for one run's output folder."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_build(spark: SparkSession, folder: str) -> str:
+    """The newest complete ``build=<run_id>`` folder below ``folder``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    builds = [
+        st.getPath().getName() for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("build=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    if not builds:
+        raise FileNotFoundError(f"no complete build below {folder}")
+    return f"{folder.rstrip('/')}/{max(builds)}"
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of a table kept as builds below ``folder``."""
+    return spark.read.parquet(latest_build(spark, folder))

@@ -8,7 +8,7 @@ from conftest import data_root
 from eventlab.operators import marts
 from eventlab.plans import jobs
 from eventlab.sources.tables import EVENT_LOG
-from eventlab.sources.warehouse import Warehouse
+from eventlab.sources.warehouse import Warehouse, read_latest
 
 
 def test_build_marts_writes_and_replaces(spark, sf001, tmp_path):
@@ -20,6 +20,10 @@ def test_build_marts_writes_and_replaces(spark, sf001, tmp_path):
     assert first["fct_user_journey"] == jobs.user_journey(spark, sf001).count()
     assert first["fct_experiment_results"] == jobs.variant_counts(spark, sf001).count()
     assert spark.table("stg_events").count() == jobs.count_events(spark, sf001).first().events
+    current = read_latest(spark, wh.table("marts") + "/fct_funnel")
+    assert sorted(r.step for r in current.collect()) == ["page_view", "purchase", "signup"]
+    builds = [p for p in (tmp_path / "wh" / "marts" / "fct_funnel").iterdir() if p.name.startswith("build=")]
+    assert len(builds) == 2
 
 
 def test_build_marts_on_empty_log(spark, tmp_path):

@@ -24,7 +24,7 @@ def test_empty_log_exports_empty_sections_and_fails(spark, tmp_path):
     verdict = jobs.refresh_and_audit_into(spark, wh, payloads).first()
     assert not verdict.passed
     assert verdict.errors == ["experiments_empty", "funnel_empty", "summary_empty"]
-    document = json.loads(spark.read.text(wh.table("exports") + "/dashboard").first().value)
+    document = json.loads(spark.read.text(wh.table("exports") + "/run=*/dashboard").first().value)
     assert document == {"funnel": [], "experiments": [], "event_summary": []}
     with pytest.raises(jobs.AuditFailed):
         jobs.refresh_and_audit_into(spark, wh, payloads, fail_on_error=True)
