@@ -53,6 +53,54 @@ def variant_counts(flagged: DataFrame) -> DataFrame:
     ).withColumn("conversion_rate", ratio_half_up(F.col("conversions"), F.col("users"), 6))
 
 
+def count_variants(assignments: DataFrame, log: DataFrame, conversion_event: str = CONVERSION_EVENT) -> DataFrame:
+    """``variant_counts(flag_conversions(assignments, log))`` without a row
+    per assignment in the join.
+
+    Assignment rows are first counted per (experiment, arm, user); the
+    partial aggregation collapses a user with many rows inside each task,
+    so the join with the converting users sees at most one row per user
+    and arm and no join task is skewed by a hot user.
+    """
+    per_user = assignments.groupBy(*VARIANT_KEYS, "user_id").agg(F.count("*").alias("n"))
+    converters = (
+        log.filter(F.col("event_type") == conversion_event)
+        .select("user_id").distinct().withColumn("_hit", F.lit(1))
+    )
+    n = F.col("n")
+    return (
+        per_user.join(converters, "user_id", "left")
+        .groupBy(*VARIANT_KEYS)
+        .agg(F.sum(n).cast("long").alias("users"),
+             F.sum(F.when(F.col("_hit") == 1, n).otherwise(0)).cast("long").alias("conversions"))
+        .withColumn("conversion_rate", ratio_half_up(F.col("conversions"), F.col("users"), 6))
+    )
+
+
+def arm_metrics(assignments: DataFrame, journey: DataFrame) -> DataFrame:
+    """``variant_metrics(experiment_users(assignments, journey))`` with the
+    assignment rows counted per (experiment, arm, user) before the join,
+    as in ``count_variants``.  avg_revenue weights each user's first
+    purchase amount by their assignment rows, so it equals the mean over
+    converted assignment rows."""
+    per_user = assignments.groupBy(*VARIANT_KEYS, "user_id").agg(F.count("*").alias("n"))
+    j = journey.select("user_id", "is_converted", "first_purchase_amount")
+    n = F.col("n")
+    converted = F.coalesce(F.col("is_converted"), F.lit(False))
+    amount = F.when(converted, F.col("first_purchase_amount"))
+    agg = per_user.join(j, "user_id", "left").groupBy(*VARIANT_KEYS).agg(
+        F.sum(n).cast("long").alias("users"),
+        F.sum(F.when(converted, n).otherwise(0)).cast("long").alias("conversions"),
+        F.sum(amount * n).alias("_revenue"),
+        F.sum(F.when(amount.isNotNull(), n)).alias("_priced"),
+    )
+    return agg.select(
+        *VARIANT_KEYS, "users", "conversions",
+        ratio_half_up(F.col("conversions"), F.col("users"), 6).alias("conversion_rate"),
+        F.coalesce(F.col("_revenue") / F.col("_priced"), F.lit(0.0)).alias("avg_revenue"),
+    )
+
+
 def experiment_users(assignments: DataFrame, journey: DataFrame) -> DataFrame:
     """Each assignment with its user's conversion flag and first purchase."""
     j = journey.select("user_id", "is_converted", "first_purchase_amount", "first_purchase_at")

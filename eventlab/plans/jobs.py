@@ -126,7 +126,7 @@ def variant_rate_index(spark, data_dir):
 # ------------------------------------------------------ experiments on the log
 
 def log_variant_counts(log: DataFrame) -> DataFrame:
-    return analysis.variant_counts(analysis.flag_conversions(staging.extract_assignments(log), log))
+    return analysis.count_variants(staging.extract_assignments(log), log)
 
 
 def log_results(log: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def experiment_users(spark, data_dir):
 def variant_metrics(spark, data_dir):
     log = _log(spark, data_dir)
     journey = marts.user_journey(staging.stage_events(log))
-    return _by_arm(analysis.variant_metrics(analysis.experiment_users(staging.extract_assignments(log), journey)))
+    return _by_arm(analysis.arm_metrics(staging.extract_assignments(log), journey))
 
 
 def analyze_experiments(spark, data_dir):
@@ -335,8 +335,7 @@ def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataF
     marts.user_journey(staged).write.parquet(paths["fct_user_journey"])
     journey = spark.read.parquet(paths["fct_user_journey"])
     marts.funnel(journey).write.parquet(paths["fct_funnel"])
-    users = analysis.experiment_users(staging.extract_assignments(log), journey)
-    analysis.variant_metrics(users).write.parquet(paths["fct_experiment_results"])
+    analysis.arm_metrics(staging.extract_assignments(log), journey).write.parquet(paths["fct_experiment_results"])
     counts = [
         spark.read.parquet(p).agg(F.count("*").cast("long").alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count")

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlab.functions.numeric import critical_value, two_sided_p
-from eventlab.operators import analysis
+from eventlab.operators import analysis, marts, staging
 from eventlab.plans import jobs
+from eventlab.sources.tables import read_table
 from conftest import data_root
 from helpers import duck
 
@@ -175,3 +176,21 @@ def test_nest_experiments_lists_every_arm(spark, sf001):
             assert n.analysis.p_value == results[n.experiment_id].p_value
         else:
             assert n.analysis is None
+
+
+def test_counting_per_user_first_equals_row_counting(spark, odd):
+    log = read_table(spark, odd, "event_log")
+    assignments = staging.extract_assignments(log)
+    cols = ["experiment_id", "variant", "users", "conversions", "conversion_rate"]
+    rows = analysis.variant_counts(analysis.flag_conversions(assignments, log)).select(*cols).collect()
+    grouped = analysis.count_variants(assignments, log).select(*cols).collect()
+    assert sorted(rows, key=repr) == sorted(grouped, key=repr)
+    journey = marts.user_journey(staging.stage_events(log))
+    by_row = {(r.experiment_id, r.variant): r for r in
+              analysis.variant_metrics(analysis.experiment_users(assignments, journey)).collect()}
+    by_user = {(r.experiment_id, r.variant): r for r in analysis.arm_metrics(assignments, journey).collect()}
+    assert set(by_row) == set(by_user)
+    for k, r in by_row.items():
+        u = by_user[k]
+        assert (r.users, r.conversions, r.conversion_rate) == (u.users, u.conversions, u.conversion_rate)
+        assert u.avg_revenue == pytest.approx(r.avg_revenue, rel=1e-12)
