@@ -194,3 +194,17 @@ def test_counting_per_user_first_equals_row_counting(spark, odd):
         u = by_user[k]
         assert (r.users, r.conversions, r.conversion_rate) == (u.users, u.conversions, u.conversion_rate)
         assert u.avg_revenue == pytest.approx(r.avg_revenue, rel=1e-12)
+
+
+def test_edge_results_and_custom_level(spark):
+    rows = [("none", 500, 0, 500, 0), ("all", 500, 500, 500, 500), ("mid", 1000, 100, 1000, 130)]
+    got = {r.experiment_id: r for r in analysis.analyze_pairs(pairs(spark, rows)).collect()}
+    assert got["none"].p_value == 1.0 and got["none"].relative_uplift == 0.0 and got["none"].decision == "DO NOT SHIP"
+    assert got["all"].p_value == 1.0 and got["all"].ci_lower == 0.0 and got["all"].ci_upper == 0.0
+    mid = got["mid"]
+    assert mid.ci_lower <= mid.absolute_uplift <= mid.ci_upper
+    narrow = analysis.analyze_pairs(pairs(spark, [rows[2]]), level=0.9).first()
+    assert narrow.ci_lower > mid.ci_lower and narrow.ci_upper < mid.ci_upper
+    assert narrow.p_value == mid.p_value
+    assert "90%" in analysis.experiment_reports(
+        analysis.analyze_pairs(pairs(spark, [rows[2]]), level=0.9), level=0.9).first().report
