@@ -67,6 +67,16 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _is_object(v: Column) -> Column:
+    """True for a VARIANT holding a JSON object, false otherwise.
+
+    A cast to a one-field struct succeeds only for objects and reads one
+    key, where ``schema_of_variant`` would build the schema text of the
+    whole (possibly large) value.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull(), F.lit(False))
+
+
 def _string_value(v: Column) -> Column:
     """The text of a VARIANT that holds a JSON string, else NULL."""
     return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
@@ -103,7 +113,7 @@ def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime) -> C
     reporting order, or ``not_object`` for a non-object element.
     """
     now = utc(now)
-    is_object = F.coalesce(_kind(e).startswith("OBJECT"), F.lit(False))
+    is_object = _is_object(e)
     f_id, f_user, f_type, f_ts, f_props = (
         _field(e, k) for k in ("event_id", "user_id", "event_type", "timestamp", "properties")
     )
@@ -113,7 +123,7 @@ def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime) -> C
     user_id = strip_unicode(_string_value(f_user))
     event_type = _string_value(f_type)
     timestamp = F.when(f_ts.isNull(), F.lit(now)).otherwise(parse_event_time(f_ts))
-    props_is_object = F.coalesce(_kind(f_props).startswith("OBJECT"), F.lit(False))
+    props_is_object = _is_object(f_props)
     properties = F.when(f_props.isNull(), F.lit("{}")).when(props_is_object, F.to_json(f_props))
 
     rules = [
@@ -372,7 +382,7 @@ def sent_id_repeats(decoded: DataFrame) -> DataFrame:
     then per id.
     """
     v = F.try_parse_json("event")
-    sent = F.when(F.schema_of_variant(v).startswith("OBJECT"), _string_value(_field(v, "event_id")))
+    sent = F.when(_is_object(v), _string_value(_field(v, "event_id")))
     return (
         decoded.select("batch_id", sent.alias("event_id"))
         .filter(F.col("event_id").isNotNull())
