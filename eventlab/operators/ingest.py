@@ -104,13 +104,14 @@ def parse_event_time(t: Column) -> Column:
     )
 
 
-def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime) -> Column:
+def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime, with_json: bool = True) -> Column:
     """Defaults, normalized values and error codes of one decoded element.
 
     Returns a struct.  JSON-text fields (``*_json``) carry the element's
     own values with defaults filled for absent keys only; the normalized
     fields are what the log stores; ``codes`` lists broken rules in
-    reporting order, or ``not_object`` for a non-object element.
+    reporting order, or ``not_object`` for a non-object element.  With
+    ``with_json=False`` the ``*_json`` fields are left out.
     """
     now = utc(now)
     is_object = _is_object(e)
@@ -135,13 +136,16 @@ def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime) -> C
         ("bad_properties", f_props.isNotNull() & ~props_is_object),
     ]
     codes = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]))
-    return F.struct(
-        is_object.alias("is_object"),
+    json_fields = [
         F.when(is_object, F.coalesce(F.to_json(f_id), F.concat(F.lit('"'), generated, F.lit('"')))).alias("event_id_json"),
         F.when(is_object, F.to_json(f_user)).alias("user_id_json"),
         F.when(is_object, F.to_json(f_type)).alias("event_type_json"),
         F.when(is_object, F.coalesce(F.to_json(f_ts), F.lit(iso_text(now)))).alias("timestamp_json"),
         F.when(is_object, F.coalesce(F.to_json(f_props), F.lit("{}"))).alias("properties_json"),
+    ] if with_json else []
+    return F.struct(
+        is_object.alias("is_object"),
+        *json_fields,
         event_id.alias("event_id"),
         user_id.alias("user_id"),
         event_type.alias("event_type"),
@@ -192,12 +196,12 @@ def check_bodies(payloads: DataFrame, now: dt.datetime, max_events: int = MAX_EV
     """Every body with its checked elements and its verdict, one row per body.
 
     Columns: the payload columns, ``checked`` (array of ``check_event``
-    structs), ``n_events``, ``invalid_events``, ``reason`` (undecodable,
+    structs without the JSON-text fields), ``n_events``, ``invalid_events``, ``reason`` (undecodable,
     empty_batch, too_large, invalid_event or ok), ``valid`` and
     ``element_errors`` ("<pos>:<code>" texts by position, then code order).
     """
     bodies = _elements(payloads)
-    checked = F.transform("elements", lambda e, i: check_event(e, F.col("batch_id"), i, now))
+    checked = F.transform("elements", lambda e, i: check_event(e, F.col("batch_id"), i, now, with_json=False))
     n_events = F.coalesce(F.size("elements"), F.lit(0))
     bad = F.size(F.filter("checked", lambda x: F.size(x["codes"]) > 0))
     reason = (

@@ -117,8 +117,8 @@ def test_validate_events_matches_rules(bodies):
     assert len(got) == n
 
 
-def test_fill_defaults_only_for_absent_keys(bodies):
-    rows = {(r.batch_id, r.pos): r for r in ops.fill_event_defaults(ops.checked_events(bodies)).collect()}
+def test_fill_defaults_only_for_absent_keys(payloads):
+    rows = {(r.batch_id, r.pos): r for r in ops.fill_event_defaults(ops.check_elements(payloads, NOW)).collect()}
     absent = rows[(1000 + BODIES.index(batch({"event_id": "e21", "user_id": "u1", "event_type": "signup"})), 0)]
     assert json.loads(absent.timestamp) == "2027-01-01T00:00:00Z"
     assert json.loads(absent.properties) == {}
@@ -238,8 +238,7 @@ def test_sent_id_repeats(payloads):
 
 
 def test_element_checks_equal_body_checks(payloads, bodies):
-    cols = ["batch_id", "pos", "event_id", "user_id", "event_type", "timestamp", "properties", "codes",
-            "event_id_json", "user_id_json", "event_type_json", "timestamp_json", "properties_json", "is_object"]
+    cols = ["batch_id", "pos", "event_id", "user_id", "event_type", "timestamp", "properties", "codes", "is_object"]
     by_body = sorted(tuple(r) for r in ops.checked_events(bodies).select(*cols).collect())
     by_element = sorted(tuple(r) for r in ops.check_elements(payloads, NOW).select(*cols).collect())
     assert by_body == by_element
