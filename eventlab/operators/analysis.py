@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlab.functions.numeric import critical_value, rate, ratio_half_up, two_sided_p
+from eventlab.functions.numeric import (
+    HART_CUTOFF, HART_DENOMINATOR, HART_NUMERATOR, SQRT_TWO_PI, critical_value, rate, ratio_half_up, two_sided_p,
+)
 from eventlab.operators.marts import USER_JOURNEY_SQL
 from eventlab.operators.staging import EXTRACT_ASSIGNMENTS_SQL
 
@@ -463,3 +465,45 @@ FROM (
   ) r
 ) b
 """
+
+
+def _horner_sql(x: str, coefficients) -> str:
+    out = repr(coefficients[0])
+    for c in coefficients[1:]:
+        out = f"({out} * {x} + {c!r})"
+    return out
+
+
+def _normal_tail_sql(x: str) -> str:
+    """P(Z > x) for x >= 0 as a DuckDB expression, by the same published
+    approximation as ``eventlab.functions.numeric.normal_tail``."""
+    rational = f"exp(-{x} * {x} / 2) * {_horner_sql(x, HART_NUMERATOR)} / {_horner_sql(x, HART_DENOMINATOR)}"
+    cf = f"({x} + 0.65)"
+    for k in (4.0, 3.0, 2.0, 1.0):
+        cf = f"({x} + {k} / {cf})"
+    continued = f"exp(-{x} * {x} / 2) / {cf} / {SQRT_TWO_PI!r}"
+    return f"CASE WHEN {x} < {HART_CUTOFF!r} THEN {rational} WHEN {x} <= 37.0 THEN {continued} ELSE 0.0 END"
+
+
+PROPORTION_ZTEST_SQL = f"""
+SELECT experiment_id,
+       CASE WHEN se > 0 THEN (rt - rc) / se ELSE 0.0 END AS z,
+       CASE WHEN se > 0 THEN 2 * ({_normal_tail_sql("abs((rt - rc) / se)")}) ELSE 1.0 END AS p_value,
+       CASE WHEN se > 0 THEN 2 * ({_normal_tail_sql("abs((rt - rc) / se)")}) ELSE 1.0 END < 0.05
+         AS is_significant
+FROM (
+  SELECT *, CASE WHEN nc > 0 AND nt > 0
+                 THEN sqrt(q * (1 - q) * (1.0 / nc + 1.0 / nt)) ELSE 0.0 END AS se
+  FROM (
+    SELECT r.*, CASE WHEN nc > 0 AND nt > 0 THEN (xc + xt) / (nc + nt) END AS q
+    FROM (
+      SELECT experiment_id, control_users AS nc, treatment_users AS nt,
+             control_conversions AS xc, treatment_conversions AS xt,
+             CASE WHEN control_users = 0 THEN 0.0 ELSE control_conversions / control_users END AS rc,
+             CASE WHEN treatment_users = 0 THEN 0.0 ELSE treatment_conversions / treatment_users END AS rt
+      FROM ({PAIR_VARIANTS_SQL}) p
+      WHERE has_both
+    ) r
+  ) w
+) s
+"""

@@ -26,7 +26,7 @@ from eventlab.plans.ingest import ingest_payloads
 from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
 from eventlab.sources.export import snapshot_document, write_snapshot
-from eventlab.sources.tables import EVENT_LOG, read_table, table_path
+from eventlab.sources.tables import read_table, table_path
 from eventlab.sources.warehouse import Warehouse, run_id
 
 #: Fixed run time of the packaged jobs.
@@ -74,8 +74,7 @@ def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
     """Append assignment events through deduplication; returns those accepted."""
     candidates = events.select("*", F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("pos"))
     accepted = ingest.dedupe_events(candidates, wh.log.read()).checkpoint(eager=True)
-    wh.log.append(accepted, "assignments-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"),
-                  ingested_at=dt.datetime.now(dt.timezone.utc))
+    wh.log.append(accepted, f"assignments-{run_id()}", ingested_at=dt.datetime.now(dt.timezone.utc))
     return accepted
 
 
@@ -449,5 +448,3 @@ def export_snapshot(spark, data_dir):
     exported = export_snapshot_of(spark, _log(spark, data_dir), f"{wh.table('exports')}/run={run_id()}/dashboard")
     return exported.select("document")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["EVENT_LOG"]

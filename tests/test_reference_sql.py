@@ -22,6 +22,7 @@ CASES = {
     "pair_variants": (jobs.pair_variants, analysis.PAIR_VARIANTS_SQL),
     "uplift": (jobs.uplift, analysis.UPLIFT_SQL),
     "uplift_interval": (jobs.uplift_interval, analysis.UPLIFT_INTERVAL_SQL),
+    "proportion_ztest": (jobs.proportion_ztest, analysis.PROPORTION_ZTEST_SQL),
     "flag_conversions": (jobs.flag_conversions, analysis.FLAG_CONVERSIONS_SQL),
     "variant_counts": (jobs.variant_counts, analysis.VARIANT_COUNTS_SQL),
     "experiment_users": (jobs.experiment_users, analysis.EXPERIMENT_USERS_SQL),
