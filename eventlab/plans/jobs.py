@@ -50,8 +50,9 @@ def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
 # ---------------------------------------------------------------- experiments
 
 def _visitors(spark, data_dir):
-    # Hashing every visitor once per experiment is CPU-heavy: use every core.
-    return spread(_t(spark, data_dir, "visitors"))
+    # Each small visitor row is hashed once per experiment, so even a small
+    # file is worth spreading thinly.
+    return spread(_t(spark, data_dir, "visitors"), bytes_per_task=32 * 1024)
 
 
 def validate_experiments(spark, data_dir):

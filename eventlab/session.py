@@ -81,16 +81,39 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
+#: Input bytes per task when a heavy per-row job spreads a small input.
+SPREAD_BYTES_PER_TASK = 128 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, from file-system metadata."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """``df`` spread over enough tasks for heavy per-row work.
 
     Few large files (or one file of one row group) are read by few tasks;
     when the work per row is heavy, as for parsing request bodies, a
-    round-robin repartition lets every core take part.  Inputs that already
-    have enough partitions, as on a cluster reading many files, are
-    returned unchanged and pay no shuffle.
+    round-robin repartition lets more cores take part.  The number of tasks
+    follows the input's file size (one per ``bytes_per_task``), capped by
+    the default parallelism, so a small micro-batch is not cut into
+    thousands of empty tasks.  Inputs that already have that many
+    partitions, as on a cluster reading many files, are returned unchanged
+    and pay no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = _input_bytes(df)
+    target = cores if size is None else max(1, min(cores, -(-size // bytes_per_task)))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
