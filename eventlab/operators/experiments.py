@@ -24,16 +24,21 @@ MAX_EXPERIMENTS = 10_000
 WEIGHT_TOLERANCE = 0.001
 
 
-def validate_experiments(defs: DataFrame) -> DataFrame:
-    """Each definition with its first failure: weight_sum, too_few_variants,
-    duplicate_names; NULL and valid when none applies."""
+def _failure() -> Column:
+    """The first failed rule of a definition row, NULL when it is valid."""
     total = F.aggregate("variants", F.lit(0.0), lambda acc, v: acc + v["weight"])
     names = F.transform("variants", lambda v: v["name"])
-    failure = (
+    return (
         F.when(F.coalesce(F.abs(total - 1.0) > WEIGHT_TOLERANCE, F.lit(True)), "weight_sum")
         .when(F.size("variants") < 2, "too_few_variants")
         .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_names")
     )
+
+
+def validate_experiments(defs: DataFrame) -> DataFrame:
+    """Each definition with its first failure: weight_sum, too_few_variants,
+    duplicate_names; NULL and valid when none applies."""
+    failure = _failure()
     return defs.select("experiment_id", failure.isNull().alias("valid"), failure.alias("failure"))
 
 
@@ -43,7 +48,6 @@ def prepared_experiments(defs: DataFrame, max_experiments: int = MAX_EXPERIMENTS
     The running sums are computed in declared order, as doubles and without
     normalising.  The registry must not exceed ``max_experiments`` rows.
     """
-    checked = defs.join(validate_experiments(defs), "experiment_id")
     running = F.transform(
         "variants",
         lambda v, i: F.struct(
@@ -52,7 +56,7 @@ def prepared_experiments(defs: DataFrame, max_experiments: int = MAX_EXPERIMENTS
             F.aggregate(F.slice("variants", 1, i + 1), F.lit(0.0), lambda acc, w: acc + w["weight"]).alias("upto"),
         ),
     )
-    prepared = checked.select("experiment_id", "valid", running.alias("arms"))
+    prepared = defs.select("experiment_id", _failure().isNull().alias("valid"), running.alias("arms"))
     rows = prepared.limit(max_experiments + 1).collect()
     if len(rows) > max_experiments:
         raise ValueError(f"experiment registry exceeds {max_experiments} definitions")

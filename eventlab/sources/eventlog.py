@@ -71,9 +71,13 @@ class EventLog:
 
         ``exclude_part`` leaves out one appended part (pruned at planning
         time): a replayed append must not see its own earlier attempt.
+        Reading writes nothing: a log without parts reads as its base, or
+        as empty.
         """
-        self.create()
-        df = self._appended(exclude_part)
+        if _has_parts(self.spark, self.path):
+            df = self._appended(exclude_part)
+        else:
+            df = self.spark.createDataFrame([], EVENT_LOG)
         if self.base is not None:
             base = self.spark.read.schema(EVENT_LOG).parquet(self.base).select(*LOG_COLUMNS)
             df = base.unionByName(df)
@@ -82,7 +86,6 @@ class EventLog:
     def append(self, events: DataFrame, part: str, ingested_at: dt.datetime) -> str:
         """Write ``events`` (the five event fields) as part ``part``,
         stamped with one ``ingested_at`` for the whole append."""
-        self.create()
         stamped = events.select(
             "event_id", "user_id", "event_type", "timestamp", "properties",
             F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
@@ -98,7 +101,7 @@ def open_event_log(spark: SparkSession, path: str, base: str | None = None) -> D
     if base is None and _exists(spark, path) and not _has_parts(spark, path):
         # A plain Parquet table (for example an exported log) is read as is.
         return spark.read.schema(EVENT_LOG).parquet(path).select(*LOG_COLUMNS)
-    return EventLog(spark, path, base).read()
+    return EventLog(spark, path, base).create().read()
 
 
 def local_path(path: str) -> str:
