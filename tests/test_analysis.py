@@ -102,11 +102,14 @@ def test_pair_variants_matches_names_exactly(spark):
     assert got["d"].has_both
 
 
-def _brute_force(data_dir):
-    """analyze_experiments from per-arm counts computed by DuckDB and the
-    statistics written out in Python."""
+def _brute_force(data_dir, tallies=False):
+    """analyze_experiments (or analyze_tallies) from per-arm counts read by
+    DuckDB and the statistics written out in Python."""
     con = duck(data_dir)
-    counts = con.execute(analysis.VARIANT_COUNTS_SQL).fetchall()
+    if tallies:
+        counts = con.execute("SELECT DISTINCT experiment_id, variant, users, conversions, 0 FROM arm_tallies").fetchall()
+    else:
+        counts = con.execute(analysis.VARIANT_COUNTS_SQL).fetchall()
     arms = {}
     for exp, variant, users, conv, _ in counts:
         arms.setdefault(exp, {})[variant] = (users, conv)
@@ -208,3 +211,21 @@ def test_edge_results_and_custom_level(spark):
     assert narrow.p_value == mid.p_value
     assert "90%" in analysis.experiment_reports(
         analysis.analyze_pairs(pairs(spark, [rows[2]]), level=0.9), level=0.9).first().report
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_analyze_tallies_and_decisions_match_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    want = _brute_force(data_dir, tallies=True)
+    got = {r.experiment_id: r for r in jobs.analyze_tallies(spark, data_dir).collect()}
+    decisions = {r.experiment_id: r for r in jobs.ship_decision(spark, data_dir).collect()}
+    assert set(got) == set(want) == set(decisions)
+    names = {"insufficient_sample": "INCONCLUSIVE", "positive_effect": "SHIP"}
+    for exp, (nc, xc, nt, xt, rc, rt, d, p, lo, hi, code) in want.items():
+        r = got[exp]
+        assert (r.control_users, r.control_conversions, r.treatment_users, r.treatment_conversions) == (nc, xc, nt, xt)
+        assert r.reason_code == code == decisions[exp].reason_code
+        assert r.decision == names.get(code, "DO NOT SHIP") == decisions[exp].decision
+        if code != "insufficient_sample":
+            assert r.p_value == pytest.approx(round(p, 6), abs=1.1e-6)
+            assert f"{p:.4f}" in decisions[exp].reason
