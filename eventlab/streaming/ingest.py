@@ -4,8 +4,9 @@ Bodies arrive as Parquet files (``batch_id, received_at, payload``) in a
 landing folder.  Each micro-batch runs the batch ingest job
 (``eventlab.plans.ingest``) inside ``foreachBatch``:
 
-* the epoch id names the log part, the receipts and the rejects it writes,
-  and a replayed epoch overwrites exactly those, so every accepted event is
+* the stream (its checkpoint location) and the epoch id name the log part,
+  the receipts and the rejects it writes, and a replayed epoch overwrites
+  exactly those, so every accepted event is
   stored once and every body gets one receipt even after a failure;
 * deduplication reads the log without the epoch's own part, so ids stored
   by earlier epochs (or the base log) win and never expire: late events
@@ -23,6 +24,7 @@ from it resumes after the last committed epoch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,21 @@ PROBE_BROADCAST_LIMIT = 2_000_000
 SEED = "seed"
 
 
+def stream_key(checkpoint: str) -> str:
+    """A short name of one stream, from its checkpoint location.
+
+    Parts written by a stream carry it, so a restart from the same
+    checkpoint replays onto its own parts while another stream into the
+    same warehouse (another checkpoint, epochs again from 0) never
+    overwrites them.
+    """
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def epoch_part(epoch: int, stream: str = "") -> str:
+    return f"epoch-{stream}-{epoch:012d}" if stream else f"epoch-{epoch:012d}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -151,9 +168,9 @@ class StreamState:
                 F.sum(F.when(F.col("_hit") == 1, F.col("n")).otherwise(0)).cast("long").alias("conversions"))
             self.arm_counts.write(SEED, counts)
 
-    def update(self, epoch: int, accepted: DataFrame) -> None:
+    def update(self, epoch: int, accepted: DataFrame, stream: str = "") -> None:
         """Add the parts of one micro-batch from its accepted events."""
-        part = f"epoch-{epoch:012d}"
+        part = epoch_part(epoch, stream)
         if self.summary:
             pairs = accepted.select("event_type", "user_id").distinct()
             known = present_in(self.pairs.read(exclude=part), pairs, ["event_type", "user_id"])
@@ -226,12 +243,13 @@ def start_ingest_stream(
     state = StreamState(wh, aggregates)
     if state.active:
         state.seed()
+    stream = stream_key(checkpoint)
 
     def run_epoch(batch: DataFrame, epoch: int) -> None:
         run_now = now or dt.datetime.now(dt.timezone.utc)
-        out = ingest_payloads(wh, spread(batch), run_now, part=f"epoch-{epoch:012d}")
+        out = ingest_payloads(wh, spread(batch), run_now, part=epoch_part(epoch, stream))
         if state.active:
-            state.update(epoch, out["accepted"])
+            state.update(epoch, out["accepted"], stream)
 
     reader = spark.readStream.schema(EVENT_PAYLOADS)
     if files_per_trigger:

@@ -126,3 +126,19 @@ def test_state_counts_late_conversions_and_replays(spark, tmp_path):
     assert summary == {"purchase": (3, 2), "experiment_assignment": (3, 2), "page_view": (2, 1)}
     funnel = {r.step: r.users for r in live_funnel_report(state).collect()}
     assert funnel == {"page_view": 1, "signup": 0, "purchase": 2}
+
+
+def test_second_stream_does_not_overwrite_the_first(spark, sf0001, tmp_path):
+    payloads = read_table(spark, sf0001, "event_payloads")
+    ids = sorted(r.batch_id for r in payloads.select("batch_id").collect())
+    half = ids[len(ids) // 2]
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    payloads.filter(F.col("batch_id") < half).coalesce(1).write.parquet(first)
+    payloads.filter(F.col("batch_id") >= half).coalesce(1).write.parquet(second)
+    base = f"{sf0001}/event_log.parquet"
+    wh = Warehouse(spark, str(tmp_path / "wh"), base_log=base)
+    _run(spark, first, wh, str(tmp_path / "cp1"))
+    _run(spark, second, wh, str(tmp_path / "cp2"))
+    batch_wh = Warehouse(spark, str(tmp_path / "batch"), base_log=base)
+    ingest_payloads(batch_wh, payloads, NOW, part="all")
+    assert _rows(wh.log.read(), LOG_COLS) == _rows(batch_wh.log.read(), LOG_COLS)
