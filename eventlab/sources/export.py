@@ -43,7 +43,20 @@ def snapshot_document(funnel: DataFrame, experiments: DataFrame, summary: DataFr
 def write_snapshot(spark: SparkSession, document: DataFrame, path: str) -> DataFrame:
     """Write the document as JSON text to ``path`` (which must not exist yet)
     and return it read back as ``(snapshot_id, exported_at, document)``."""
-    text = document.select(F.to_json(F.struct("funnel", "experiments", "event_summary")).alias("value"))
+    keep_nulls = {"ignoreNullFields": "false"}
+
+    def experiment(x):
+        # NULL fields are written as null (a NULL experiment id stays an
+        # explicit null); the analysis key is left out when there is none.
+        base = [x["experiment_id"].alias("experiment_id"), x["variants"].alias("variants")]
+        return F.when(x["analysis"].isNull(), F.to_json(F.struct(*base), keep_nulls)).otherwise(
+            F.to_json(F.struct(*base, x["analysis"].alias("analysis")), keep_nulls))
+
+    text = document.select(F.concat(
+        F.lit('{"funnel":'), F.to_json("funnel", keep_nulls),
+        F.lit(',"experiments":['), F.array_join(F.transform("experiments", experiment), ","),
+        F.lit('],"event_summary":'), F.to_json("event_summary", keep_nulls), F.lit("}"),
+    ).alias("value"))
     text.coalesce(1).write.text(path)
     return spark.read.text(path).select(
         F.lit(0).cast("long").alias("snapshot_id"),

@@ -44,3 +44,15 @@ def test_clean_export_passes(spark, tmp_path):
                                           fail_on_error=True).first()
     assert verdict.passed and verdict.errors == []
     assert (verdict.total_events, verdict.first_step_users, verdict.last_step_users) == (10, 4, 1)
+
+
+def test_export_keeps_a_null_experiment_id(spark, tmp_path):
+    t = dt.datetime(2026, 11, 1)
+    rows = [("a1", "u1", "experiment_assignment", t, '{"variant": "control"}', t),
+            ("p1", "u1", "page_view", t, "{}", t)]  # made-up events
+    wh = _warehouse(spark, tmp_path, rows)
+    verdict = jobs.refresh_and_audit_into(spark, wh, spark.createDataFrame([], EVENT_PAYLOADS)).first()
+    document = json.loads(spark.read.text(wh.table("exports") + "/run=*/dashboard").first().value)
+    assert document["experiments"] == [{"experiment_id": None, "variants": [
+        {"name": "control", "users": 1, "conversions": 0, "conversion_rate": 0.0}]}]
+    assert "missing_analysis" in verdict.errors and "missing_treatment" in verdict.errors
