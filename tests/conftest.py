@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from eventlab.session import local_session  # isort: skip
+from eventlab.session import local_session
 
 
 def data_root() -> str:
