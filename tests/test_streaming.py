@@ -142,3 +142,24 @@ def test_second_stream_does_not_overwrite_the_first(spark, sf0001, tmp_path):
     batch_wh = Warehouse(spark, str(tmp_path / "batch"), base_log=base)
     ingest_payloads(batch_wh, payloads, NOW, part="all")
     assert _rows(wh.log.read(), LOG_COLS) == _rows(batch_wh.log.read(), LOG_COLS)
+
+
+def test_odd_payloads_stream_like_one_batch(spark, odd, tmp_path):
+    payloads = read_table(spark, odd, "event_payloads")
+    ids = sorted(r.batch_id for r in payloads.select("batch_id").collect())
+    half = ids[len(ids) // 2]
+    landing = str(tmp_path / "landing")
+    payloads.filter(F.col("batch_id") < half).coalesce(1).write.mode("append").parquet(landing)
+    payloads.filter(F.col("batch_id") >= half).coalesce(1).write.mode("append").parquet(landing)
+    base = f"{odd}/event_log.parquet"
+    wh = Warehouse(spark, str(tmp_path / "wh"), base_log=base)
+    _run(spark, landing, wh, str(tmp_path / "cp"))
+    batch_wh = Warehouse(spark, str(tmp_path / "batch"), base_log=base)
+    batch = ingest_payloads(batch_wh, payloads, NOW, part="all")
+    assert _rows(wh.log.read(), LOG_COLS) == _rows(batch_wh.log.read(), LOG_COLS)
+    cols = ("batch_id", "accepted", "duplicate_count", "errors")
+    assert _rows(spark.read.parquet(wh.table("receipts")), cols) == _rows(batch["receipts"], cols)
+    state = StreamState(wh, AGGREGATES)
+    final = batch_wh.log.read()
+    assert _rows(live_event_summary(state), ("event_type", "count", "unique_users")) == _rows(
+        marts.event_summary(final), ("event_type", "count", "unique_users"))
