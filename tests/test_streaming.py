@@ -163,3 +163,10 @@ def test_odd_payloads_stream_like_one_batch(spark, odd, tmp_path):
     final = batch_wh.log.read()
     assert _rows(live_event_summary(state), ("event_type", "count", "unique_users")) == _rows(
         marts.event_summary(final), ("event_type", "count", "unique_users"))
+    count_cols = ("experiment_id", "variant", "users", "conversions", "conversion_rate")
+    want = analysis.count_variants(staging.extract_assignments(final), final)
+    assert sorted(live_variant_counts(state).select(*count_cols).collect(), key=repr) == sorted(
+        want.select(*count_cols).collect(), key=repr)
+    report_cols = ("step", "step_order", "users", "conversion_rate_pct", "step_conversion_rate_pct")
+    assert _rows(live_funnel_report(state), report_cols) == _rows(
+        marts.funnel_report(marts.user_step_flags(final)), report_cols)
