@@ -42,7 +42,8 @@ def _log(spark, data_dir):
     return _t(spark, data_dir, "event_log")
 
 
-def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+def warehouse_for(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+    """A fresh warehouse whose log starts as ``data_dir/event_log.parquet``."""
     configure(spark)
     return Warehouse.fresh(spark, name, base_log=table_path(data_dir, "event_log"))
 
@@ -81,7 +82,7 @@ def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
 
 def assignment_events(spark, data_dir):
     """Assignment events of all visitors, appended once to a warehouse log."""
-    wh = _warehouse(spark, data_dir, "assignment-events")
+    wh = warehouse_for(spark, data_dir, "assignment-events")
     events = experiments.assignment_events(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
     # Written once: the dedup, the append and the returned rows all read it.
     events = events.checkpoint(eager=True)
@@ -251,20 +252,20 @@ def ingest_into(wh: Warehouse, spark, data_dir, now=NOW) -> dict[str, DataFrame]
 
 def ingest_events(spark, data_dir):
     """Ingest every body into a warehouse log; returns one receipt per body."""
-    wh = _warehouse(spark, data_dir, "ingest")
+    wh = warehouse_for(spark, data_dir, "ingest")
     return ingest_into(wh, spark, data_dir)["receipts"]
 
 
 def append_events(spark, data_dir):
     """The log after appending the accepted events of all bodies."""
-    wh = _warehouse(spark, data_dir, "append")
+    wh = warehouse_for(spark, data_dir, "append")
     ingest_into(wh, spark, data_dir)
     return wh.log.read()
 
 
 def bulk_load_events(spark, data_dir):
     """Event-by-event load: every valid event of a decodable body counts."""
-    wh = _warehouse(spark, data_dir, "bulk-load")
+    wh = warehouse_for(spark, data_dir, "bulk-load")
     return ingest_payloads(wh, _payloads(spark, data_dir), NOW, whole_bodies=False)["candidates"]
 
 
@@ -348,7 +349,7 @@ def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataF
 
 
 def build_marts(spark, data_dir):
-    wh = _warehouse(spark, data_dir, "marts")
+    wh = warehouse_for(spark, data_dir, "marts")
     return build_marts_into(spark, wh.log.read(), wh.table("marts"))
 
 
@@ -412,7 +413,7 @@ def export_snapshot_of(spark: SparkSession, log: DataFrame, path: str) -> DataFr
 
 def ingest_then_analyze(spark, data_dir):
     """Ingest all bodies, then test every experiment on the updated log."""
-    wh = _warehouse(spark, data_dir, "ingest-analyze")
+    wh = warehouse_for(spark, data_dir, "ingest-analyze")
     ingest_into(wh, spark, data_dir)
     return log_results(wh.log.read())
 
@@ -439,13 +440,13 @@ def refresh_and_audit_into(spark, wh: Warehouse, payloads: DataFrame, now=NOW, f
 
 
 def refresh_and_audit(spark, data_dir):
-    wh = _warehouse(spark, data_dir, "refresh-audit")
+    wh = warehouse_for(spark, data_dir, "refresh-audit")
     return refresh_and_audit_into(spark, wh, _payloads(spark, data_dir))
 
 
 def export_snapshot(spark, data_dir):
     """The dashboard document of the stored log, written and read back."""
-    wh = _warehouse(spark, data_dir, "export")
+    wh = warehouse_for(spark, data_dir, "export")
     exported = export_snapshot_of(spark, _log(spark, data_dir), f"{wh.table('exports')}/run={run_id()}/dashboard")
     return exported.select("document")
 

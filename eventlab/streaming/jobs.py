@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.plans.jobs import NOW, _warehouse
+from eventlab.plans.jobs import NOW, warehouse_for
 from eventlab.streaming.ingest import (
     StreamState, live_event_summary, live_funnel_report, live_variant_counts, start_ingest_stream,
 )
@@ -25,7 +25,7 @@ def landing_glob(data_dir: str) -> str:
 
 
 def run_stream(spark: SparkSession, data_dir: str, name: str, aggregates=()) -> tuple[Warehouse, StreamState]:
-    wh = _warehouse(spark, data_dir, name)
+    wh = warehouse_for(spark, data_dir, name)
     query = start_ingest_stream(
         spark, landing_glob(data_dir), wh, wh.table("stream_checkpoint"), now=NOW,
         aggregates=aggregates, files_per_trigger=1,
