@@ -9,7 +9,6 @@ folder, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,12 +72,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job, below the checkpoint folder."""
-    root = checkpoint_root(spark)
-    folder = f"{root}/eventlab-{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    """The path of a new folder for one run of a job, below the checkpoint
+    folder.  Spark's writers make it where the path's file system is."""
+    return f"{checkpoint_root(spark)}/eventlab-{name}-{uuid.uuid4().hex[:12]}"
 
 
 #: Input bytes per task when a heavy per-row job spreads a small input.
