@@ -9,6 +9,7 @@ domain match the targets.  Everything runs on column expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from eventlab.llm.tables import free_name, written
 LABELLED = 5000
 #: Words that it looks for.
 TELLING_WORDS = 256
+#: Labelled documents that must hold such a word.
+LEAST_SEEN = 5
 #: Rounds of projected gradient, and the share of all tokens by which a domain may miss.
-ROUNDS, TOLERANCE = 40, 0.002
+ROUNDS, TOLERANCE = 25, 0.002
 
 
 def words() -> Column:
@@ -48,37 +51,54 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> t
     # How far the word's counts are from those of a word that tells nothing.
     expected = [F.col("all") * size / sum(n) for size in n]
     surprise = sum((F.pow(F.col(f"n{k}") - e, 2) / (e + 1) for k, e in enumerate(expected)), F.lit(0.0))
-    telling = seen.orderBy(surprise.desc(), "word").limit(TELLING_WORDS).collect()
-    weights = {
-        row.word: [math.log((row[f"n{k}"] + 0.5) / (size + 1) * sum(n) / (row["all"] + 0.5)) for k, size in enumerate(n)]
-        for row in telling
-    }
+    telling = seen.where(F.col("all") >= LEAST_SEEN).orderBy(surprise.desc(), "word").limit(TELLING_WORDS).collect()
+    weights = {}
+    for row in telling:
+        share = row["all"] / sum(n)  # each domain's own share is drawn towards this one
+        weights[row.word] = [math.log((row[f"n{k}"] + 10 * share) / (size + 10) / share) for k, size in enumerate(n)]
     return [math.log(size / sum(n)) for size in n], weights
 
 
-def with_posteriors(docs: DataFrame, name: str, start: list[float], weights: dict[str, list[float]]) -> DataFrame:
-    """``docs`` with its number of words, ``name``_words, and the probability
-    of each domain, ``name``, an array."""
-    # Each step is a column of its own, so that no row computes it twice.
-    docs = docs.withColumn(name + "_words", words())
-    logs = F.array(*map(F.lit, start))
-    if weights:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which a row computes once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda s, x: s + x)
+
+
+def domain_scores(start: list[float], weights: dict[str, list[float]]) -> Column:
+    """Number of words (``n_tokens``) and probability of each domain
+    (``posteriors``) of a row's text."""
+    base = F.array(*map(F.lit, start))
+
+    def logs(found: Column) -> Column:
+        if not weights:
+            return base
         table = F.create_map(*(c for word, w in weights.items() for c in (F.lit(word), F.array(*map(F.lit, w)))))
-        found = F.array_intersect(name + "_words", F.array(*map(F.lit, weights)))
-        logs = F.aggregate(found, logs, lambda sums, word: F.zip_with(sums, table[word], lambda a, b: a + b))
-    docs = docs.withColumn(name, logs).withColumn(name + "_words", F.size(F.filter(name + "_words", lambda w: w != "")).cast("long"))
-    docs = docs.withColumn(name, F.transform(name, lambda x: F.exp(x - F.array_max(name))))
-    return docs.withColumn(name, F.transform(name, lambda x: x / F.aggregate(name, F.lit(0.0), lambda s, y: s + y)))
+        telling = F.array_intersect(found, F.array(*map(F.lit, weights)))
+        return F.aggregate(telling, base, lambda sums, word: F.zip_with(sums, table[word], lambda a, b: a + b))
+
+    def posteriors(sums: Column) -> Column:
+        raised = _let(F.array_max(sums), lambda top: F.transform(sums, lambda x: F.exp(x - top)))
+        return _let(raised, lambda parts: _let(_total(parts), lambda all_: F.transform(parts, lambda x: x / all_)))
+
+    return _let(words(), lambda found: F.struct(
+        F.size(F.filter(found, lambda w: w != "")).cast("long").alias("n_tokens"),
+        _let(logs(found), posteriors).alias("posteriors"),
+    ))
 
 
-def _rate(posteriors: str, steps: list[list[float]]) -> Column:
+def _rate(posteriors: Column, steps: list[list[float]]) -> Column:
     """The rate after ``steps``: from 1, each step moves it along the
     document's posteriors and back to 0 where it got negative."""
     if not steps:
         return F.lit(1.0)
     taken = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    moved = lambda step: F.aggregate(F.zip_with(posteriors, step, lambda p, s: p * s), F.lit(0.0), lambda a, x: a + x)
-    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - moved(step)))
+    return _let(posteriors, lambda own: F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(
+        F.lit(0.0), rate - _total(F.zip_with(own, step, lambda p, s: p * s))
+    )))
 
 
 def _fit_steps(scored: DataFrame, targets: dict[str, float]) -> list[list[float]]:
@@ -97,14 +117,13 @@ def _fit_steps(scored: DataFrame, targets: dict[str, float]) -> list[list[float]
     shares = now = expected(F.lit(1.0))
     steps: list[list[float]] = []
     while len(steps) < ROUNDS and max(abs(x - t) for x, t in zip(now, targets.values())) > TOLERANCE:
-        steps.append([(x - t) / max(s, 1e-6) for x, t, s in zip(now, targets.values(), shares)])
-        now = expected(_rate("posteriors", steps))
+        steps.append([1.5 * (x - t) / max(s, 1e-6) for x, t, s in zip(now, targets.values(), shares)])
+        now = expected(_rate(F.col("posteriors"), steps))
     return steps
 
 
 def _scored(docs: DataFrame, start: list[float], weights: dict[str, list[float]]) -> DataFrame:
-    scored = with_posteriors(docs.select("doc_id", "text"), "posteriors", start, weights)
-    return written(scored.select("doc_id", F.col("posteriors_words").alias("n_tokens"), "posteriors"), "domain-posteriors")
+    return written(docs.select("doc_id", domain_scores(start, weights).alias("scores")).select("doc_id", "scores.*"), "domain-posteriors")
 
 
 def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -116,7 +135,7 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -
     text has no tokens, and the rate of a text without telling words.
     """
     scored = _scored(docs, *learn_domains(docs, labelled, list(targets)))
-    return scored.withColumn("rate", _rate("posteriors", _fit_steps(scored, targets)))
+    return scored.withColumn("rate", _rate(F.col("posteriors"), _fit_steps(scored, targets)))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -128,7 +147,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
     model = learn_domains(docs, labelled, list(targets))
     steps = _fit_steps(_scored(docs, *model), targets)
     name = free_name(docs, "mixing")
-    rated = with_posteriors(docs, name, *model).withColumn(name + "_rate", _rate(name, steps))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(F.col(name + "_rate") + 1 - chance).cast("int")
-    return rated.withColumn(name, copies).where(F.col(name) > 0).withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name)))).select(docs.columns)
+    copies = F.floor(_rate(domain_scores(*model)["posteriors"], steps) + 1 - chance).cast("int")
+    # array_repeat() gives an empty array for 0 copies, and explode() then no row.
+    return docs.withColumn(name, F.explode(F.array_repeat(F.lit(1), copies))).select(docs.columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.llm import decontaminate, language, mixing, sharding, similar, tokens
+from eventlab.llm import decontaminate, html_text, language, metric_tree, mixing, sharding, similar, tokens
 from eventlab.session import work_folder
 
 SHARDS = 40
@@ -78,3 +78,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = tokens.count_tokens(_table(spark, data_dir, "documents"), tokenizer, f"{work_folder(spark, 'token-cache')}/counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one."""
+    table = _table(spark, data_dir, "embeddings")
+    table = table.where(metric_tree.usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    vectors = table.select(F.col("vec_id").cast("long").alias("vec_id"), metric_tree.scaled(F.col("embedding")).alias("vector"))
+    return metric_tree.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = html_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
