@@ -158,6 +158,7 @@ def _deal(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
 def _tie(keys: np.ndarray, sets: np.ndarray, sketches: np.ndarray, percent: int) -> list[np.ndarray]:
     """Pairs that tie together the sets with a common key and like sketches."""
+    sketches = sketches.view(np.uint64)  # of a negative number, numpy counts other bits
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(starts, len(keys)))
     limits = np.where(keys & 1, _most_apart(True, percent), _most_apart(False, percent))
