@@ -68,8 +68,7 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -> Colu
     n = num.cast("long")
     d = den.cast("long")
     q = (n * F.lit(2 * k) + d).cast("long")
-    # q - (q mod 2d) is an exact multiple of 2d, so the quotient is exact.
-    quotient = ((q - F.pmod(q, d * 2)) / (d * 2)).cast("long")
+    quotient = F.call_function("div", q, F.when(d > 0, d * 2))
     return F.when(d > 0, quotient.cast("double") / F.lit(float(10 ** places)))
 
 

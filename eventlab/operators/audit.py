@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlab.functions.json_text import json_elements, strict_json
 from eventlab.operators.analysis import ANALYSIS_FIELDS, DO_NOT_SHIP, INCONCLUSIVE, SHIP
 from eventlab.operators.marts import FUNNEL_STEPS
 
@@ -132,7 +133,9 @@ def experiment_violations(doc: Column) -> Column:
 
 def parsed(snapshots: DataFrame) -> DataFrame:
     """Documents with their VARIANT, object flag and present sections."""
-    doc = F.try_parse_json(F.col("document"))
+    snapshots = snapshots.select("snapshot_id", "document", json_elements(F.col("document")).alias("parsed"))
+    snapshots = snapshots.select("snapshot_id", "document", strict_json(F.col("parsed"), F.col("document")).alias("whole"))
+    doc = F.col("whole")
     is_object = F.col("document").rlike(r"^[ \t\r\n]*\{") & doc.isNotNull()
     return snapshots.select(
         "snapshot_id", F.when(is_object, doc).alias("doc"), is_object.alias("is_object"),

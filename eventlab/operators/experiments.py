@@ -1,24 +1,24 @@
 """Experiment definitions and stable-hash assignment of visitors to arms.
 
-The experiment registry is a small configuration table.  It is validated
-and prepared in Spark, its size is checked against a hard limit, and only
-then is it turned into a literal array that every visitor row expands
-locally.  Visitors are never shuffled: bucketing and assignment are pure
+The experiment registry is validated and packed in Spark into rows of a
+bounded number of definitions.  Each such row is broadcast to all visitors,
+which expand it locally.  Visitors are never shuffled: bucketing and assignment are pure
 per-row expressions, so the same (experiment, user) pair gets the same arm
 on any run and any partitioning.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlab.functions.hashing import bucket, pair_id
 
-#: Largest registry the assignment jobs accept; each definition becomes
-#: part of the query plan, so this bounds plan and per-row work.
-MAX_EXPERIMENTS = 10_000
+#: Definitions packed into one broadcast row; a larger registry gives more rows.
+PACKED = 1000
 
 #: Allowed distance of the summed weights from 1.
 WEIGHT_TOLERANCE = 0.001
@@ -42,11 +42,12 @@ def validate_experiments(defs: DataFrame) -> DataFrame:
     return defs.select("experiment_id", failure.isNull().alias("valid"), failure.alias("failure"))
 
 
-def prepared_experiments(defs: DataFrame, max_experiments: int = MAX_EXPERIMENTS) -> list:
-    """The registry, validated and with running weight sums, as Python rows.
+def prepared_experiments(defs: DataFrame) -> DataFrame:
+    """Each definition with ``valid`` and its ``arms``: name, weight and
+    ``upto``, the running weight sum.
 
     The running sums are computed in declared order, as doubles and without
-    normalising.  The registry must not exceed ``max_experiments`` rows.
+    normalising.
     """
     running = F.transform(
         "variants",
@@ -56,44 +57,26 @@ def prepared_experiments(defs: DataFrame, max_experiments: int = MAX_EXPERIMENTS
             F.aggregate(F.slice("variants", 1, i + 1), F.lit(0.0), lambda acc, w: acc + w["weight"]).alias("upto"),
         ),
     )
-    prepared = defs.select("experiment_id", _failure().isNull().alias("valid"), running.alias("arms"))
-    rows = prepared.limit(max_experiments + 1).collect()
-    if len(rows) > max_experiments:
-        raise ValueError(f"experiment registry exceeds {max_experiments} definitions")
-    return rows
-
-
-def _registry_literal(rows, valid_only: bool) -> Column:
-    items = []
-    for r in rows:
-        if valid_only and not r["valid"]:
-            continue
-        arms = [
-            F.struct(F.lit(a["name"]).cast("string").alias("name"),
-                     F.lit(a["weight"]).cast("double").alias("weight"),
-                     F.lit(a["upto"]).cast("double").alias("upto"))
-            for a in (r["arms"] or [])
-        ]
-        arm_array = F.array(*arms) if arms else F.array().cast(
-            "array<struct<name:string,weight:double,upto:double>>")
-        items.append(F.struct(F.lit(r["experiment_id"]).cast("string").alias("experiment_id"),
-                              arm_array.alias("arms")))
-    if not items:
-        return F.array().cast("array<struct<experiment_id:string,"
-                              "arms:array<struct<name:string,weight:double,upto:double>>>>")
-    return F.array(*items)
-
-
-def _expand(visitors: DataFrame, rows, valid_only: bool, keep=("user_id",)) -> DataFrame:
-    registry = _registry_literal(rows, valid_only)
-    return visitors.select(*keep, F.explode(registry).alias("x")).select(
-        F.col("x.experiment_id").alias("experiment_id"), *keep, F.col("x.arms").alias("arms"))
+    return defs.select("experiment_id", _failure().isNull().alias("valid"), running.alias("arms"))
+
+
+def _expand(visitors: DataFrame, experiments: DataFrame, keep=("user_id",)) -> DataFrame:
+    """Every visitor with every experiment, one packed row of them at a time."""
+    packs = max(1, -(-experiments.count() // PACKED))
+    definition = F.struct("experiment_id", "arms")
+    in_pack = F.pmod(F.xxhash64("experiment_id"), F.lit(packs))
+
+    def pairs(pack: int) -> DataFrame:
+        row = experiments.where(in_pack == pack).agg(F.collect_list(definition).alias("definitions"))
+        return visitors.select(*keep).join(F.broadcast(row)).select(*keep, F.explode("definitions").alias("x"))
+
+    expanded = reduce(DataFrame.unionByName, map(pairs, range(packs)))
+    return expanded.select("x.experiment_id", *keep, "x.arms")
 
 
 def bucket_users(visitors: DataFrame, defs: DataFrame) -> DataFrame:
     """A stable number in [0, 1) for every visitor and every definition."""
-    rows = prepared_experiments(defs)
-    pairs = _expand(visitors, rows, valid_only=False)
+    pairs = _expand(visitors, prepared_experiments(defs))
     return pairs.select("experiment_id", "user_id",
                         bucket(F.col("experiment_id"), F.col("user_id")).alias("bucket"))
 
@@ -106,8 +89,7 @@ def pick_arm(arms: Column, b: Column) -> Column:
 
 
 def _assigned(visitors: DataFrame, defs: DataFrame, keep=("user_id",)) -> DataFrame:
-    rows = prepared_experiments(defs)
-    pairs = _expand(visitors, rows, valid_only=True, keep=keep)
+    pairs = _expand(visitors, prepared_experiments(defs).where("valid"), keep=keep)
     b = bucket(F.col("experiment_id"), F.col("user_id"))
     return pairs.withColumn("variant", pick_arm(F.col("arms"), b))
 
@@ -130,28 +112,21 @@ def assignment_events(visitors: DataFrame, defs: DataFrame) -> DataFrame:
         "user_id",
         F.lit("experiment_assignment").alias("event_type"),
         F.col("first_seen_at").alias("timestamp"),
-        F.to_json(F.struct("experiment_id", "variant")).alias("properties"),
+        F.to_json(F.struct("experiment_id", "variant"), {"ignoreNullFields": "false"}).alias("properties"),
     )
 
 
 def assignment_split(visitors: DataFrame, defs: DataFrame) -> DataFrame:
     """Per valid experiment and declared arm: weight, visitors assigned and
     their share; arms that got nobody are listed with 0."""
-    rows = prepared_experiments(defs)
     counts = (
         _assigned(visitors, defs)
-        .groupBy("experiment_id", "variant").agg(F.count("*").alias("assigned"))
-    )
-    declared = [
-        (r["experiment_id"], a["name"], a["weight"])
-        for r in rows if r["valid"] for a in r["arms"]
-    ]
-    spark = visitors.sparkSession
-    arms = spark.createDataFrame(declared, "experiment_id string, variant string, weight double")
-    joined = (
-        arms.join(counts, ["experiment_id", "variant"], "left")
-        .withColumn("assigned", F.coalesce(F.col("assigned"), F.lit(0)).cast("long"))
+        .groupBy(F.col("experiment_id").alias("id"), F.col("variant").alias("arm")).agg(F.count("*").alias("assigned"))
     )
+    arms = prepared_experiments(defs).where("valid").select("experiment_id", F.explode("arms").alias("a"))
+    arms = arms.select("experiment_id", F.col("a.name").alias("variant"), F.col("a.weight").alias("weight"))
+    same_arm = F.col("experiment_id").eqNullSafe(F.col("id")) & F.col("variant").eqNullSafe(F.col("arm"))
+    joined = arms.join(counts, same_arm, "left").withColumn("assigned", F.coalesce(F.col("assigned"), F.lit(0)).cast("long"))
     # Every visitor lands in exactly one arm, so an experiment's arm counts
     # add up to the number of visitors (a tiny window over declared arms).
     n = F.sum("assigned").over(Window.partitionBy("experiment_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.hashing import pair_id
+from eventlab.functions.json_text import json_elements, strict_json
 from eventlab.functions.text import strip_unicode
 
 #: The event types the collector accepts, matched exactly.
@@ -34,8 +35,8 @@ EPOCH_MILLIS_ABOVE = 2e10
 
 # ISO 8601 date-time: date, "T" or space, hh:mm with optional seconds and
 # fraction, optional "Z" or +hh:mm offset.
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Epoch seconds of 0001-01-01 and 9999-12-31T23:59:59, the timestamp range.
 _MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
@@ -157,7 +158,9 @@ def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime, with
 
 def _elements(payloads: DataFrame) -> DataFrame:
     """Parse each body once: its elements as VARIANTs, or NULL if undecodable."""
-    body = F.try_parse_json(F.col("payload"))
+    payloads = payloads.select(*PAYLOAD_COLUMNS, json_elements(F.col("payload")).alias("parsed"))
+    payloads = payloads.select(*PAYLOAD_COLUMNS, strict_json(F.col("parsed"), F.col("payload")).alias("body"))
+    body = F.col("body")
     starts_object = F.col("payload").rlike(r"^[ \t\r\n]*\{")
     events = _field(body, "events")
     events_array = F.try_variant_get(body, "$.events", "array<variant>")

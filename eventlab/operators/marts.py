@@ -8,7 +8,7 @@ inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.numeric import ratio_half_up
@@ -17,11 +17,9 @@ from eventlab.operators.staging import STAGE_EVENTS_SQL
 #: Funnel steps in order: (step, event type that reaches it).
 FUNNEL_STEPS = ("page_view", "signup", "purchase")
 
-# Below this estimated number of users a type's approximate distinct count
-# is replaced by the exact one; HLL error at small counts is then zero.
-EXACT_BELOW = 1000
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+#: Size of the sketches of distinct users, as a power of two: counts up to it
+#: are exact, larger ones estimates within about 1 percent.
+SKETCH_POWER = 14
 
 
 def user_journey(staged: DataFrame) -> DataFrame:
@@ -96,36 +94,15 @@ def event_overview(summary: DataFrame) -> DataFrame:
     )
 
 
-def _exact_where_small(log: DataFrame, approx: DataFrame, key: str, estimate: str, limit: int) -> DataFrame:
-    """Replace estimates under ``limit`` by exact distinct user counts.
-
-    Only rows of the small groups are re-read (semi-join on their keys),
-    and they are pre-aggregated per (key, user) before shuffling.  The key
-    list has one row per group; adaptive execution broadcasts it once its
-    real size is known to be small.
-    """
-    small = approx.filter(F.col(estimate) < limit).select(key)
-    exact = (
-        log.join(small, key, "left_semi")
-        .groupBy(key, "user_id").agg(F.lit(1).alias("one"))
-        .groupBy(key).agg(F.count("*").cast("long").alias("_exact"))
-    )
-    return (
-        approx.join(exact, key, "left")
-        .withColumn(estimate, F.coalesce(F.col("_exact"), F.col(estimate)).cast("long"))
-        .drop("_exact")
-    )
+def _distinct_users(power: int) -> Column:
+    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", power))).cast("long")
 
 
-def approx_event_summary(log: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Exact event counts with HyperLogLog++ distinct users per type; types
-    with few users get their exact count."""
-    approx = log.groupBy("event_type").agg(
-        F.count("*").cast("long").alias("count"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_unique_users"),
+def approx_event_summary(log: DataFrame, power: int = SKETCH_POWER) -> DataFrame:
+    """Exact event counts with estimated distinct users per type, in one pass."""
+    return log.groupBy("event_type").agg(
+        F.count("*").cast("long").alias("count"), _distinct_users(power).alias("approx_unique_users")
     )
-    return _exact_where_small(log.select("event_type", "user_id"), approx, "event_type",
-                              "approx_unique_users", exact_below)
 
 
 def _steps_frame(counts: DataFrame, value: str) -> DataFrame:
@@ -177,15 +154,11 @@ def funnel_report(flags: DataFrame) -> DataFrame:
     return _report(_steps_frame(counts, "users"), "users")
 
 
-def approx_funnel_report(log: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """The dashboard funnel from approximate distinct users per step type."""
-    relevant = log.filter(F.col("event_type").isin(*FUNNEL_STEPS)).select("event_type", "user_id")
-    approx = relevant.groupBy("event_type").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"))
-    patched = _exact_where_small(relevant, approx, "event_type", "approx_users", exact_below)
-    counts = patched.agg(*[
-        F.coalesce(F.max(F.when(F.col("event_type") == s, F.col("approx_users"))), F.lit(0)).alias(s)
-        for s in FUNNEL_STEPS
+def approx_funnel_report(log: DataFrame, power: int = SKETCH_POWER) -> DataFrame:
+    """The dashboard funnel from estimated distinct users per step type."""
+    users = log.where(F.col("event_type").isin(*FUNNEL_STEPS)).groupBy("event_type").agg(_distinct_users(power).alias("users"))
+    counts = users.agg(*[
+        F.coalesce(F.max(F.when(F.col("event_type") == s, F.col("users"))), F.lit(0)).alias(s) for s in FUNNEL_STEPS
     ])
     return _report(_steps_frame(counts, "approx_users"), "approx_users")
 

@@ -47,8 +47,12 @@ def check_funnel_monotonic(funnel: DataFrame) -> DataFrame:
         "step", "step_order", "users_reached", "prev_step_users")
 
 
-def _model_tests(df: DataFrame, model: str, not_null=(), accepted=None, unique=()) -> list[DataFrame]:
-    """One row per declared test of one model: (test, failures)."""
+def _model_tests(df: DataFrame, model: str, not_null=(), accepted=None, unique=(), also=()) -> list[DataFrame]:
+    """One row per declared test of one model: (test, failures).
+
+    ``also`` names models that hold the same rows; values that occur more
+    than once are counted once and reported for them too.
+    """
     tests = [(f"{model}.{c}.not_null", F.count_if(F.col(c).isNull())) for c in not_null]
     if accepted:
         column, values = accepted
@@ -64,7 +68,7 @@ def _model_tests(df: DataFrame, model: str, not_null=(), accepted=None, unique=(
         repeated = (
             df.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
             .agg(F.count("*").alias("failures"))
-            .select(F.lit(f"{model}.{column}.unique").alias("test"), "failures")
+            .select(F.explode(F.array(*(F.lit(f"{m}.{column}.unique") for m in (model, *also)))).alias("test"), "failures")
         )
         frames.append(repeated)
     return frames
@@ -74,9 +78,9 @@ def run_data_tests(log: DataFrame, staged: DataFrame, journey: DataFrame, funnel
     """All declared data tests, one row each: test, failures, passed."""
     frames = []
     frames += _model_tests(log, "raw_events", ("event_id", "user_id", "event_type", "timestamp"),
-                           ("event_type", EVENT_TYPES), ("event_id",))
+                           ("event_type", EVENT_TYPES), ("event_id",), also=("stg_events",))
     frames += _model_tests(staged, "stg_events", ("event_id", "user_id", "event_type", "event_timestamp"),
-                           ("event_type", EVENT_TYPES), ("event_id",))
+                           ("event_type", EVENT_TYPES))
     frames += _model_tests(journey, "fct_user_journey",
                            ("user_id", "reached_page_view", "reached_signup", "reached_purchase",
                             "is_converted", "total_events"), None, ("user_id",))

@@ -370,7 +370,8 @@ def check_funnel_monotonic(spark, data_dir):
 def run_data_tests(spark, data_dir):
     log = _log(spark, data_dir)
     staged = staging.stage_events(log)
-    journey = marts.user_journey(staged)
+    checkpoint_root(spark)
+    journey = marts.user_journey(staged).checkpoint()  # several tests read it
     return quality.run_data_tests(log, staged, journey, marts.funnel(journey))
 
 

@@ -81,20 +81,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
 SPREAD_BYTES_PER_TASK = 128 * 1024
 
 
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, from file-system metadata."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
 def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
     """``df`` spread over enough tasks for heavy per-row work.
 
@@ -108,8 +94,9 @@ def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFr
     and pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = _input_bytes(df)
-    target = cores if size is None else max(1, min(cores, -(-size // bytes_per_task)))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = max(1, min(cores, -(-size // bytes_per_task)))
+    return df.repartition(target) if partitions < target else df
