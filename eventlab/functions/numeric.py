@@ -9,6 +9,7 @@ functions" (2005).  Everything stays a Catalyst expression.
 
 from __future__ import annotations
 
+import math
 import statistics
 
 from pyspark.sql import Column
@@ -75,3 +76,28 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -> Colu
 def rate(num: Column, den: Column) -> Column:
     """Unrounded num / den, 0 when den is 0."""
     return F.when(den.cast("double") == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
+
+
+def chi_square_tail(x: Column, freedom: Column) -> Column:
+    """Chance that a chi-square variable with ``freedom`` (1 or more) degrees
+    of freedom is at least ``x``.
+
+    For whole degrees the tail is a finite sum.  Each term follows from the
+    logarithm of the one before, so large values neither overflow nor vanish.
+    """
+    half = x / 2.0
+    odd = freedom % 2 == 1
+    # Log of the first term: exp(-h) for even degrees, exp(-h) * sqrt(h) / gamma(3/2) for odd ones.
+    first = F.when(odd, F.log(half) / 2.0 - math.log(math.gamma(1.5))).otherwise(F.lit(0.0)) - half
+    start = F.when(odd, two_sided_p(F.sqrt(x))).otherwise(F.lit(0.0))
+    terms = F.floor(freedom / 2).cast("int")
+    summed = F.aggregate(
+        F.when(terms > 0, F.sequence(F.lit(1), terms)).otherwise(F.array().cast("array<int>")),
+        F.struct(first.alias("log"), start.alias("sum")),
+        lambda acc, k: F.struct(
+            (acc["log"] + F.log(half / (k + F.when(odd, 0.5).otherwise(0.0)))).alias("log"),
+            (acc["sum"] + F.exp(acc["log"])).alias("sum"),
+        ),
+        lambda acc: acc["sum"],
+    )
+    return F.when(x <= 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), summed))

@@ -55,30 +55,37 @@ def variant_counts(flagged: DataFrame) -> DataFrame:
     ).withColumn("conversion_rate", ratio_half_up(F.col("conversions"), F.col("users"), 6))
 
 
-def count_variants(assignments: DataFrame, log: DataFrame, conversion_event: str = CONVERSION_EVENT) -> DataFrame:
-    """``variant_counts(flag_conversions(assignments, log))`` without a row
-    per assignment in the join.
+def arm_users(assignments: DataFrame, log: DataFrame, conversion_event: str = CONVERSION_EVENT) -> DataFrame:
+    """Each user of each (experiment, arm) with ``n``, their assignment rows,
+    and ``converted``, true if they ever produced the conversion event.
 
-    Assignment rows are first counted per (experiment, arm, user); the
-    partial aggregation collapses a user with many rows inside each task,
-    so the join with the converting users sees at most one row per user
-    and arm and no join task is skewed by a hot user.
+    The partial aggregation collapses a user with many rows inside each task,
+    so no join task is skewed by a hot user.
     """
     per_user = assignments.groupBy(*VARIANT_KEYS, "user_id").agg(F.count("*").alias("n"))
     converters = (
         log.filter(F.col("event_type") == conversion_event)
-        .select("user_id").distinct().withColumn("_hit", F.lit(1))
+        .select("user_id").distinct().withColumn("_hit", F.lit(True))
     )
-    n = F.col("n")
-    return (
-        per_user.join(converters, "user_id", "left")
-        .groupBy(*VARIANT_KEYS)
-        .agg(F.sum(n).cast("long").alias("users"),
-             F.sum(F.when(F.col("_hit") == 1, n).otherwise(0)).cast("long").alias("conversions"))
-        .withColumn("conversion_rate", ratio_half_up(F.col("conversions"), F.col("users"), 6))
+    return per_user.join(converters, "user_id", "left").select(
+        *VARIANT_KEYS, "user_id", "n", F.coalesce("_hit", F.lit(False)).alias("converted"))
+
+
+def arm_counts(users: DataFrame, *keys: str) -> DataFrame:
+    """Assignment rows and converted ones of ``arm_users`` rows, by ``keys``."""
+    return users.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("users"),
+        F.sum(F.when(F.col("converted"), F.col("n")).otherwise(0)).cast("long").alias("conversions"),
     )
 
 
+def count_variants(assignments: DataFrame, log: DataFrame, conversion_event: str = CONVERSION_EVENT) -> DataFrame:
+    """``variant_counts(flag_conversions(assignments, log))`` without a row
+    per assignment in the join."""
+    return arm_counts(arm_users(assignments, log, conversion_event), *VARIANT_KEYS).withColumn(
+        "conversion_rate", ratio_half_up(F.col("conversions"), F.col("users"), 6))
+
+
 def arm_metrics(assignments: DataFrame, journey: DataFrame) -> DataFrame:
     """``variant_metrics(experiment_users(assignments, journey))`` with the
     assignment rows counted per (experiment, arm, user) before the join,
@@ -133,16 +140,18 @@ def distinct_arms(tallies: DataFrame) -> DataFrame:
     return tallies.dropDuplicates(VARIANT_KEYS)
 
 
-def pair_variants(counts: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+def pair_variants(
+    counts: DataFrame, control: str = CONTROL, treatment: str = TREATMENT, keys: tuple[str, ...] = ("experiment_id",),
+) -> DataFrame:
     """Control and treatment counts of each experiment on one row.
 
-    ``counts`` has at most one row per (experiment_id, variant) with users
+    ``counts`` has at most one row per ``keys`` and variant with users
     and conversions.  Names match exactly; other arms are only counted.
     """
     v = F.col("variant")
     is_c = F.coalesce(v == control, F.lit(False))
     is_t = F.coalesce(v == treatment, F.lit(False))
-    return counts.groupBy("experiment_id").agg(
+    return counts.groupBy(*keys).agg(
         F.max(F.when(is_c, F.col("users"))).cast("long").alias("control_users"),
         F.max(F.when(is_c, F.col("conversions"))).cast("long").alias("control_conversions"),
         F.max(F.when(is_t, F.col("users"))).cast("long").alias("treatment_users"),
@@ -179,11 +188,11 @@ def _stats(level: float) -> dict[str, Column]:
     }
 
 
-def tested_pairs(pairs: DataFrame, level: float = LEVEL) -> DataFrame:
+def tested_pairs(pairs: DataFrame, level: float = LEVEL, keys: tuple[str, ...] = ("experiment_id",)) -> DataFrame:
     """Experiments having both arms, with unrounded uplift, test and interval."""
     stats = _stats(level)
     return pairs.filter("has_both").select(
-        "experiment_id", "control_users", "control_conversions",
+        *keys, "control_users", "control_conversions",
         "treatment_users", "treatment_conversions",
         *[e.alias(n) for n, e in stats.items()],
     )
@@ -281,17 +290,20 @@ RESULT_COLUMNS = [
 ]
 
 
-def analyze_pairs(pairs: DataFrame, level: float = LEVEL, min_sample_size: int = MIN_SAMPLE_SIZE) -> DataFrame:
-    """Tested and decided results, rounded for reporting.
+def analyze_pairs(
+    pairs: DataFrame, level: float = LEVEL, min_sample_size: int = MIN_SAMPLE_SIZE,
+    keys: tuple[str, ...] = ("experiment_id",),
+) -> DataFrame:
+    """Tested and decided results, one per ``keys``, rounded for reporting.
 
     Uplift, p and bounds are rounded to 6 places (relative uplift to 4);
     under the sample-size gate p is 1, the bounds 0, significance false and
     both uplifts stay unrounded.  Decisions use unrounded values.
     """
-    decided = decide(tested_pairs(pairs, level), level, min_sample_size)
+    decided = decide(tested_pairs(pairs, level, keys), level, min_sample_size)
     gated = F.col("reason_code") == "insufficient_sample"
     return decided.select(
-        "experiment_id",
+        *keys,
         F.col("control_users").cast("long"), F.col("control_conversions").cast("long"), "control_rate",
         F.col("treatment_users").cast("long"), F.col("treatment_conversions").cast("long"), "treatment_rate",
         F.when(gated, F.col("absolute_uplift")).otherwise(F.round("absolute_uplift", 6)).alias("absolute_uplift"),

@@ -199,16 +199,36 @@ def _verdicts(snapshots: DataFrame) -> DataFrame:
         F.when(passed, _get(F.get(funnel, 0), "users", "double").cast("long")).alias("first_step_users"),
         F.when(passed, _get(F.get(funnel, F.size(funnel) - 1), "users", "double").cast("long")).alias("last_step_users"),
         errors.alias("errors"),
+        "doc",
     )
 
 
 def audit_snapshot(snapshots: DataFrame) -> DataFrame:
     """A pass or fail verdict per document, with error count and headline
     numbers (only when it passes)."""
-    return _verdicts(snapshots).drop("errors")
+    return _verdicts(snapshots).drop("errors", "doc")
 
 
 def release_verdict(snapshots: DataFrame) -> DataFrame:
     """The verdict of each document plus its broken checks as sorted
     ``check:subject`` texts (``missing_key:<key>`` for absent sections)."""
-    return _verdicts(snapshots).drop("snapshot_id")
+    return _verdicts(snapshots).drop("snapshot_id", "doc")
+
+
+def released_decisions(snapshots: DataFrame) -> DataFrame:
+    """Decision and p-value of each experiment in the documents that pass.
+
+    An experiment without an id is UNKNOWN; a p-value that is not a number is
+    NULL.
+    """
+    released = _verdicts(snapshots).where("passed").select(
+        "snapshot_id", F.explode(_section(F.col("doc"), "experiments")).alias("e"))
+    e = F.col("e")
+    analysis = _get(e, "analysis")
+    is_number = F.schema_of_variant(_get(analysis, "p_value")).rlike(_NUMERIC)
+    return released.select(
+        "snapshot_id",
+        F.when(_get(e, "experiment_id").isNull(), "UNKNOWN").otherwise(_get(e, "experiment_id", "string")).alias("experiment_id"),
+        _get(analysis, "decision", "string").alias("decision"),
+        F.when(is_number, _get(analysis, "p_value", "double")).alias("p_value"),
+    )

@@ -8,7 +8,9 @@ one receipt per body.
 
 The accepted events are checkpointed (reliably, to the shared checkpoint
 folder) before the append: recomputing them after the append would find
-their own ids in the log and report them as duplicates.  Every other step
+their own ids in the log and report them as duplicates.  The append comes
+last: a run that dies before it has stored no event, so repeating the run
+accepts the same events again and gives true receipts.  Every other step
 is a deterministic function of the input, ``now`` and the log as it was,
 so lost executors simply recompute their share.
 """
@@ -56,9 +58,8 @@ def ingest_payloads(
         candidates = events.filter(F.col("body_valid"))
     else:
         candidates = events.filter(F.col("is_object") & (F.size("codes") == 0))
-    stored = wh.log.read(exclude_part=part)
+    stored = wh.log.known_ids(exclude_part=part)
     accepted = ops.dedupe_events(candidates, stored).checkpoint(eager=True)
-    wh.log.append(accepted, part, ingested_at=utc_now())
 
     out: dict[str, DataFrame] = {"accepted": accepted}
     rejects_path = wh.table("rejects", part)
@@ -80,5 +81,6 @@ def ingest_payloads(
                     ).write.mode("overwrite").parquet(candidates_path)
         out["candidates"] = spark.read.parquet(candidates_path)
     out["rejects"] = spark.read.parquet(rejects_path)
+    wh.log.append(accepted, part, ingested_at=utc_now())
     bodies.unpersist()
     return out

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.operators import analysis, audit, experiments, ingest, marts, quality, staging
+from eventlab.operators import analysis, audit, experiments, ingest, marts, monitoring, quality, staging
 from eventlab.plans.ingest import ingest_payloads
 from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
@@ -32,6 +32,9 @@ from eventlab.sources.warehouse import Warehouse, run_id
 #: Fixed run time of the packaged jobs.
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
+#: How long events stay in the live log.
+RETENTION = dt.timedelta(days=90)
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
@@ -75,7 +78,7 @@ def assignment_split(spark, data_dir):
 def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
     """Append assignment events through deduplication; returns those accepted."""
     candidates = events.select("*", F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("pos"))
-    accepted = ingest.dedupe_events(candidates, wh.log.read()).checkpoint(eager=True)
+    accepted = ingest.dedupe_events(candidates, wh.log.known_ids()).checkpoint(eager=True)
     wh.log.append(accepted, f"assignments-{run_id()}", ingested_at=dt.datetime.now(dt.timezone.utc))
     return accepted
 
@@ -124,6 +127,11 @@ def variant_rate_index(spark, data_dir):
     return analysis.variant_rate_index(_tallies(spark, data_dir))
 
 
+def bayesian_results(spark, data_dir):
+    """How likely treatment is better, for every experiment of the tallies."""
+    return monitoring.bayesian_results(analysis.pair_variants(_tallies(spark, data_dir)))
+
+
 # ------------------------------------------------------ experiments on the log
 
 def log_variant_counts(log: DataFrame) -> DataFrame:
@@ -181,6 +189,28 @@ def nest_experiments(spark, data_dir):
     return analysis.nest_experiments(counts, analysis.analyze_pairs(analysis.pair_variants(counts)))
 
 
+def experiment_trend(spark, data_dir):
+    """The result each experiment had reached, day by day."""
+    log = _log(spark, data_dir)
+    return monitoring.experiment_trend(staging.extract_assignments(log), log)
+
+
+def segment_experiments(spark, data_dir):
+    """Every experiment tested on each visitor platform."""
+    log = _log(spark, data_dir)
+    return monitoring.segment_experiments(staging.extract_assignments(log), log, _t(spark, data_dir, "visitors"))
+
+
+def audit_assignments(spark, data_dir):
+    """Logged assignments that the registry or the stable hash contradicts."""
+    return monitoring.audit_assignments(extract_assignments(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
+
+
+def sample_ratio_check(spark, data_dir):
+    """Whether logged users split as each experiment's weights promise."""
+    return monitoring.sample_ratio_check(extract_assignments(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
+
+
 # ------------------------------------------------------------------- ingest
 
 def _payloads(spark, data_dir):
@@ -288,6 +318,15 @@ def extract_assignments(spark, data_dir):
     return staging.extract_assignments(_log(spark, data_dir))
 
 
+def archive_events(spark, data_dir):
+    """Archive events past their retention; per day and type, the numbers of
+    events archived and kept."""
+    wh = warehouse_for(spark, data_dir, "archive")
+    divided = wh.archive_before(NOW - RETENTION)
+    return divided.groupBy(F.to_date("timestamp").alias("day"), "event_type").agg(
+        F.count_if("archived").alias("archived"), F.count_if(~F.col("archived")).alias("kept"))
+
+
 def user_journey(spark, data_dir):
     return marts.user_journey(staging.stage_events(_log(spark, data_dir)))
 
@@ -398,6 +437,11 @@ def audit_snapshot(spark, data_dir):
     return audit.audit_snapshot(_snapshots(spark, data_dir))
 
 
+def released_decisions(spark, data_dir):
+    """Decisions and p-values in the dashboard documents that pass the audit."""
+    return audit.released_decisions(_snapshots(spark, data_dir))
+
+
 # -------------------------------------------------------------- composites
 
 def export_snapshot_of(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:

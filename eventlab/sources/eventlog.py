@@ -14,10 +14,10 @@ id.  The ingest jobs and the stream are single writers by construction.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from eventlab.sources.tables import EVENT_LOG
 
@@ -41,13 +41,24 @@ def _has_parts(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName().startswith(f"{PART_COLUMN}=") for s in fs.listStatus(hpath))
 
 
+#: Column of a split that tells archived rows from kept ones.
+ARCHIVED = "archived"
+SPLIT_LOG = StructType([*EVENT_LOG.fields, StructField(ARCHIVED, BooleanType())])
+
+
 class EventLog:
-    """An event log at ``path``, optionally layered on a read-only ``base``."""
+    """An event log at ``path``, optionally layered on a read-only ``base``.
 
-    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+    ``splits`` are the folders in which earlier retention runs divided the log
+    into archived and kept rows, oldest first.  The kept rows of the last one
+    take the place of ``base``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None, splits: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
+        self.splits = splits
 
     def create(self) -> "EventLog":
         """Create an empty log with the declared schema if none exists."""
@@ -78,11 +89,29 @@ class EventLog:
             df = self._appended(exclude_part)
         else:
             df = self.spark.createDataFrame([], EVENT_LOG)
+        if self.splits:
+            return self._split(self.splits[-1], archived=False).unionByName(df)
         if self.base is not None:
             base = self.spark.read.schema(EVENT_LOG).parquet(self.base).select(*LOG_COLUMNS)
             df = base.unionByName(df)
         return df
 
+    def _split(self, folder: str, archived: bool) -> DataFrame:
+        rows = self.spark.read.schema(SPLIT_LOG).parquet(folder)
+        return rows.where(F.col(ARCHIVED) == archived).select(*LOG_COLUMNS)
+
+    def archive(self) -> DataFrame:
+        """The rows that retention runs took out of the live log."""
+        df = self.spark.createDataFrame([], EVENT_LOG)
+        for folder in self.splits:
+            df = df.unionByName(self._split(folder, archived=True))
+        return df
+
+    def known_ids(self, exclude_part: str | None = None) -> DataFrame:
+        """The ids of all events ever stored, live or archived."""
+        ids = self.read(exclude_part).select("event_id")
+        return ids.unionByName(self.archive().select("event_id")) if self.splits else ids
+
     def append(self, events: DataFrame, part: str, ingested_at: dt.datetime) -> str:
         """Write ``events`` (the five event fields) as part ``part``,
         stamped with one ``ingested_at`` for the whole append."""
@@ -104,19 +133,6 @@ def open_event_log(spark: SparkSession, path: str, base: str | None = None) -> D
     return EventLog(spark, path, base).create().read()
 
 
-def local_path(path: str) -> str:
-    return path.removeprefix("file:") if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_folder(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 # Reference SQL (DuckDB dialect) over a stored ``event_log`` table.
 OPEN_EVENT_LOG_SQL = """
 SELECT event_id, user_id, event_type, "timestamp", properties, ingested_at FROM event_log

@@ -5,6 +5,7 @@
 ``<root>/receipts``   one receipt per body, one part per ingest run
 ``<root>/marts``      rebuilt marts, one new build per run; the latest is current
 ``<root>/exports``    exported dashboard documents and verdicts, one folder per run
+``<root>/retention``  the log divided into archived and kept rows, one build per run
 
 Nothing here deletes data: a rebuild or a new export writes a new folder
 named by ``run_id`` (time-ordered), and readers take the latest one.
@@ -16,16 +17,44 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlab.session import work_folder
-from eventlab.sources.eventlog import EventLog
+from eventlab.sources.eventlog import ARCHIVED, SPLIT_LOG, EventLog
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base_log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = EventLog(spark, f"{self.root}/event_log", base=base_log)
+        self.base_log = base_log
+        self.log = self._current_log()
+
+    def _current_log(self) -> EventLog:
+        """The live log: what the last complete retention run kept, and the
+        parts appended since."""
+        splits = tuple(complete_builds(self.spark, self.table("retention")))
+        since = f"-{splits[-1].rsplit('=', 1)[-1]}" if splits else ""
+        return EventLog(self.spark, f"{self.root}/event_log{since}", self.base_log, splits)
+
+    def archive_before(self, limit: dt.datetime) -> DataFrame:
+        """Move events that happened before ``limit`` to the archive.
+
+        One write divides the live log into archived and kept rows, and its
+        completion switches both at once: a run that breaks off before changes
+        nothing, and repeating it starts afresh.  Without events before
+        ``limit`` nothing is written.  No ingest may run meanwhile.
+
+        Returns the rows the live log had before, with ``archived``.
+        """
+        old = F.col("timestamp") < F.lit(limit)
+        before = self.log.read().withColumn(ARCHIVED, F.coalesce(old, F.lit(False)))
+        if before.where(ARCHIVED).isEmpty():
+            return before
+        folder = f"{self.table('retention')}/build={run_id()}"
+        before.write.partitionBy(ARCHIVED).parquet(folder)
+        self.log = self._current_log()
+        return self.spark.read.schema(SPLIT_LOG).parquet(folder)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, base_log: str | None = None) -> "Warehouse":
@@ -43,18 +72,19 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def complete_builds(spark: SparkSession, folder: str) -> list[str]:
+    """The complete ``build=<run_id>`` folders below ``folder``, oldest first."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/build=*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f"{folder.rstrip('/')}/{st.getPath().getParent().getName()}" for st in fs.globStatus(done) or [])
+
+
 def latest_build(spark: SparkSession, folder: str) -> str:
     """The newest complete ``build=<run_id>`` folder below ``folder``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    builds = [
-        st.getPath().getName() for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith("build=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
-    ]
+    builds = complete_builds(spark, folder)
     if not builds:
         raise FileNotFoundError(f"no complete build below {folder}")
-    return f"{folder.rstrip('/')}/{max(builds)}"
+    return builds[-1]
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from eventlab.operators import analysis, experiments, marts, quality, staging
+from eventlab.operators import analysis, experiments, marts, monitoring, quality, staging
 from eventlab.plans import jobs
 from eventlab.sources import eventlog
 from conftest import data_root
@@ -37,6 +37,7 @@ CASES = {
     "event_overview": (jobs.event_overview, marts.EVENT_OVERVIEW_SQL),
     "funnel": (jobs.funnel, marts.FUNNEL_SQL),
     "funnel_report": (jobs.funnel_report, marts.FUNNEL_REPORT_SQL),
+    "audit_assignments": (jobs.audit_assignments, monitoring.AUDIT_ASSIGNMENTS_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_accepted_values": (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     "check_funnel_monotonic": (jobs.check_funnel_monotonic, quality.CHECK_FUNNEL_MONOTONIC_SQL),
