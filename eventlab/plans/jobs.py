@@ -17,6 +17,7 @@ run; the underlying operators take any ``now``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
 from eventlab.sources.export import snapshot_document, write_snapshot
 from eventlab.sources.tables import read_table, table_path
-from eventlab.sources.warehouse import Warehouse, run_id
+from eventlab.sources.warehouse import Warehouse, read_mart, run_id
 
 #: Fixed run time of the packaged jobs.
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -359,32 +360,34 @@ def approx_funnel_report(spark, data_dir):
     return _by_step(marts.approx_funnel_report(_log(spark, data_dir)))
 
 
-MART_NAMES = ("fct_user_journey", "fct_funnel", "fct_experiment_results")
-
-
 def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
-    """Expose ``stg_events`` as a view and build the three marts under
-    ``out_dir``: each as a new ``<mart>/build=<run_id>`` folder, which
-    becomes the current version (``read_latest``); earlier builds are left
-    in place, never deleted.  The journey is written once and read back for
-    the others.  Returns the row count of each mart."""
+    """Build the three marts as a new ``build=<run_id>`` folder in ``out_dir``.
+
+    The row counts, which are returned, are written last and make the build
+    current for ``read_mart``: readers never see marts of different builds.
+    Earlier builds are left in place.  In this session the staged events and
+    the marts are also views under their names.
+    """
     staged = staging.stage_events(log)
     staged.createOrReplaceTempView("stg_events")
-    build = run_id()
-    paths = {name: f"{out_dir.rstrip('/')}/{name}/build={build}" for name in MART_NAMES}
-    marts.user_journey(staged).write.parquet(paths["fct_user_journey"])
-    journey = spark.read.parquet(paths["fct_user_journey"])
-    marts.funnel(journey).write.parquet(paths["fct_funnel"])
-    analysis.arm_metrics(staging.extract_assignments(log), journey).write.parquet(paths["fct_experiment_results"])
-    counts = [
-        spark.read.parquet(p).agg(F.count("*").cast("long").alias("row_count")).select(
-            F.lit(name).alias("mart"), "row_count")
-        for name, p in paths.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    build = f"{out_dir.rstrip('/')}/build={run_id()}"
+
+    def written(mart: DataFrame, name: str) -> DataFrame:
+        mart.write.parquet(f"{build}/{name}")
+        return spark.read.parquet(f"{build}/{name}")
+
+    journey = written(marts.user_journey(staged), "fct_user_journey")
+    built = {
+        "fct_user_journey": journey,
+        "fct_funnel": written(marts.funnel(journey), "fct_funnel"),
+        "fct_experiment_results": written(
+            analysis.arm_metrics(staging.extract_assignments(log), journey), "fct_experiment_results"),
+    }
+    counts = [m.agg(F.lit(name).alias("mart"), F.count("*").alias("row_count")) for name, m in built.items()]
+    row_counts = written(reduce(DataFrame.unionByName, counts), "row_counts")
+    for name, mart in built.items():
+        mart.createOrReplaceTempView(name)
+    return row_counts
 
 
 def build_marts(spark, data_dir):
@@ -407,11 +410,12 @@ def check_funnel_monotonic(spark, data_dir):
 
 
 def run_data_tests(spark, data_dir):
+    """Build the marts, then run all data tests over the log and what was written."""
+    folder = warehouse_for(spark, data_dir, "data-tests").table("marts")
     log = _log(spark, data_dir)
-    staged = staging.stage_events(log)
-    checkpoint_root(spark)
-    journey = marts.user_journey(staged).checkpoint()  # several tests read it
-    return quality.run_data_tests(log, staged, journey, marts.funnel(journey))
+    build_marts_into(spark, log, folder)
+    return quality.run_data_tests(
+        log, staging.stage_events(log), read_mart(spark, folder, "fct_user_journey"), read_mart(spark, folder, "fct_funnel"))
 
 
 # ------------------------------------------------------------------ audits

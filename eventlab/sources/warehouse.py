@@ -72,21 +72,24 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def complete_builds(spark: SparkSession, folder: str) -> list[str]:
+#: Mark of a complete build that is one table.
+DONE = "_SUCCESS"
+#: Mark of a complete build of all marts: their row counts are written last.
+MARTS_DONE = "row_counts/_SUCCESS"
+
+
+def complete_builds(spark: SparkSession, folder: str, mark: str = DONE) -> list[str]:
     """The complete ``build=<run_id>`` folders below ``folder``, oldest first."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/build=*/_SUCCESS")
-    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f"{folder.rstrip('/')}/{st.getPath().getParent().getName()}" for st in fs.globStatus(done) or [])
+    folder = folder.rstrip("/")
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/build=*/{mark}")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(st.getPath()).removesuffix(f"/{mark}") for st in fs.globStatus(marks) or []]
+    return sorted(f"{folder}/{build.rsplit('/', 1)[-1]}" for build in found)
 
 
-def latest_build(spark: SparkSession, folder: str) -> str:
-    """The newest complete ``build=<run_id>`` folder below ``folder``."""
-    builds = complete_builds(spark, folder)
+def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current version of a mart.  All marts switch to a new build together."""
+    builds = complete_builds(spark, folder, MARTS_DONE)
     if not builds:
         raise FileNotFoundError(f"no complete build below {folder}")
-    return builds[-1]
-
-
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of a table kept as builds below ``folder``."""
-    return spark.read.parquet(latest_build(spark, folder))
+    return spark.read.parquet(f"{builds[-1]}/{name}")

@@ -7,6 +7,7 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,16 @@ def test_analyze_tallies_and_decisions_match_brute_force(spark, folder):
         if code != "insufficient_sample":
             assert r.p_value == pytest.approx(round(p, 6), abs=1.1e-6)
             assert f"{p:.4f}" in decisions[exp].reason
+
+
+def test_analysis_after_ingest_matches_brute_force(spark, sf0001, tmp_path):
+    updated = jobs.append_events(spark, sf0001).toArrow()
+    assert updated.num_rows > jobs.count_events(spark, sf0001).first().events
+    pq.write_table(updated, tmp_path / "event_log.parquet")
+    want = _brute_force(str(tmp_path))
+    got = {r.experiment_id: r for r in jobs.ingest_then_analyze(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for exp, (nc, xc, nt, xt, *_, code) in want.items():
+        r = got[exp]
+        assert (r.control_users, r.control_conversions, r.treatment_users, r.treatment_conversions) == (nc, xc, nt, xt)
+        assert r.reason_code == code

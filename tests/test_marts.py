@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from conftest import data_root
 from eventlab.operators import marts
 from eventlab.plans import jobs
 from eventlab.sources.tables import EVENT_LOG
-from eventlab.sources.warehouse import Warehouse, read_latest
+from eventlab.sources.warehouse import Warehouse, read_mart
 
 
 def test_build_marts_writes_and_replaces(spark, sf001, tmp_path):
@@ -20,10 +22,11 @@ def test_build_marts_writes_and_replaces(spark, sf001, tmp_path):
     assert first["fct_user_journey"] == jobs.user_journey(spark, sf001).count()
     assert first["fct_experiment_results"] == jobs.variant_counts(spark, sf001).count()
     assert spark.table("stg_events").count() == jobs.count_events(spark, sf001).first().events
-    current = read_latest(spark, wh.table("marts") + "/fct_funnel")
-    assert sorted(r.step for r in current.collect()) == ["page_view", "purchase", "signup"]
-    builds = [p for p in (tmp_path / "wh" / "marts" / "fct_funnel").iterdir() if p.name.startswith("build=")]
-    assert len(builds) == 2
+    # A build that broke off before its row counts is not read.
+    (tmp_path / "wh/marts/build=9/fct_funnel").mkdir(parents=True)
+    for current in (read_mart(spark, wh.table("marts"), "fct_funnel"), spark.table("fct_funnel")):
+        assert sorted(r.step for r in current.collect()) == ["page_view", "purchase", "signup"]
+    assert len(list((tmp_path / "wh/marts").glob("build=*/row_counts"))) == 2
 
 
 def test_build_marts_on_empty_log(spark, tmp_path):
@@ -47,6 +50,23 @@ def test_run_data_tests(spark, folder):
     assert got["assert_funnel_monotonic"].failures == monotonic
 
 
+def test_data_tests_count_each_failure(spark, tmp_path):
+    at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("a", "u", "page_view", at, None, at), ("a", "u", "click", at, None, at), ("a", "v", "Click", at, None, at),
+        ("b", None, "signup", at, None, at), ("b", "v", "signup", None, None, at), (None, "w", None, at, None, at),
+        (None, "w", "signup", at, None, at),
+    ]
+    spark.createDataFrame(rows, EVENT_LOG).write.parquet(str(tmp_path / "event_log.parquet"))
+    failed = {r.test: r.failures for r in jobs.run_data_tests(spark, str(tmp_path)).collect() if not r.passed}
+    for model, time in (("raw_events", "timestamp"), ("stg_events", "event_timestamp")):
+        assert failed.pop(f"{model}.event_id.unique") == 2 and failed.pop(f"{model}.event_id.not_null") == 2
+        assert failed.pop(f"{model}.user_id.not_null") == 1 and failed.pop(f"{model}.{time}.not_null") == 1
+        assert failed.pop(f"{model}.event_type.not_null") == 1 and failed.pop(f"{model}.event_type.accepted_values") == 1
+    assert failed.pop("assert_funnel_monotonic") == 1
+    assert set(failed) <= {"fct_user_journey.user_id.not_null"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approximate_counts_within_bounds(spark, folder):
     data_dir = f"{data_root()}/{folder}"
