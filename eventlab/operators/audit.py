@@ -221,8 +221,10 @@ def released_decisions(snapshots: DataFrame) -> DataFrame:
     An experiment without an id is UNKNOWN; a p-value that is not a number is
     NULL.
     """
-    released = _verdicts(snapshots).where("passed").select(
-        "snapshot_id", F.explode(_section(F.col("doc"), "experiments")).alias("e"))
+    # Failed documents give a NULL element.  A filter on the verdict itself would
+    # be pushed below the parsing and repeat it for each rule.
+    elements = F.when(F.col("passed"), _section(F.col("doc"), "experiments"))
+    released = _verdicts(snapshots).select("snapshot_id", F.explode_outer(elements).alias("e")).where("e is not null")
     e = F.col("e")
     analysis = _get(e, "analysis")
     is_number = F.schema_of_variant(_get(analysis, "p_value")).rlike(_NUMERIC)

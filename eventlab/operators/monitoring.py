@@ -144,9 +144,9 @@ def sample_ratio_check(assignments: DataFrame, defs: DataFrame) -> DataFrame:
 
 
 #: Cells in which the possible rates of an arm are weighed.
-_CELLS = 512
+_CELLS = 256
 #: Experiments computed together in a task.
-_TOGETHER = 1024
+_TOGETHER = 128
 
 
 def _posterior(users: np.ndarray, conversions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +181,7 @@ def _difference(nc: np.ndarray, xc: np.ndarray, nt: np.ndarray, xt: np.ndarray)
     def quantile(q: float) -> np.ndarray:
         low = t_low - c_low - _CELLS * c_width
         high = t_low + _CELLS * t_width - c_low
-        for _ in range(20):
+        for _ in range(17):
             middle = (low + high) / 2
             under = chance_below(middle) < q
             low, high = np.where(under, middle, low), np.where(under, high, middle)
