@@ -242,3 +242,23 @@ def test_element_checks_equal_body_checks(payloads, bodies):
     by_body = sorted(tuple(r) for r in ops.checked_events(bodies).select(*cols).collect())
     by_element = sorted(tuple(r) for r in ops.check_elements(payloads, NOW).select(*cols).collect())
     assert by_body == by_element
+
+
+def test_broken_ingest_can_be_repeated(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    at = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    received = [(i, at, f'{{"event_id": "e{i % 2}", "user_id": "u", "event_type": "click"}}') for i in range(3)]
+    payloads = spark.createDataFrame(received, "batch_id long, received_at timestamp, payload string")
+
+    def stop(*_, **__):
+        raise OSError("stopped before the log was written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh.log, "append", stop)
+        with pytest.raises(OSError):
+            ingest_payloads(wh, payloads, at)
+    assert wh.log.read().isEmpty()
+    for expected in ([(0, 1, 0), (1, 1, 0), (2, 0, 1)], [(0, 0, 1), (1, 0, 1), (2, 0, 1)]):
+        receipts = ingest_payloads(wh, payloads, at)["receipts"].collect()
+        assert sorted((r.batch_id, r.accepted, r.duplicate_count) for r in receipts) == expected
+    assert wh.log.read().count() == 2
