@@ -14,6 +14,7 @@ Copies with equal shingle sets are one set throughout.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import itertools
 from collections.abc import Iterator
@@ -57,20 +58,22 @@ def _size_ranges(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for low, high in zip(bounds, bounds[1:]):
         # The most elements in which two linked sets differ if the larger one is in this range.
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
+        missed = lambda m: m * np.log1p(-np.exp(-differ / m) * -np.expm1(-low / m)) > np.log(MISS)
         best = (-np.inf, 1, 1)
-        for m in range(1, 3 * differ + 13):
-            empty = np.exp(-low / m)
-            if (1 - np.exp(-differ / m) * (1 - empty)) ** m <= MISS:
-                best = (0, m, m + 1)
-                break
-            if m > differ:
+        if differ and not missed(differ):
+            # Up to ``differ`` classes, each further one makes a miss less likely.
+            m = 1 + bisect.bisect_left(range(1, differ + 1), True, key=lambda m: not missed(m))
+            best = (0, m, m + 1)
+        else:
+            for m in range(differ + 1, 3 * differ + 13):
+                if not missed(m):
+                    best = (0, m, m + 1)
+                    break
+                empty = np.exp(-low / m)
                 spare = (m - differ - m * empty) / np.sqrt(m * empty * (1 - empty * (1 + low / m)) + 1e-9)
                 best = max(best, (min(spare, 4), m, m - differ), key=lambda x: x[0])
                 if spare >= 4 or not differ:
                     break
-            if m > 4000:  # larger sets need no more classes than these
-                best = (0, m, m + 1)
-                break
         classes.append(best[1])
         many_empty.append(best[2])
     return np.array(bounds), np.array(classes), np.array(many_empty)

@@ -89,6 +89,16 @@ def test_barely_similar_sets_share_a_key_and_have_like_sketches(size):
         assert (apart <= np.where(shared & np.uint64(1), similar._most_apart(True, 80), similar._most_apart(False, 80))).any()
 
 
+@pytest.mark.parametrize("size, percent", [(70_000, 80), (200_000, 80), (400_000, 90), (1_000_000, 80), (1_000_000, 95)])
+def test_very_large_similar_sets_share_a_key(size, percent):
+    r = np.random.default_rng(size)
+    own = size * (100 - percent) // (100 + percent)
+    for _ in range(3):
+        values = r.integers(0, 2**64, size + own, dtype=np.uint64)
+        (keys_a, _), (keys_b, _) = (similar.class_keys(np.sort(v)) for v in (values[:size], values[own:]))
+        assert len(np.intersect1d(keys_a, keys_b))
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (-3, -3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
