@@ -8,9 +8,9 @@ domain match the targets.  Everything runs on column expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ LABELLED = 5000
 TELLING_WORDS = 256
 #: Labelled documents that must hold such a word.
 LEAST_SEEN = 5
+#: How strongly the words' weights are drawn towards 0.
+SHRINK = 1.0
 #: Rounds of projected gradient, and the share of all tokens by which a domain may miss.
 ROUNDS, TOLERANCE = 25, 0.002
 
@@ -31,8 +33,30 @@ def words() -> Column:
     return F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+|(?<=\p{L})(?=[^\p{L}\s])")
 
 
+def _regression(held: np.ndarray, own: np.ndarray, domains: int) -> np.ndarray:
+    """Weights of a softmax regression: a row for the start, then one for each word.
+
+    Words are weighed together, so many that tell little don't add up to a
+    wrong verdict, and the probabilities match the domains' real shares.
+    Each step goes to the minimum of a parabola above the loss, which always
+    leads downwards.
+    """
+    x = np.column_stack((np.ones(len(held)), held))
+    shrink = np.full((x.shape[1], 1), SHRINK)
+    shrink[0] = 1e-3
+    inverse = np.linalg.inv(x.T @ x / 2 + np.diag(shrink[:, 0]))
+    weights, step = np.zeros((x.shape[1], domains)), np.ones(1)
+    while np.abs(step).max() > 1e-4:
+        sums = x @ weights
+        parts = np.exp(sums - sums.max(axis=1, keepdims=True))
+        parts /= parts.sum(axis=1, keepdims=True)
+        step = inverse @ (x.T @ (parts - np.eye(domains)[own]) + shrink * weights)
+        weights -= step
+    return weights
+
+
 def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[list[float], dict[str, list[float]]]:
-    """Log-probability of each domain before any word, and what each telling word adds.
+    """Score of each domain before any word, and what each telling word adds.
 
     ``labelled`` has ``doc_id`` and ``domain``.  Learns from at most
     ``LABELLED`` of its rows, drawn by a hash of the id.  A domain without
@@ -52,11 +76,15 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> t
     expected = [F.col("all") * size / sum(n) for size in n]
     surprise = sum((F.pow(F.col(f"n{k}") - e, 2) / (e + 1) for k, e in enumerate(expected)), F.lit(0.0))
     telling = seen.where(F.col("all") >= LEAST_SEEN).orderBy(surprise.desc(), "word").limit(TELLING_WORDS).collect()
-    weights = {}
-    for row in telling:
-        share = row["all"] / sum(n)  # each domain's own share is drawn towards this one
-        weights[row.word] = [math.log((row[f"n{k}"] + 10 * share) / (size + 10) / share) for k, size in enumerate(n)]
-    return [math.log(size / sum(n)) for size in n], weights
+    places = {row.word: i for i, row in enumerate(telling)}
+    found = F.array_sort(F.array_intersect("words", F.array(*map(F.lit, places)).cast("array<string>")))
+    rows = sorted((domains.index(r.domain), r.words) for r in texts.select("domain", found.alias("words")).collect())
+    rows += [(k, []) for k in range(len(domains))]  # so that no domain is impossible
+    x = np.zeros((len(rows), len(places)))
+    for i, (_, own_words) in enumerate(rows):
+        x[i, [places[w] for w in own_words]] = 1
+    start, *weights = _regression(x, np.array([k for k, _ in rows]), len(domains)).tolist()
+    return start, dict(zip(places, weights))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

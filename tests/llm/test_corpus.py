@@ -90,6 +90,18 @@ def test_rates_bring_the_domains_to_their_targets(spark):
     assert mixing.fit_rates(docs.limit(0), labels, targets).count() == 0
 
 
+def test_harmless_documents_are_not_taken_for_toxic_ones(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    labels = labels.select("doc_id", domain.alias("domain"))
+    model = mixing.learn_domains(docs, labels.where("doc_id % 2 = 0"), ["good", "poor", "toxic"])
+    held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    found = held_out.select("domain", mixing.domain_scores(*model)["posteriors"][2].alias("toxic")).toPandas()
+    taken = (found.toxic > 0.5).groupby(found.domain).mean()
+    assert taken["good"] < 0.01 and taken["poor"] < 0.03 and taken["toxic"] > 0.6
+
+
 def test_page_text_is_the_article(spark):
     page = """<html><head><title>T</title><body><div id=cookie-notice>We use cookies</div><nav><a href=1>Home</a></nav>
       <article><header><h1>Head &amp; line</h1></header><p>One <a href=x>link</a>   two<p>Short.<aside>See also</aside></article>
