@@ -148,6 +148,18 @@ def test_licences_are_found_and_inherited(spark):
     assert found["a/b/d.py"] == ("Apache-2.0", "a/b/d.py") and found["e.py"] == found["f/g.py"] == found[None] == (None, None)
 
 
+def test_whole_headers_and_licence_files_tell_near_relatives_apart(spark):
+    texts = {f"{i}/{name}": text for i, (name, text, full) in enumerate(licenses._templates()) if full}
+    gpl = licenses.GNU_HEADER.format(name="", version="2", what="program")
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Name\nAll rights reserved.\n\n{text}") for name, text in texts.items()]
+    rows += [("p/a.py", "# Copyright A. Name\n" + "".join(f"# {line}\n" for line in gpl.splitlines()) + "import os\n"), ("p/b.c", f"/* {gpl}\n*/\nint x;")]
+    rows += [("LICENSE", "Released under the MIT License."), ("other/COPYING", "Do what seems right to you."), ("other/c.py", "x = 1"), ("d/e.py", "x = 1")]
+    found = {r.path: (r.licence, r.origin) for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/LICENSE"][0] for name in texts} == {name: name.split("/")[1] for name in texts}
+    assert found["p/a.py"][0] == found["p/b.c"][0] == "GPL-2.0"
+    assert found["other/c.py"] == (None, None) and found["d/e.py"] == ("MIT", "LICENSE")
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_librarys(spark, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
