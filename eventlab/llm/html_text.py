@@ -27,7 +27,7 @@ INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd la
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold what surrounds an article.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
-#: Words in class, id or role that name such parts.
+#: Words in class, id or role that often name such parts, but also wrappers of whole pages.
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notice|gdpr"
     r"|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|popup|modal|overlay|login|signup|search|toolbar|widget)(?:$|[\s_-])",
@@ -43,6 +43,7 @@ class Block:
     words: int
     linked: int
     around: bool
+    named: bool
     article: bool
 
 
@@ -52,15 +53,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, around an article, in an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # name, around an article, named so, in an article
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, around, article = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append(Block(text, text.count(" ") + 1, self.linked, around, article))
+            _, around, named, article = self.open[-1] if self.open else ("", False, False, False)
+            self.blocks.append(Block(text, text.count(" ") + 1, self.linked, around, named, article))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,10 +76,12 @@ class _Blocks(HTMLParser):
             self.open, self.silent = [], 0
         while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
             self.open.pop()
-        _, around, article = self.open[-1] if self.open else ("", False, False)
+        _, around, named, article = self.open[-1] if self.open else ("", False, False, False)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        around = around or tag in AROUND or (tag == "header" and not article) or (tag not in ("body", "article", "main") and bool(AROUND_NAMES.search(names)))
-        self.open.append((tag, around, article or tag in ("article", "main")))
+        around = around or tag in AROUND or (tag == "header" and not article)
+        # What a wrapper is called says nothing about an article or a headline in it.
+        named = tag not in ("body", "article", "main", "h1") and (named or bool(AROUND_NAMES.search(names)))
+        self.open.append((tag, around, named, article or tag in ("article", "main")))
         self.silent += tag in SILENT
 
     def handle_endtag(self, tag: str) -> None:
@@ -87,7 +90,7 @@ class _Blocks(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
-        if any(tag == name for name, _, _ in self.open):
+        if any(tag == name for name, *_ in self.open):
             while True:
                 name = self.open.pop()[0]
                 self.silent -= name in SILENT
@@ -113,81 +116,518 @@ def blocks(html: str | None) -> list[Block]:
 
 def features(found: list[Block]) -> np.ndarray:
     """Per block: words and link density of the block before, itself and the
-    one after, whether it lies around an article, in one, or on a page without one."""
+    one after, whether it lies around an article, in a part named so, in an
+    article, or on a page without one."""
     own = np.array([(b.words, min(1.0, b.linked / b.words)) for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     before, after = np.concatenate((edge, own[:-1])), np.concatenate((own[1:], edge))
-    place = np.array([(b.around, b.article) for b in found], float).reshape(-1, 2)
+    place = np.array([(b.around, b.named, b.article) for b in found], float).reshape(-1, 3)
     bare = np.full((len(found), 1), float(not any(b.article for b in found)))
     return np.concatenate((before[: len(own)], own, after[: len(own)], place, bare), axis=1)
 
 
 #: Labelled blocks: words and link density of the block before, of the block
-#: and of the one after; around an article; in an article; page without an
+#: and of the one after; around an article; in a part named so; in an article; page without an
 #: article element; and whether the block is main text.
 LABELLED = """
-7 1  1 0.3  4 1  1 0 0  0
-2 1  2 1  1 0  1 0 0  0
-7 1  4 1  200 0  1 0 0  0
-7 1  7 0.3  4 0  1 0 0  0
-2 0  12 1  4 0  1 0 0  0
-12 1  25 0.3  200 1  1 0 0  0
-60 0  60 1  200 0  1 0 0  0
-1 1  200 0  4 1  1 0 0  0
-60 0  1 1  12 1  1 1 0  0
-25 0  2 0.2  60 0  1 1 0  0
-25 0  4 1  1 0  1 1 0  0
-25 0  7 0.2  2 0  1 1 0  0
-12 0  12 0  12 0  1 1 0  0
-200 0  25 0  200 1  1 1 0  0
-2 0  60 0  60 0  1 1 0  0
-12 0  200 1  60 0  1 1 0  0
-1 1  1 0.3  1 0  1 0 1  0
-25 0  2 0  12 0  1 0 1  0
-12 0  4 0  1 0  1 0 1  0
-1 1  7 1  7 0  1 0 1  0
-12 0  12 1  4 0  1 0 1  0
-25 0  25 1  25 0  1 0 1  0
-60 1  60 0.3  200 0  1 0 1  0
-2 1  200 0.3  12 0  1 0 1  0
-7 1  1 0  12 1  0 1 0  1
-25 1  2 1  1 1  0 1 0  1
-1 0  4 0  60 1  0 1 0  1
-200 1  7 1  25 1  0 1 0  1
-200 0  12 0  1 1  0 1 0  1
-12 1  25 1  200 1  0 1 0  1
-4 0  60 0  25 1  0 1 0  1
-12 1  200 0  12 0  0 1 0  1
-4 0  1 0  12 0  0 1 0  1
-25 1  2 0  4 0  0 1 0  1
-25 0  4 0.4  25 0  0 1 0  1
-2 0  7 1  25 1  0 1 0  1
-12 0  12 0  7 0  0 1 0  1
-25 1  25 0  4 0  0 1 0  1
-25 1  60 0  4 1  0 1 0  1
-200 1  200 0  25 1  0 1 0  1
-60 1  1 0  1 0  0 0 0  0
-1 1  2 1  200 0  0 0 0  0
-1 1  4 1  200 1  0 0 0  0
-7 1  7 0  2 0  0 0 0  0
-1 0  12 0  1 0  0 0 0  0
-1 0  25 0  200 1  0 0 0  0
-3 1  12 0  60 0  0 0 1  1
-12 0  60 0  25 0  0 0 1  1
-60 0  25 0.1  7 0  0 0 1  1
-25 0  7 0  200 0  0 0 1  1
-7 0  200 0.1  2 0  0 0 1  1
-60 0  2 0  25 0  0 0 1  1
-60 0  4 0  12 0  0 0 1  1
-4 0  12 0  2 1  0 0 1  1
-0 0  1 1  2 1  0 0 1  0
-1 1  2 1  4 1  0 0 1  0
-2 1  4 1  12 0  0 0 1  0
-12 0  4 1  7 1  0 0 1  0
-4 1  7 0.8  25 0.9  0 0 1  0
-7 1  25 0.9  1 1  0 0 1  0
-60 0  12 0.7  4 1  0 0 1  0
-200 0  1 1  60 0  0 0 1  0
+7 1  1 0.3  4 1  1 0 0 0  0
+2 1  2 1  1 0  1 0 0 0  0
+7 1  4 1  200 0  1 0 0 0  0
+7 1  7 0.3  4 0  1 0 0 0  0
+2 0  12 1  4 0  1 0 0 0  0
+12 1  25 0.3  200 1  1 0 0 0  0
+60 0  60 1  200 0  1 0 0 0  0
+1 1  200 0  4 1  1 0 0 0  0
+60 0  1 1  12 1  1 0 1 0  0
+25 0  2 0.2  60 0  1 0 1 0  0
+25 0  4 1  1 0  1 0 1 0  0
+25 0  7 0.2  2 0  1 0 1 0  0
+12 0  12 0  12 0  1 0 1 0  0
+200 0  25 0  200 1  1 0 1 0  0
+2 0  60 0  60 0  1 0 1 0  0
+12 0  200 1  60 0  1 0 1 0  0
+1 1  1 0.3  1 0  1 0 0 1  0
+25 0  2 0  12 0  1 0 0 1  0
+12 0  4 0  1 0  1 0 0 1  0
+1 1  7 1  7 0  1 0 0 1  0
+12 0  12 1  4 0  1 0 0 1  0
+25 0  25 1  25 0  1 0 0 1  0
+60 1  60 0.3  200 0  1 0 0 1  0
+2 1  200 0.3  12 0  1 0 0 1  0
+7 1  1 0  12 1  0 0 1 0  1
+25 1  2 1  1 1  0 0 1 0  1
+1 0  4 0  60 1  0 0 1 0  1
+200 1  7 1  25 1  0 0 1 0  1
+200 0  12 0  1 1  0 0 1 0  1
+12 1  25 1  200 1  0 0 1 0  1
+4 0  60 0  25 1  0 0 1 0  1
+12 1  200 0  12 0  0 0 1 0  1
+4 0  1 0  12 0  0 0 1 0  1
+25 1  2 0  4 0  0 0 1 0  1
+25 0  4 0.4  25 0  0 0 1 0  1
+2 0  7 1  25 1  0 0 1 0  1
+12 0  12 0  7 0  0 0 1 0  1
+25 1  25 0  4 0  0 0 1 0  1
+25 1  60 0  4 1  0 0 1 0  1
+200 1  200 0  25 1  0 0 1 0  1
+60 1  1 0  1 0  0 0 0 0  0
+1 1  2 1  200 0  0 0 0 0  0
+1 1  4 1  200 1  0 0 0 0  0
+7 1  7 0  2 0  0 0 0 0  0
+1 0  12 0  1 0  0 0 0 0  0
+1 0  25 0  200 1  0 0 0 0  0
+3 1  12 0  60 0  0 0 0 1  1
+12 0  60 0  25 0  0 0 0 1  1
+60 0  25 0.1  7 0  0 0 0 1  1
+25 0  7 0  200 0  0 0 0 1  1
+7 0  200 0.1  2 0  0 0 0 1  1
+60 0  2 0  25 0  0 0 0 1  1
+60 0  4 0  12 0  0 0 0 1  1
+4 0  12 0  2 1  0 0 0 1  1
+0 0  1 1  2 1  0 0 0 1  0
+1 1  2 1  4 1  0 0 0 1  0
+2 1  4 1  12 0  0 0 0 1  0
+12 0  4 1  7 1  0 0 0 1  0
+4 1  7 0.8  25 0.9  0 0 0 1  0
+7 1  25 0.9  1 1  0 0 0 1  0
+60 0  12 0.7  4 1  0 0 0 1  0
+200 0  1 1  60 0  0 0 0 1  0
+7 0.1  12 0  2 0  0 0 1 0  1
+2 0  1 0  35 0  0 0 1 0  1
+45 0  60 0  45 0  0 0 1 0  1
+60 0  12 0  200 1  0 0 1 0  1
+45 0  35 0  60 1  0 0 1 0  1
+12 0  1 1  12 0  0 0 1 0  1
+60 0  35 0  45 0  0 0 1 0  1
+1 0  2 1  1 1  0 0 1 0  1
+45 0  25 0  4 0.1  0 0 1 0  1
+60 1  45 0  200 1  0 0 1 0  1
+7 0  25 0  2 1  0 0 1 0  1
+45 0.1  7 0  60 0  0 0 1 0  1
+25 0  2 0  12 0  0 0 1 0  1
+12 0.1  25 1  4 0  0 0 1 0  1
+12 0  200 0  7 0  0 0 1 0  1
+45 0  200 0.1  60 0  0 0 1 0  1
+25 0.1  25 0  12 0.1  0 0 1 0  1
+200 1  2 0  45 1  0 0 1 0  1
+1 0  60 0  45 0  0 0 1 0  1
+60 0  12 0.1  35 0  0 0 1 0  1
+7 0  45 0.1  35 0.1  0 0 1 0  1
+7 0  35 0  7 0  0 0 1 0  1
+45 0  7 0  60 0  0 0 1 0  1
+200 0  25 0.1  60 0.1  0 0 1 0  1
+2 1  35 0  7 0  0 0 1 0  1
+12 1  45 0  25 0  0 0 1 0  1
+60 0  35 0  200 0.1  0 0 1 0  1
+200 0  4 0  12 0.1  0 0 1 0  1
+200 0  45 0  35 0  0 0 1 0  1
+4 0  1 0.1  200 0.1  0 0 1 0  1
+7 0  60 0  1 1  0 0 1 0  1
+25 0.1  60 0  45 0  0 0 1 0  1
+1 0  200 1  2 0  0 0 1 0  1
+1 1  25 0  2 0  0 0 1 0  1
+25 0.1  2 0.1  2 0  0 0 1 0  1
+12 0.1  35 0  7 0  0 0 1 0  1
+2 0.1  200 0.1  25 0.1  0 0 1 0  1
+2 0.1  7 0.1  12 0  0 0 1 0  1
+60 0  4 0  25 0  0 0 1 0  1
+45 0  25 0  12 0  0 0 1 0  1
+200 0.1  2 1  200 0  0 0 1 0  1
+60 0  7 0  35 0  0 0 1 0  1
+1 1  1 0.1  200 1  0 0 1 0  1
+12 0.1  60 0.1  45 0  0 0 1 0  1
+12 0  200 0  25 0.1  0 0 1 0  1
+2 1  200 0  4 0  0 0 1 0  1
+25 1  7 0  200 0  0 0 1 0  1
+35 0  4 0  25 0  0 0 1 0  1
+1 0  200 0  1 0  0 0 1 0  1
+4 1  4 0  200 0  0 0 1 0  1
+4 0  45 0.1  7 1  0 0 1 0  1
+45 0  45 1  200 1  0 0 1 0  1
+45 0  35 0  60 0.1  0 0 1 0  1
+200 1  200 1  60 0  0 0 1 0  1
+200 0.1  35 0  45 1  0 0 1 0  1
+12 0.1  2 1  12 0  0 0 1 0  1
+45 0.1  7 1  45 1  0 0 1 0  1
+200 1  2 0  60 0  0 0 1 0  1
+35 0  4 1  2 0  0 0 1 0  1
+60 1  35 0  60 0.1  0 0 0 1  1
+4 1  4 0  12 0.1  0 0 0 1  1
+45 0  4 0  60 0  0 0 0 1  1
+2 0  4 0  2 0  0 0 0 1  1
+60 1  1 0  45 0.1  0 0 0 1  1
+35 1  25 0  4 0  0 0 0 1  1
+200 1  200 0  60 0  0 0 0 1  1
+60 0  200 0  200 0  0 0 0 1  1
+25 1  2 0.1  1 0  0 0 0 1  1
+2 1  4 1  1 0  0 0 0 1  0
+200 0  7 0  45 1  0 0 0 1  1
+60 1  1 0  2 1  0 0 0 1  1
+1 0  1 0  1 0  0 0 0 1  1
+7 1  25 0.1  12 0  0 0 0 1  1
+4 1  35 1  45 0  0 0 0 1  0
+60 0.1  12 0  7 0  0 0 0 1  1
+7 0  1 0  45 0.1  0 0 0 1  1
+60 0  25 0  200 0.1  0 0 0 1  1
+12 0  200 1  12 0  0 0 0 1  0
+45 0  4 0.1  60 0  0 0 0 1  1
+25 0  1 0  45 0  0 0 0 1  1
+60 1  60 1  60 0  0 0 0 1  0
+2 0  4 0  1 0  0 0 0 1  1
+1 1  200 0  25 0  0 0 0 1  1
+4 0  7 0  1 0  0 0 0 1  1
+45 0.1  2 0.1  7 1  0 0 0 1  1
+60 0.1  45 0  200 0  0 0 0 1  1
+45 1  4 0  60 1  0 0 0 1  1
+25 0  35 0  25 0  0 0 0 1  1
+45 0  4 0  45 0  0 0 0 1  1
+60 0.1  45 0  1 0  0 0 0 1  1
+35 0  200 0.1  45 0  0 0 0 1  1
+60 1  1 1  60 0  0 0 0 1  0
+2 1  45 0  4 0  0 0 0 1  1
+45 0  7 0.1  200 0.1  0 0 0 1  1
+7 0  200 0  4 1  0 0 0 1  1
+12 1  7 0  35 0  0 0 0 1  1
+25 0  60 1  200 0  0 0 0 1  0
+200 0.1  1 0.1  45 0  0 0 0 1  1
+2 0  200 1  7 0  0 0 0 1  0
+200 0  1 0  60 1  0 0 0 0  0
+45 0.1  60 0  60 0  0 0 0 0  1
+45 0  12 0  60 0  0 0 0 0  1
+200 0  1 0  60 0.1  0 0 0 0  1
+200 0  35 0  45 0  0 0 0 0  1
+2 1  1 1  1 1  0 0 0 0  0
+35 0  2 0  2 0  0 0 0 0  0
+60 0  60 0  1 0.1  0 0 0 0  1
+60 0  2 0  200 1  0 0 0 0  0
+200 0  2 1  200 0  0 0 0 0  0
+4 0.1  1 0  12 1  0 0 0 0  0
+25 0.1  4 0  60 1  0 0 0 0  0
+45 1  4 1  45 0  0 0 0 0  0
+200 0  60 1  200 1  0 0 0 0  0
+45 0  45 0  60 0  0 0 0 0  1
+60 0  45 0  200 0  0 0 0 0  1
+45 0  25 1  60 0  0 0 0 0  0
+45 0.1  1 0.1  60 0  0 0 0 0  1
+45 0  35 0  12 0  0 0 0 0  0
+45 0  1 1  60 0  0 0 0 0  0
+200 0  25 0  45 0  0 0 0 0  1
+60 0.1  35 1  200 0  0 0 0 0  0
+35 1  4 0  2 0  0 0 0 0  0
+60 0  12 0.1  60 0  0 0 0 0  1
+35 0  12 0  35 0.1  0 0 0 0  0
+60 0  2 0  45 1  0 0 0 0  0
+60 0  4 1  200 0  0 0 0 0  0
+200 0.1  4 0.1  60 0.1  0 0 0 0  1
+60 0  2 0.1  45 0  0 0 0 0  1
+60 0  12 1  45 1  0 0 0 0  0
+45 0.1  200 0.1  4 0  0 0 0 0  1
+200 0.1  60 0  1 1  0 0 0 0  1
+45 1  4 0  60 0  0 0 0 0  0
+1 0  1 0  7 0  0 0 0 0  0
+45 0  200 0  200 0.1  0 0 0 0  1
+2 1  7 0  7 1  0 0 0 0  0
+45 0  4 0  200 0  0 0 0 0  1
+200 1  45 0  60 0  0 0 0 0  1
+45 0  200 0.1  60 0  0 0 0 0  1
+7 0.1  7 0  1 0  0 0 0 0  0
+2 0.1  4 1  45 0.1  0 0 0 0  0
+200 1  4 1  60 0.1  0 0 0 0  0
+45 0  25 0  200 1  0 0 0 0  0
+1 0  12 0  35 0  0 0 0 0  0
+4 0  60 0.1  7 1  0 0 0 0  1
+4 1  4 0  200 1  0 0 0 0  0
+60 0  12 1  200 0  0 0 0 0  0
+12 0  12 0  7 0  0 0 0 0  0
+200 0  35 0  12 0  0 0 0 0  0
+35 0.1  25 1  200 0  0 0 0 0  0
+200 0  45 1  45 1  0 0 0 0  0
+200 0.1  45 0.1  45 0  0 0 0 0  1
+12 0  4 0.1  2 1  0 0 0 0  0
+60 1  45 0  200 1  0 0 0 0  1
+200 0.1  200 0.1  45 0  0 0 0 0  1
+1 0.1  25 1  7 0  0 0 0 0  0
+60 0.1  45 0  60 0  0 0 0 0  1
+45 0.1  1 0  200 0  0 0 0 0  1
+200 0.1  4 0  60 0  0 0 0 0  1
+25 0  45 0.1  25 0  0 0 0 0  1
+4 0  45 0.1  35 1  0 0 0 0  1
+45 0  25 1  45 1  0 0 0 0  0
+4 1  2 0  45 0  0 0 0 0  0
+200 0  7 0.1  1 0  0 0 0 0  0
+1 0  2 1  4 0.1  0 0 0 0  0
+2 0.1  25 0  12 0  0 0 0 0  0
+60 1  12 1  45 0  0 0 0 0  0
+200 0  12 0.1  45 1  0 0 0 0  0
+12 0.1  35 0.1  2 1  0 0 0 0  0
+45 0.1  200 1  4 0  0 0 0 0  0
+12 0  25 0.1  12 1  0 0 0 0  0
+200 1  60 0.1  200 0  0 0 0 0  1
+60 0.1  45 0  200 1  0 0 0 0  1
+60 0  4 0  200 0.1  0 0 0 0  1
+45 1  12 0.1  35 0  0 0 0 0  0
+35 0  12 0.1  25 0  0 0 0 0  0
+7 1  45 0  2 0  0 0 0 0  1
+60 0  200 0  60 0  0 0 0 0  1
+200 0  60 0  1 0  0 0 0 0  1
+2 1  25 0.1  60 0.1  0 0 0 0  0
+200 0  200 0.1  200 0  0 0 0 0  1
+60 1  12 0  45 0  0 0 0 0  0
+7 0  45 1  7 0  0 0 0 0  0
+12 1  4 0  60 0  0 0 0 0  0
+60 0  7 0  25 0  0 0 0 0  0
+60 0  12 0  4 0  0 0 0 0  0
+200 0  2 0  60 0  0 0 0 0  1
+4 0  4 0  200 1  0 0 0 0  0
+12 0  4 0  1 0  0 0 0 0  0
+45 0  45 1  4 0  0 0 0 0  0
+12 0  200 0  12 1  0 0 0 0  1
+1 0  60 1  45 0  0 0 0 0  0
+200 0.1  12 0  200 0.1  0 0 0 0  1
+35 0.1  45 0  60 1  0 0 0 0  1
+1 1  60 0  7 0.1  0 0 0 0  1
+200 0  12 0  200 0  0 0 0 0  1
+35 0  7 0  60 0  0 0 0 0  0
+35 1  12 0.1  7 0  0 0 0 0  0
+4 0  2 0.1  2 1  0 0 0 0  0
+2 0  7 0  7 0  0 0 0 0  0
+2 0  12 0  4 0  0 0 0 0  0
+2 0.1  200 0  2 1  0 0 0 0  1
+35 0.1  7 1  2 0.1  0 0 0 0  0
+12 0  12 0  25 0.1  0 0 0 0  0
+7 0  60 0.1  7 0  0 0 0 0  1
+25 0  45 0.1  7 0  0 0 0 0  1
+60 1  4 1  200 0  0 0 0 0  0
+200 0.1  25 1  45 1  0 0 0 0  0
+45 0  200 0.1  45 0  0 0 0 0  1
+4 0  4 0  2 0  0 0 0 0  0
+200 0.1  60 0  200 0  0 0 0 0  1
+25 0.1  35 0  7 0  0 0 0 0  0
+45 0  4 0  45 0.1  0 0 0 0  1
+200 0  12 1  45 1  0 0 0 0  0
+200 0.1  1 0  12 1  0 0 0 0  0
+7 0.1  35 0.1  12 0  0 0 0 0  0
+2 0  35 0  35 0  0 0 0 0  0
+45 1  60 0.1  200 0  0 0 0 0  1
+12 0  25 0  45 0.1  0 0 0 0  0
+200 0  4 0  45 0  0 0 0 0  1
+12 0  200 0  35 0  0 0 0 0  1
+60 0  2 0  45 0  0 0 0 0  1
+35 0  2 1  4 0.1  0 0 0 0  0
+1 0.1  200 0  45 0.1  0 0 0 0  1
+4 0.1  200 1  35 0  0 0 0 0  0
+7 0.1  12 1  12 0  0 0 0 0  0
+2 0  1 0  2 1  0 0 0 0  0
+200 1  60 0  4 0.1  0 0 0 0  1
+60 0.1  35 0.1  45 0  0 0 0 0  1
+4 0.1  7 0  2 0  0 1 0 0  0
+2 0  1 0  25 0  0 1 0 0  0
+45 0  45 1  200 0  0 1 0 0  0
+35 1  4 1  25 0  0 1 0 0  0
+12 0.1  200 0.1  200 0.1  0 1 0 0  1
+45 1  4 0  60 0  0 1 0 0  0
+60 0  45 1  1 0.1  0 1 0 0  0
+7 1  200 0  35 0  0 1 0 0  1
+45 0  60 0  200 0  0 1 0 0  1
+200 0.1  1 1  60 0.1  0 1 0 0  0
+7 0  2 0  1 1  0 1 0 0  0
+7 0  4 0  45 0  0 1 0 0  0
+200 0  7 1  200 1  0 1 0 0  0
+7 0  60 0  1 0  0 1 0 0  1
+200 0  1 0  4 1  0 1 0 0  0
+4 0  35 0.1  25 0.1  0 1 0 0  0
+200 0  4 0  45 1  0 1 0 0  0
+4 0  25 0  2 0  0 1 0 0  0
+60 0  4 1  200 1  0 1 0 0  0
+4 0  45 0  1 0  0 1 0 0  1
+25 0.1  1 0  4 0  0 1 0 0  0
+60 0  4 0  25 0  0 1 0 0  0
+7 1  200 0  1 0  0 1 0 0  1
+35 0  12 0.1  35 0.1  0 1 0 0  0
+45 0.1  1 0.1  45 0  0 1 0 0  1
+60 0.1  35 0  200 0.1  0 1 0 0  1
+60 0  7 0.1  200 0  0 1 0 0  1
+60 1  60 0  60 0  0 1 0 0  1
+12 0  12 1  12 0  0 1 0 0  0
+45 0  7 1  200 0  0 1 0 0  0
+45 1  35 0  45 0  0 1 0 0  0
+35 0  1 0  200 0  0 1 0 0  0
+200 1  25 0  60 0  0 1 0 0  0
+200 0  4 1  60 1  0 1 0 0  0
+12 0.1  2 0  200 0  0 1 0 0  0
+7 0.1  200 0.1  25 0  0 1 0 0  1
+200 0.1  7 0  35 0  0 1 0 0  0
+35 0  45 1  60 0  0 1 0 0  0
+45 0  45 0  45 1  0 1 0 0  1
+60 1  45 0  60 0  0 1 0 0  1
+200 0  200 1  1 0  0 1 0 0  0
+25 0  25 1  4 1  0 1 0 0  0
+45 0  200 0  200 1  0 1 0 0  1
+200 0  200 0  1 1  0 1 0 0  1
+35 1  60 0  35 0  0 1 0 0  1
+60 1  4 0  45 0  0 1 0 0  0
+60 0  4 0  45 0  0 1 0 0  1
+200 0  2 0  45 0  0 1 0 0  1
+45 0  12 0  45 0.1  0 1 0 0  1
+25 0.1  7 1  60 1  0 1 0 0  0
+25 0  1 0  4 1  0 1 0 0  0
+60 0  12 1  60 0  0 1 0 0  0
+60 0  45 0  45 0  0 1 0 0  1
+45 1  25 0  200 0.1  0 1 0 0  0
+60 0.1  2 0.1  60 1  0 1 0 0  0
+35 0  200 0.1  200 0  0 1 0 0  1
+45 0.1  1 0  45 0  0 1 0 0  1
+200 0  60 1  35 0  0 1 0 0  0
+200 0  60 0  60 0  0 1 0 0  1
+200 0  200 0  45 0  0 1 0 0  1
+200 0  1 0  45 1  0 1 0 0  0
+60 1  2 0  60 0.1  0 1 0 0  0
+60 0  35 1  2 0  0 1 0 0  0
+200 1  200 0  200 0  0 1 0 0  1
+45 0.1  35 0.1  35 0  0 1 0 0  0
+1 0  60 1  45 0  0 1 0 0  0
+4 1  60 0  200 0  0 1 0 0  1
+200 0  200 0  200 0  0 1 0 0  1
+200 0  4 1  2 0  0 1 0 0  0
+2 0  1 1  200 0.1  0 1 0 1  0
+200 0  35 0  200 0  0 1 0 1  1
+45 0  200 0  60 0.1  0 1 0 1  1
+25 0  1 0  4 1  0 1 0 1  0
+60 0  1 1  2 0  0 1 0 1  0
+60 0  1 1  60 0  0 1 0 1  0
+1 0  35 0  1 0  0 1 0 1  0
+45 0  1 0  45 0  0 1 0 1  1
+60 1  2 0  200 0  0 1 0 1  0
+4 0  60 1  45 1  0 1 0 1  0
+60 0  12 0  200 1  0 1 0 1  0
+2 0  25 0.1  2 0  0 1 0 1  0
+60 0.1  35 1  45 0  0 1 0 1  0
+25 0  35 1  45 0  0 1 0 1  0
+45 1  200 0  60 1  0 1 0 1  1
+200 1  7 0  45 0  0 1 0 1  0
+2 0  1 0.1  12 0  0 1 0 1  0
+60 0.1  7 0  60 0.1  0 1 0 1  1
+200 0.1  2 0  200 1  0 1 0 1  0
+1 0.1  45 0  200 0  0 1 0 1  1
+200 0  35 0  12 0  0 1 0 1  0
+12 0  45 0  7 0  0 1 0 1  1
+1 0  7 0  200 1  0 1 0 1  0
+4 0  1 0  4 0  0 1 0 1  0
+35 0.1  60 0  60 0  0 1 0 1  1
+25 0  1 0.1  35 0  0 1 0 1  0
+45 0  1 0  45 0.1  0 1 0 1  1
+2 0  4 0.1  60 0  0 1 0 1  0
+4 0  25 0  7 0  0 1 0 1  0
+200 0  2 1  200 0  0 1 0 1  0
+4 0  25 1  1 0  0 1 0 1  0
+60 0  35 0  45 0  0 1 0 1  1
+200 1  1 0  12 0.1  0 1 0 1  0
+25 0  25 0  45 0.1  0 1 0 1  0
+60 0  4 1  200 0  0 1 0 1  0
+200 0  200 0  200 0  0 1 0 1  1
+7 0  12 0  35 0  0 1 0 1  0
+60 0  35 0  1 0  0 1 0 1  0
+45 0  60 0.1  7 0  0 1 0 1  1
+45 1  25 0.1  45 0  0 1 0 1  0
+60 0  2 0  7 0  0 1 0 1  0
+35 0  4 0.1  35 0  0 1 0 1  0
+60 0  35 0  60 0.1  0 1 0 1  1
+35 0  35 0.1  4 1  0 1 0 1  0
+60 0  12 0  60 0.1  0 1 0 1  1
+45 0  1 1  60 0  0 1 0 1  0
+25 1  4 0.1  7 1  0 1 0 1  0
+200 1  7 1  45 0  0 1 0 1  0
+200 0  1 1  2 0  0 1 0 1  0
+35 0.1  4 0.1  45 0  0 1 0 1  0
+25 0.1  12 0.1  2 0  0 1 0 1  0
+45 0  200 0.1  45 0  0 1 0 1  1
+45 0  45 0  25 0  0 1 0 1  1
+4 0  4 1  12 1  0 1 0 1  0
+60 0  1 0  45 1  0 1 0 1  0
+7 0  60 0  45 0  0 1 0 1  1
+60 0  7 0  200 0.1  0 1 0 1  1
+45 0  7 0.1  60 0  0 1 0 1  1
+35 0.1  12 0.1  200 0  0 1 0 1  0
+200 0.1  7 0.1  12 0  0 1 0 1  0
+200 0  12 0  1 0  0 1 0 1  0
+12 1  12 0.1  25 0  0 1 0 1  0
+45 0.1  7 1  35 0  0 1 0 1  0
+35 0  45 1  12 0  0 1 0 1  0
+1 0  25 1  2 0  0 1 0 1  0
+45 0  1 0  60 1  0 1 0 1  0
+45 0  60 0  60 0  0 1 0 1  1
+60 0  200 0.1  200 0  0 1 0 1  1
+45 0.1  25 0  25 1  0 1 0 1  0
+7 0.1  200 0  12 0  0 1 1 0  1
+60 1  7 0  60 0.1  0 1 1 0  0
+200 0  4 0  200 1  0 1 1 0  0
+60 0  7 0  4 0.1  0 1 1 0  0
+1 0.1  4 1  7 0  0 1 1 0  0
+45 0  25 0  60 0  0 1 1 0  1
+12 1  25 0.1  45 0  0 1 1 0  0
+200 0  1 0.1  200 0  0 1 1 0  1
+7 0.1  12 0  35 0  0 1 1 0  0
+2 0.1  7 0.1  200 0.1  0 1 1 0  0
+7 0.1  2 1  12 0  0 1 1 0  0
+45 0  60 0  45 0  0 1 1 0  1
+35 1  35 0  12 0  0 1 1 0  0
+200 1  35 0  200 0  0 1 1 0  0
+1 0  4 0.1  12 0  0 1 1 0  0
+200 0  4 0  45 0  0 1 1 0  1
+2 0.1  35 1  45 0  0 1 1 0  0
+25 0  1 0  12 1  0 1 1 0  0
+60 0.1  45 0  7 0.1  0 1 1 0  1
+200 0  60 0.1  1 0  0 1 1 0  1
+45 1  12 0  12 0.1  0 1 1 0  0
+45 0.1  25 1  60 0  0 1 1 0  0
+45 0  7 0.1  45 1  0 1 1 0  0
+35 1  200 0  2 0  0 1 1 0  1
+200 0  45 1  200 0  0 1 1 0  0
+45 1  200 0  25 0  0 1 1 0  1
+60 0  12 0.1  35 0  0 1 1 0  0
+25 0.1  2 0  60 0  0 1 1 0  0
+4 0  200 0.1  7 0.1  0 1 1 0  1
+2 0  2 0  4 0  0 1 1 0  0
+200 1  4 0  1 0  0 1 1 0  0
+45 1  4 1  60 0.1  0 1 1 0  0
+12 0  35 0  60 0  0 1 1 0  0
+25 0  60 0  4 1  0 1 1 0  1
+12 1  45 0  2 0.1  0 1 1 0  1
+60 0  45 0  25 1  0 1 1 0  1
+60 0  200 0  60 0  0 1 1 0  1
+200 0.1  200 0  45 0  0 1 1 0  1
+60 1  25 0  60 1  0 1 1 0  0
+45 0  1 0  60 1  0 1 1 0  0
+7 0  2 0  200 1  0 1 1 0  0
+4 1  4 0  12 0  0 1 1 0  0
+45 0.1  1 0  60 0  0 1 1 0  1
+45 0  12 0  35 1  0 1 1 0  0
+45 0  1 0  45 1  0 1 1 0  0
+200 0  45 0  200 0  0 1 1 0  1
+2 0.1  12 0.1  60 0.1  0 1 1 0  0
+45 0.1  200 1  60 0  0 1 1 0  0
+7 0  35 0  7 0.1  0 1 1 0  0
+35 1  1 0  60 0  0 1 1 0  0
+25 0.1  1 0  2 0  0 1 1 0  0
+45 0  12 0.1  60 0  0 1 1 0  1
+200 0  4 0  200 0  0 1 1 0  1
+45 1  7 0  200 0  0 1 1 0  0
+4 0  200 0.1  1 0.1  0 1 1 0  1
+60 0.1  200 1  2 0  0 1 1 0  0
+45 0  12 1  7 0  0 1 1 0  0
+200 0  4 0  60 0  0 1 1 0  1
+60 0  35 0  45 0  0 1 1 0  1
+45 0  2 1  45 0.1  0 1 1 0  0
+200 1  200 1  200 0  0 1 1 0  0
+25 0.1  7 0  60 0  0 1 1 0  0
+200 0.1  35 0  200 0  0 1 1 0  1
+45 0  200 1  60 0.1  0 1 1 0  0
+7 0  45 1  25 1  0 1 1 0  0
+200 0  1 0.1  45 0  0 1 1 0  1
+2 0  4 0  7 1  0 1 1 0  0
+25 0.1  2 0  7 0  0 1 1 0  0
+45 1  60 0  60 0  0 1 1 0  1
+35 0  200 0  2 0  0 1 1 0  1
 """
 
 

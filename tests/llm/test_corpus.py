@@ -111,6 +111,17 @@ def test_page_text_is_the_article(spark):
     assert found[1] == "Head & line\nOne link two\nShort." and found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "has-sidebar", "no-sidebar", "elementor-widget-container", "page"])
+def test_articles_in_wrappers_and_outside_article_elements(wrapper):
+    long, short = "plain words of a long story " * 15, "It was late."
+    story = f"<div class=entry-header><h1>Headline</h1></div><p>{long}<p>{short}<p>{long}"
+    expected = "\n".join((long.strip(), short, long.strip()))
+    menu = "<div class=menu><p>Read our other pages</div>"
+    assert html_text.main_text(f"<body>{menu}<div class={wrapper}><article>{story}</article></div>") == f"Headline\n{expected}"
+    assert expected in (found := html_text.main_text(f"<body>{menu}<div class={wrapper}>{story}</div>")) and "other pages" not in found
+    assert expected in html_text.main_text(f"<body><div class={wrapper}>{story}</div><hr><article><p>A teaser.</article>")
+
+
 @pytest.mark.parametrize("equal", [False, True])
 def test_nearest_vectors_equal_those_of_all_pairs(spark, equal):
     r = np.random.default_rng(3)
