@@ -12,6 +12,11 @@ import duckdb
 TABLES = ("event_payloads", "event_log", "experiment_defs", "visitors", "arm_tallies", "dashboard_snapshots")
 
 
+def data_root() -> str:
+    """The folder that holds the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the service tables of ``data_dir`` as views."""
     con = duckdb.connect()

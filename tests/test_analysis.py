@@ -15,8 +15,7 @@ from eventlab.functions.numeric import critical_value, two_sided_p
 from eventlab.operators import analysis, marts, staging
 from eventlab.plans import jobs
 from eventlab.sources.tables import read_table
-from conftest import data_root
-from helpers import duck
+from helpers import data_root, duck
 
 PAIR_SCHEMA = ("experiment_id string, control_users bigint, control_conversions bigint, "
                "treatment_users bigint, treatment_conversions bigint, other_arms int, has_both boolean")

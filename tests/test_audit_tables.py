@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 import audit_rules as rules
-from conftest import data_root
+from helpers import data_root
 from eventlab.plans import jobs
 from eventlab.sources.tables import read_table
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 import collector_rules as rules
-from conftest import data_root
+from helpers import data_root
 from eventlab.operators import ingest as ops
 from eventlab.plans import jobs
 from eventlab.sources.tables import read_table

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from eventlab.operators import marts
 from eventlab.plans import jobs
 from eventlab.sources.tables import EVENT_LOG

@@ -10,8 +10,7 @@ import pytest
 from eventlab.operators import analysis, experiments, marts, monitoring, quality, staging
 from eventlab.plans import jobs
 from eventlab.sources import eventlog
-from conftest import data_root
-from helpers import assert_same_rows, duck, spark_rows
+from helpers import data_root, assert_same_rows, duck, spark_rows
 
 CASES = {
     "validate_experiments": (jobs.validate_experiments, experiments.VALIDATE_EXPERIMENTS_SQL),
