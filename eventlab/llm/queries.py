@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.llm import decontaminate, html_text, language, metric_tree, mixing, sharding, similar, tokens
+from eventlab.llm import decontaminate, html_text, kneser_ney, language, metric_tree, mixing, sharding, similar, tokens
 from eventlab.session import work_folder
 
 SHARDS = 40
 #: Tokens that a model reads at once.
 CONTEXT_TOKENS = 1024
+#: Words of the longest n-grams that tell how likely a text is.
+MODEL_ORDER = 2
 #: Share of all tokens that each domain of a mixed corpus gets.
 DOMAIN_TARGETS = {"good": 0.88, "poor": 0.1, "toxic": 0.02}
 
@@ -92,3 +94,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     pages = html_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = kneser_ney.learn(docs.where(~held_out), work_folder(spark, "language-model"), MODEL_ORDER)
+    train_tokens = model.totals.get("words", [0, 0])[1]
+    return kneser_ney.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score", "perplexity",
+    )
