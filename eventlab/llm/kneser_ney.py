@@ -1,7 +1,7 @@
 """How likely texts are: an interpolated modified Kneser-Ney model of word n-grams.
 
-Counting is one Spark job.  Tasks number the n-grams of their texts by 64-bit
-hashes and send packed arrays of distinct ones to buckets.  A bucket adds up its
+Counting is one Spark job.  Tasks hash the words of their texts to 48 bits and
+send packed arrays of distinct n-grams to buckets.  A bucket adds up its
 n-grams, stores them as sorted arrays, and passes on what the next lower order
 needs: each n-gram counts once for its last words.  Tasks that score texts map
 the arrays into memory, so a machine loads only the pages that it looks up.
@@ -28,8 +28,16 @@ PIECE_BYTES = 12 << 20
 #: Text bytes of the corpus for each bucket of n-grams.
 BUCKET_BYTES = 16 << 20
 
-#: Both contain a space, so no word has their hash.
-BEGIN, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"begin of text", b"end of text"))
+#: Bytes of a word's hash.
+WORD = 6
+
+
+def _hashes(words: list) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - 8 * WORD)
+
+
+#: Texts of these marks contain spaces, so they are no words.
+BEGIN, END = _hashes(["begin of text", "end of text"])
 
 PACKED = "kind string, n long, bucket long, words binary, counts binary"
 _PACKED = pa.schema([("kind", pa.string()), ("n", pa.int64()), ("bucket", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
@@ -79,7 +87,7 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     filled = pc.greater(pc.binary_length(split.values), 0).to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(filled)])[split.offsets.to_numpy()]
     words = split.values.filter(pa.array(filled)).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    hashes = _hashes(words.dictionary.to_pylist())
     text = np.repeat(np.arange(len(texts)), np.diff(ends))
     stream = np.full(len(words) + order * len(texts), BEGIN)
     stream[np.arange(len(words)) + order * text + order - 1] = hashes[words.indices.to_numpy()]
@@ -102,8 +110,14 @@ def _added(columns: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, l
 
 
 def _packed(kind: str, keys: np.ndarray, columns: list[np.ndarray], counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket, with its part of the arrays as bytes."""
+    """One row per bucket, with its part of the arrays as bytes.
+
+    Equal first words lie together, which compresses well.
+    """
     own = _bucket(keys, buckets)
+    order = np.lexsort((columns[0], own))
+    own, counts = own[order], counts[:, order]
+    columns = [c[order].view(np.uint8).reshape(-1, 8)[:, :WORD] for c in columns]
     starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else []
     rows = [(start, stop) for start, stop in zip(starts, [*starts[1:], len(own)])]
     if rows:
@@ -153,20 +167,18 @@ def _merge(group: pa.Table, folder: str, buckets: int) -> pa.Table:
     if kind.startswith("total"):
         return group
     n = group["n"][0].as_py()
-    parts = [np.frombuffer(w, np.uint64).reshape(n, -1) for w in group["words"].to_pylist()]
+    parts = [np.frombuffer(w, np.uint8).reshape(n, -1, WORD) for w in group["words"].to_pylist()]
     numbers = [np.frombuffer(c, np.int64).reshape(-1, p.shape[1]) for c, p in zip(group["counts"].to_pylist(), parts)]
-    keys, columns, counts = _added(list(np.concatenate(parts, axis=1)), np.concatenate(numbers, axis=1))
-    if kind.startswith("contexts"):  # their rows are hashes already
-        place = np.argsort(columns[0])
-        _store(folder, kind, bucket, columns[0][place], counts[:, place])
-        return _PACKED.empty_table()
+    words = np.pad(np.concatenate(parts, axis=1), ((0, 0), (0, 0), (0, 8 - WORD))).view(np.uint64)[:, :, 0]
+    keys, columns, counts = _added(list(words), np.concatenate(numbers, axis=1))
     _store(folder, kind, bucket, keys, counts)
+    if kind.startswith("contexts"):
+        return _PACKED.empty_table()
     total = np.array([len(keys), counts.sum(), *(np.count_nonzero(counts == k) for k in (1, 2, 3, 4))], np.int64)
     out = [pa.RecordBatch.from_pylist([{"kind": f"total {kind}", "n": 0, "bucket": bucket, "words": b"", "counts": total.tobytes()}], _PACKED)]
     if kind.startswith("grams") and n > 1:
         seen = np.concatenate([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
-        hashes, _, sums = _added(columns[:-1], seen)
-        out += _packed(f"contexts{n}", hashes, [hashes], sums, buckets)
+        out += _packed(f"contexts{n}", *_added(columns[:-1], seen), buckets)
         out += _packed(f"grams{n - 1}", *_added(columns[1:], np.ones((1, len(keys)), np.int64)), buckets)
     return pa.Table.from_batches(out)
 
