@@ -1,4 +1,9 @@
-"""Strict reading of JSON texts."""
+"""Strict reading of JSON texts.
+
+Spark's parsers ignore whatever follows the first JSON value.  So a text is read
+as the first element of an array that ends with the text's own hash: anything
+after the value then breaks the syntax or adds elements.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,7 @@ from pyspark.sql import functions as F
 
 
 def json_elements(text: Column) -> Column:
-    """``text`` as the first element of an array that ends with its hash.
-
-    ``try_parse_json`` ignores whatever follows the first value.  Inside such
-    an array, anything after the value either breaks the syntax or adds
-    elements, which :func:`strict_json` sees.
-    """
+    """``text`` and its hash as the elements of one array, for :func:`strict_json`."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))).try_cast("array<variant>")
 
 
@@ -23,3 +23,29 @@ def strict_json(elements: Column, text: Column) -> Column:
     """
     whole = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, 1), "$", "string") == F.md5(text))
     return F.when(whole, F.get(elements, 0))
+
+
+#: A number as Spark writes it when it reads one as text.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?$"
+
+
+def object_fields(text: Column, *keys: str) -> Column:
+    """A struct of the top-level ``keys`` of a JSON object, as texts.
+
+    Strings come unescaped; other values as JSON text, numbers as written.  A
+    missing key or JSON null gives NULL, and so does every key of a text that is
+    not exactly one JSON object.  Of a repeated key, the last value counts.
+    """
+    kind = "array<struct<" + ", ".join(f"`{k}`: string" for k in (*keys, "_hash")) + ">>"
+    own = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_hash":"'), own, F.lit('"}]')), kind)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_hash"] == own)
+    return F.when(whole, F.get(parsed, 0))
+
+
+def as_written(value: Column, text: Column, key: str) -> Column:
+    """``value``, read by :func:`object_fields` from ``key`` of ``text``, with a
+    number's digits as they stand in the text (1.50, not 1.5)."""
+    digits = F.regexp_extract(text, rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+    same = digits.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(_NUMBER) & F.coalesce(same, F.lit(False)), digits).otherwise(value)

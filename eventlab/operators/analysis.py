@@ -148,17 +148,21 @@ def pair_variants(
     ``counts`` has at most one row per ``keys`` and variant with users
     and conversions.  Names match exactly; other arms are only counted.
     """
+    return counts.groupBy(*keys).agg(*_pair_columns(control, treatment))
+
+
+def _pair_columns(control: str = CONTROL, treatment: str = TREATMENT) -> list[Column]:
     v = F.col("variant")
     is_c = F.coalesce(v == control, F.lit(False))
     is_t = F.coalesce(v == treatment, F.lit(False))
-    return counts.groupBy(*keys).agg(
+    return [
         F.max(F.when(is_c, F.col("users"))).cast("long").alias("control_users"),
         F.max(F.when(is_c, F.col("conversions"))).cast("long").alias("control_conversions"),
         F.max(F.when(is_t, F.col("users"))).cast("long").alias("treatment_users"),
         F.max(F.when(is_t, F.col("conversions"))).cast("long").alias("treatment_conversions"),
         F.count_if(~is_c & ~is_t).cast("int").alias("other_arms"),
         (F.max(is_c.cast("int")) + F.max(is_t.cast("int")) == 2).alias("has_both"),
-    )
+    ]
 
 
 def _stats(level: float) -> dict[str, Column]:
@@ -349,8 +353,8 @@ def variant_rate_index(counts: DataFrame) -> DataFrame:
     experiment is pre-aggregated rather than buffered in one window task.
     """
     rated = counts.withColumn("conversion_rate", rate(F.col("conversions"), F.col("users")))
-    best = rated.groupBy("experiment_id").agg(F.max("conversion_rate").alias("_best"))
-    return rated.join(best, "experiment_id").select(
+    best = rated.groupBy(F.col("experiment_id").alias("_id")).agg(F.max("conversion_rate").alias("_best"))
+    return rated.join(best, F.col("experiment_id").eqNullSafe(F.col("_id"))).select(
         "experiment_id", "variant", "conversion_rate",
         F.when(F.col("_best") == 0, F.lit(0.0))
         .otherwise(F.lit(100.0) * F.col("conversion_rate") / F.col("_best")).alias("rate_index"),
@@ -363,30 +367,28 @@ ANALYSIS_FIELDS = [
 ]
 
 
-def nest_experiments(counts: DataFrame, results: DataFrame) -> DataFrame:
+def nest_experiments(counts: DataFrame) -> DataFrame:
     """One nested record per experiment: its arms sorted by name (NULL
     last), plus the analysis when it has both control and treatment.
 
-    The join on experiment_id is null-safe: a NULL experiment is one group.
+    One aggregation of the arm counts feeds both the list and the test.
     """
     arms = counts.groupBy("experiment_id").agg(
+        *_pair_columns(),
         F.array_sort(F.collect_list(F.struct(
             F.col("variant").isNull().alias("_null_last"),
             F.col("variant").alias("name"), "users", "conversions", "conversion_rate",
         ))).alias("_arms")
     ).select(
-        "experiment_id",
+        "*", F.col("has_both").alias("_tested"),
         F.transform("_arms", lambda a: F.struct(
             a["name"].alias("name"), a["users"].alias("users"),
             a["conversions"].alias("conversions"), a["conversion_rate"].alias("conversion_rate"),
         )).alias("variants"),
     )
-    analysis = results.select(
-        F.col("experiment_id").alias("_eid"),
-        F.struct(*ANALYSIS_FIELDS).alias("analysis"),
-    )
-    return arms.join(analysis, arms["experiment_id"].eqNullSafe(analysis["_eid"]), "left").select(
-        "experiment_id", "variants", "analysis")
+    # All experiments stay; those that lack an arm have no statistics to show.
+    results = analyze_pairs(arms.withColumn("has_both", F.lit(True)), keys=("experiment_id", "variants", "_tested"))
+    return results.select("experiment_id", "variants", F.when(F.col("_tested"), F.struct(*ANALYSIS_FIELDS)).alias("analysis"))
 
 
 # Reference SQL (DuckDB dialect), used to test the counting and the

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.json_text import json_elements, strict_json
+from eventlab.functions.once import computed_once
 from eventlab.operators.analysis import ANALYSIS_FIELDS, DO_NOT_SHIP, INCONCLUSIVE, SHIP
 from eventlab.operators.marts import FUNNEL_STEPS
 
@@ -137,17 +138,15 @@ def parsed(snapshots: DataFrame) -> DataFrame:
     snapshots = snapshots.select("snapshot_id", "document", strict_json(F.col("parsed"), F.col("document")).alias("whole"))
     doc = F.col("whole")
     is_object = F.col("document").rlike(r"^[ \t\r\n]*\{") & doc.isNotNull()
-    return snapshots.select(
-        "snapshot_id", F.when(is_object, doc).alias("doc"), is_object.alias("is_object"),
-        *[F.when(is_object, _get(doc, k).isNotNull()).otherwise(F.lit(False)).alias(f"has_{k}") for k in SECTIONS],
-    )
+    sections = {f"has_{k}": F.when(is_object, _get(doc, k).isNotNull()).otherwise(F.lit(False)) for k in SECTIONS}
+    return computed_once(snapshots, doc=F.when(is_object, doc), is_object=is_object, **sections).drop("document", "whole")
 
 
 def _explode(docs: DataFrame, section: str, violations: Column, with_detail: bool) -> DataFrame:
     cols = ["check", "subject"] + (["detail"] if with_detail else [])
     return (
         docs.filter(F.col(f"has_{section}"))
-        .select("snapshot_id", F.explode(violations).alias("v"))
+        .select("snapshot_id", F.explode_outer(violations).alias("v")).where("v is not null")
         .select("snapshot_id", *[F.col(f"v.{c}").alias(c) for c in cols])
     )
 
@@ -168,12 +167,13 @@ def audit_experiments(snapshots: DataFrame) -> DataFrame:
 
 
 def _verdicts(snapshots: DataFrame) -> DataFrame:
-    docs = parsed(snapshots)
     doc = F.col("doc")
-    missing_keys = F.array_compact(F.array(*[
-        F.when(~F.col(f"has_{k}"), F.lit(f"missing_key:{k}")) for k in SECTIONS
-    ]))
-    violations = F.concat(summary_violations(doc), funnel_violations(doc), experiment_violations(doc))
+    docs = computed_once(
+        parsed(snapshots),
+        missing_keys=F.array_compact(F.array(*[F.when(~F.col(f"has_{k}"), F.lit(f"missing_key:{k}")) for k in SECTIONS])),
+        violations=F.concat(summary_violations(doc), funnel_violations(doc), experiment_violations(doc)),
+    )
+    missing_keys, violations = F.col("missing_keys"), F.col("violations")
     messages = F.transform(violations, lambda v: F.when(
         v["subject"].isNull(), v["check"]).otherwise(F.concat(v["check"], F.lit(":"), v["subject"])))
     error_count = (

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from eventlab.functions.hashing import pair_id
 from eventlab.functions.json_text import json_elements, strict_json
+from eventlab.functions.once import computed_once
 from eventlab.functions.text import strip_unicode
+from eventlab.session import checkpoint_root
 
 #: The event types the collector accepts, matched exactly.
 EVENT_TYPES = ("page_view", "click", "signup", "purchase", "experiment_assignment", "custom")
@@ -167,11 +169,18 @@ def _elements(payloads: DataFrame) -> DataFrame:
     is_object = starts_object & body.isNotNull()
     is_batch = is_object & events_array.isNotNull()
     is_single = is_object & events.isNull()
-    return payloads.select(
-        *PAYLOAD_COLUMNS,
-        F.when(is_batch, events_array).when(is_single, F.array(body)).alias("elements"),
-        is_batch.alias("is_batch"),
-    )
+    elements = F.when(is_batch, events_array).when(is_single, F.array(body))
+    return computed_once(payloads, elements=elements, is_batch=is_batch).drop("body")
+
+
+def _exploded(elements: str, *columns, name: str) -> list:
+    """``columns`` with one row per element, for :func:`_present`.  A plain
+    explode would first test the array, and parse the body again for that."""
+    return [*columns, F.posexplode_outer(elements).alias("pos", name)]
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("pos").isNotNull())
 
 
 def decode_events(payloads: DataFrame) -> DataFrame:
@@ -181,17 +190,11 @@ def decode_events(payloads: DataFrame) -> DataFrame:
     bare object is one event at position 0; undecodable bodies give none.
     ``event`` is the element as JSON text.
     """
-    return (
-        _elements(payloads)
-        .select(
-            "batch_id", "received_at", "is_batch",
-            F.size("elements").alias("batch_size"),
-            F.posexplode("elements").alias("pos", "element"),
-        )
-        .select(
-            "batch_id", "pos", "batch_size", "is_batch", "received_at",
-            F.to_json("element").alias("event"),
-        )
+    size = F.size("elements").alias("batch_size")
+    rows = _elements(payloads).select(*_exploded("elements", "batch_id", "received_at", "is_batch", size, name="element"))
+    return _present(rows).select(
+        "batch_id", "pos", "batch_size", "is_batch", "received_at",
+        F.to_json("element").alias("event"),
     )
 
 
@@ -221,7 +224,7 @@ def check_bodies(payloads: DataFrame, now: dt.datetime, max_events: int = MAX_EV
         )
     )
     return (
-        bodies.withColumn("checked", checked)
+        computed_once(bodies, checked=checked)
         .withColumn("n_events", n_events.cast("int"))
         .withColumn("invalid_events", F.coalesce(bad, F.lit(0)).cast("int"))
         .withColumn("reason", reason)
@@ -239,20 +242,15 @@ def check_elements(payloads: DataFrame, now: dt.datetime) -> DataFrame:
     which is cheaper than evaluating them inside an array lambda; use it
     when the whole-body verdict is not needed.
     """
-    exploded = _elements(payloads).select(
-        "batch_id", "received_at", F.posexplode("elements").alias("pos", "e"))
-    return exploded.select(
-        "batch_id", "pos", "received_at",
-        check_event(F.col("e"), F.col("batch_id"), F.col("pos"), now).alias("c"),
-    ).select("batch_id", "pos", "received_at", "c.*")
+    exploded = _present(_elements(payloads).select(*_exploded("elements", "batch_id", "received_at", name="e")))
+    checked = computed_once(exploded, c=check_event(F.col("e"), F.col("batch_id"), F.col("pos"), now))
+    return checked.select("batch_id", "pos", "received_at", "c.*")
 
 
 def checked_events(bodies: DataFrame) -> DataFrame:
     """One row per element of ``check_bodies`` output, with its body's verdict."""
-    return bodies.select(
-        "batch_id", "received_at", F.col("valid").alias("body_valid"),
-        F.posexplode("checked").alias("pos", "c"),
-    ).select("batch_id", "pos", "received_at", "body_valid", "c.*")
+    rows = bodies.select(*_exploded("checked", "batch_id", "received_at", F.col("valid").alias("body_valid"), name="c"))
+    return _present(rows).select("batch_id", "pos", "received_at", "body_valid", "c.*")
 
 
 def fill_event_defaults(events: DataFrame) -> DataFrame:
@@ -304,18 +302,14 @@ LOG_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
 
 
 def first_arrivals(candidates: DataFrame) -> DataFrame:
-    """The earliest (batch_id, pos) row of each event_id.
+    """Where each event_id arrived first: ``event_id``, ``batch_id``, ``pos``.
 
     One aggregation on event_id whose partial (map-side) step collapses a
     hot id inside each task before the shuffle, so a key holding a large
     share of rows costs no single task more than its own input.
     """
-    first = F.min(F.struct("batch_id", "pos", *[c for c in LOG_FIELDS if c != "event_id"]))
-    return (
-        candidates.groupBy("event_id").agg(first.alias("f"))
-        .select("event_id", *[F.col(f"f.{c}").alias(c) for c in LOG_FIELDS if c != "event_id"],
-                "f.batch_id", "f.pos")
-    )
+    first = F.min(F.struct("batch_id", "pos"))
+    return candidates.groupBy("event_id").agg(first.alias("f")).select("event_id", "f.batch_id", "f.pos")
 
 
 #: Incoming distinct ids up to this count are broadcast to probe the log.
@@ -339,11 +333,15 @@ def dedupe_events(candidates: DataFrame, log: DataFrame, broadcast_limit: int =
     """Accepted events: first arrival of each id, ids already stored dropped.
 
     ``candidates`` holds valid events with ``event_id``, the log fields,
-    ``batch_id`` and ``pos``; ``log`` is the stored event log.
+    ``batch_id`` and ``pos``; ``log`` is the stored event log.  First arrivals are
+    found once, on ids and places alone; the events themselves, with their
+    properties, are only fetched for the places that won.
     """
-    firsts = first_arrivals(candidates)
+    checkpoint_root(candidates.sparkSession)
+    firsts = first_arrivals(candidates).checkpoint()
     known = stored_among(firsts, log, broadcast_limit)
-    return firsts.join(known, "event_id", "left_anti").select(*LOG_FIELDS, "batch_id", "pos")
+    won = firsts.join(known, "event_id", "left_anti").select("batch_id", "pos")
+    return candidates.join(won, ["batch_id", "pos"], "left_semi").select(*LOG_FIELDS, "batch_id", "pos")
 
 
 def ingest_receipts(bodies: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -388,10 +386,11 @@ def sent_id_repeats(decoded: DataFrame) -> DataFrame:
     count.  Two aggregation steps keep a hot id cheap: per (id, body) first,
     then per id.
     """
-    v = F.try_parse_json("event")
+    parsed = computed_once(decoded.select("batch_id", "event"), v=F.try_parse_json("event"))
+    v = F.col("v")
     sent = F.when(_is_object(v), _string_value(_field(v, "event_id")))
     return (
-        decoded.select("batch_id", sent.alias("event_id"))
+        parsed.select("batch_id", sent.alias("event_id"))
         .filter(F.col("event_id").isNotNull())
         .groupBy("event_id", "batch_id").agg(F.count("*").alias("n"))
         .groupBy("event_id").agg(F.sum("n").cast("long").alias("occurrences"), F.count("*").cast("long").alias("bodies"))

@@ -28,12 +28,15 @@ def user_journey(staged: DataFrame) -> DataFrame:
 
     Purchases are aggregated on their own (they are few) so that the string
     minimum of the plan does not force a sort-based aggregate over the
-    whole log; both aggregates are hash-partitioned by user_id, so the join
-    adds no shuffle.
+    whole log; both aggregates are hash-partitioned by the same keys, so the
+    join adds no shuffle.  NULL is one user, told apart by a second key, since a
+    join on user_id alone would lose its purchases.
     """
     t = F.col("event_type")
     ts = F.col("event_timestamp")
-    main = staged.groupBy("user_id").agg(
+    user = {"_user": F.coalesce("user_id", F.lit("")), "_no_user": F.col("user_id").isNull()}
+    staged = staged.withColumns(user)
+    main = staged.groupBy(*user).agg(
         F.min(F.when(t == "page_view", ts)).alias("first_page_view_at"),
         F.min(F.when(t == "signup", ts)).alias("first_signup_at"),
         F.count_if(t == "page_view").alias("page_view_count"),
@@ -42,15 +45,15 @@ def user_journey(staged: DataFrame) -> DataFrame:
         F.min(F.when(t == "experiment_assignment", ts)).alias("assigned_at"),
         F.count("*").alias("total_events"),
     )
-    purchases = staged.filter(t == "purchase").groupBy("user_id").agg(
+    purchases = staged.filter(t == "purchase").groupBy(*user).agg(
         F.min(ts).alias("first_purchase_at"),
         F.count("*").alias("purchase_count"),
         F.min("purchase_plan").alias("first_purchase_plan"),
         F.min("purchase_amount").alias("first_purchase_amount"),
     )
-    j = main.join(purchases, "user_id", "left")
+    j = main.join(purchases, list(user), "left")
     return j.select(
-        "user_id", "first_page_view_at", "first_signup_at", "first_purchase_at",
+        F.when(~F.col("_no_user"), F.col("_user")).alias("user_id"), "first_page_view_at", "first_signup_at", "first_purchase_at",
         F.col("page_view_count").cast("long"), F.col("click_count").cast("long"),
         F.col("signup_count").cast("long"),
         F.coalesce(F.col("purchase_count"), F.lit(0)).cast("long").alias("purchase_count"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlab.functions.json_text import as_written, object_fields
+from eventlab.functions.once import computed_once
+
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -22,17 +25,21 @@ def decimal_or_null(text):
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
+def with_properties(events: DataFrame, *keys: str) -> DataFrame:
+    """``events`` with ``_<key>``, the text of each top-level key of ``properties``."""
+    parsed = computed_once(events, _fields=object_fields(F.col("properties"), *keys))
+    texts = [as_written(F.col("_fields")[k], F.col("properties"), k).alias(f"_{k}") for k in keys]
+    return parsed.select(*events.columns, *texts)
+
+
 def stage_events(log: DataFrame) -> DataFrame:
     """Every log row with ``timestamp`` renamed ``event_timestamp`` and five
     properties read from the top level of the JSON object, whatever the
-    event type.  One ``json_tuple`` parses each row once."""
+    event type."""
     keys = [k for k, _ in STAGED_PROPERTIES] + ["amount"]
-    extracted = F.json_tuple(F.col("properties"), *keys).alias(*[f"_{k}" for k in keys])
-    return log.select(
-        "event_id", "user_id", "event_type",
-        F.col("timestamp").alias("event_timestamp"),
-        "properties", "ingested_at", extracted,
-    ).select(
+    renamed = log.select(
+        "event_id", "user_id", "event_type", F.col("timestamp").alias("event_timestamp"), "properties", "ingested_at")
+    return with_properties(renamed, *keys).select(
         "event_id", "user_id", "event_type", "event_timestamp", "properties", "ingested_at",
         *[F.col(f"_{k}").alias(name) for k, name in STAGED_PROPERTIES],
         decimal_or_null(F.col("_amount")).alias("purchase_amount"),
@@ -41,13 +48,10 @@ def stage_events(log: DataFrame) -> DataFrame:
 
 def extract_assignments(log: DataFrame) -> DataFrame:
     """Every experiment_assignment row with its experiment and arm, no dedup."""
-    return (
-        log.filter(F.col("event_type") == "experiment_assignment")
-        .select(
-            "event_id", "user_id", F.col("timestamp").alias("assigned_at"),
-            F.json_tuple(F.col("properties"), "experiment_id", "variant").alias("experiment_id", "variant"),
-        )
-    )
+    rows = log.filter(F.col("event_type") == "experiment_assignment").select(
+        "event_id", "user_id", F.col("timestamp").alias("assigned_at"), "properties")
+    return with_properties(rows, "experiment_id", "variant").select(
+        "event_id", "user_id", "assigned_at", F.col("_experiment_id").alias("experiment_id"), F.col("_variant").alias("variant"))
 
 
 # Reference SQL (DuckDB dialect) over the ``event_log`` table: what

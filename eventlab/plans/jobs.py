@@ -77,9 +77,10 @@ def assignment_split(spark, data_dir):
 
 
 def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
-    """Append assignment events through deduplication; returns those accepted."""
-    candidates = events.select("*", F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("pos"))
-    accepted = ingest.dedupe_events(candidates, wh.log.known_ids()).checkpoint(eager=True)
+    """Append those assignment events whose ids are not stored yet, and return
+    them.  Each visitor has one per experiment, so no id comes twice."""
+    known = ingest.stored_among(events, wh.log.known_ids())
+    accepted = events.join(known, "event_id", "left_anti").checkpoint(eager=True)
     wh.log.append(accepted, f"assignments-{run_id()}", ingested_at=dt.datetime.now(dt.timezone.utc))
     return accepted
 
@@ -186,8 +187,7 @@ def experiment_reports(spark, data_dir):
 
 
 def nest_experiments(spark, data_dir):
-    counts = log_variant_counts(_log(spark, data_dir))
-    return analysis.nest_experiments(counts, analysis.analyze_pairs(analysis.pair_variants(counts)))
+    return analysis.nest_experiments(log_variant_counts(_log(spark, data_dir)))
 
 
 def experiment_trend(spark, data_dir):
@@ -450,11 +450,9 @@ def released_decisions(spark, data_dir):
 
 def export_snapshot_of(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     """Export the dashboard document of ``log`` to ``path``; returns it read back."""
-    counts = log_variant_counts(log)
-    results = analysis.analyze_pairs(analysis.pair_variants(counts))
     document = snapshot_document(
         marts.funnel_report(marts.user_step_flags(log)),
-        analysis.nest_experiments(counts, results),
+        analysis.nest_experiments(log_variant_counts(log)),
         marts.event_summary(log),
     )
     return write_snapshot(spark, document, path)
