@@ -11,6 +11,7 @@ ids move data between executors.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -329,17 +330,20 @@ def stored_among(candidate_ids: DataFrame, log_ids: DataFrame, broadcast_limit:
     return log_ids.select("event_id").join(ids, "event_id", "left_semi").distinct()
 
 
-def dedupe_events(candidates: DataFrame, log: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def dedupe_events(
+    candidates: DataFrame, log: DataFrame | Callable[[DataFrame], DataFrame], broadcast_limit: int = BROADCAST_ID_LIMIT,
+) -> DataFrame:
     """Accepted events: first arrival of each id, ids already stored dropped.
 
     ``candidates`` holds valid events with ``event_id``, the log fields,
-    ``batch_id`` and ``pos``; ``log`` is the stored event log.  First arrivals are
+    ``batch_id`` and ``pos``; ``log`` is the stored event log, or a function that
+    returns stored ids when given those to look for.  First arrivals are
     found once, on ids and places alone; the events themselves, with their
     properties, are only fetched for the places that won.
     """
     checkpoint_root(candidates.sparkSession)
     firsts = first_arrivals(candidates).checkpoint()
-    known = stored_among(firsts, log, broadcast_limit)
+    known = stored_among(firsts, log(firsts) if callable(log) else log, broadcast_limit)
     won = firsts.join(known, "event_id", "left_anti").select("batch_id", "pos")
     return candidates.join(won, ["batch_id", "pos"], "left_semi").select(*LOG_FIELDS, "batch_id", "pos")
 

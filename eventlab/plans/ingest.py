@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.operators import ingest as ops
+from eventlab.sources.eventlog import writer_of
 from eventlab.sources.warehouse import Warehouse
 
 
@@ -41,8 +42,9 @@ def ingest_payloads(
 ) -> dict[str, DataFrame]:
     """Run one ingest over ``payloads`` into the warehouse.
 
-    ``part`` names this append; rerunning with the same part (a replayed
-    micro-batch) replaces what an earlier attempt wrote.  With
+    ``part`` names a run that may be repeated, such as a micro-batch: once its
+    events are stored, a repetition returns what the first run wrote.  If another
+    writer appends to the log meanwhile, the ids are looked up again.  With
     ``whole_bodies=False`` bodies are not refused as a whole: every valid
     event of a decodable body is a candidate (bulk loading).
 
@@ -50,7 +52,12 @@ def ingest_payloads(
     ``candidates`` for bulk loads), ``rejects`` and ``accepted``.
     """
     spark = wh.spark
-    part = part or uuid.uuid4().hex
+    writer = writer_of(part) if part else None
+    name = part or uuid.uuid4().hex
+    kinds = ("rejects", "receipts") if whole_bodies else ("rejects", "candidates")
+    paths = {"rejects": wh.table("rejects", name), "receipts": wh.table("receipts", name),
+             "candidates": wh.table("bulk_candidates", name)}
+
     bodies = ops.check_bodies(payloads.select(*ops.PAYLOAD_COLUMNS), now)
     bodies = bodies.persist(StorageLevel.MEMORY_AND_DISK)
     events = ops.checked_events(bodies)
@@ -58,29 +65,27 @@ def ingest_payloads(
         candidates = events.filter(F.col("body_valid"))
     else:
         candidates = events.filter(F.col("is_object") & (F.size("codes") == 0))
-    stored = wh.log.known_ids(exclude_part=part)
-    accepted = ops.dedupe_events(candidates, stored).checkpoint(eager=True)
-
-    out: dict[str, DataFrame] = {"accepted": accepted}
-    rejects_path = wh.table("rejects", part)
-    if whole_bodies:
-        ops.quarantine_rejects(bodies).write.mode("overwrite").parquet(rejects_path)
-        receipts_path = wh.table("receipts", part)
-        ops.ingest_receipts(bodies, accepted).write.mode("overwrite").parquet(receipts_path)
-        out["receipts"] = spark.read.parquet(receipts_path)
-    else:
-        invalid = events.filter(F.size("codes") > 0).select(
-            "batch_id", "pos", "event_id", F.col("codes").alias("errors"))
-        invalid.write.mode("overwrite").parquet(rejects_path)
-        keys = accepted.select("event_id", "batch_id", "pos", F.lit(True).alias("accepted"))
-        rows = candidates.select("event_id", "batch_id", "pos").join(
-            keys, ["event_id", "batch_id", "pos"], "left")
-        candidates_path = wh.table("bulk_candidates", part)
-        rows.select("event_id", "batch_id", "pos",
-                    F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted")
-                    ).write.mode("overwrite").parquet(candidates_path)
-        out["candidates"] = spark.read.parquet(candidates_path)
-    out["rejects"] = spark.read.parquet(rejects_path)
-    wh.log.append(accepted, part, ingested_at=utc_now())
+    while True:
+        seen = wh.log.version()
+        done, stored_in = seen.done.get(writer, (None, None))
+        if part and done == part:
+            accepted = wh.log.rows((stored_in,))
+            break
+        accepted = ops.dedupe_events(candidates, lambda ids: wh.log.known_ids(ids, seen)).checkpoint(eager=True)
+        if whole_bodies:
+            ops.quarantine_rejects(bodies).write.mode("overwrite").parquet(paths["rejects"])
+            ops.ingest_receipts(bodies, accepted).write.mode("overwrite").parquet(paths["receipts"])
+        else:
+            invalid = events.filter(F.size("codes") > 0).select(
+                "batch_id", "pos", "event_id", F.col("codes").alias("errors"))
+            invalid.write.mode("overwrite").parquet(paths["rejects"])
+            keys = accepted.select("event_id", "batch_id", "pos", F.lit(True).alias("accepted"))
+            rows = candidates.select("event_id", "batch_id", "pos").join(
+                keys, ["event_id", "batch_id", "pos"], "left")
+            rows.select("event_id", "batch_id", "pos",
+                        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted")
+                        ).write.mode("overwrite").parquet(paths["candidates"])
+        if wh.log.append(accepted, part, ingested_at=utc_now(), seen=seen):
+            break
     bodies.unpersist()
-    return out
+    return {"accepted": accepted, **{kind: spark.read.parquet(paths[kind]) for kind in kinds}}

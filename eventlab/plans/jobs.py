@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from eventlab.operators import analysis, audit, experiments, ingest, marts, monitoring, quality, staging
 from eventlab.plans.ingest import ingest_payloads
 from eventlab.session import checkpoint_root, configure, spread
-from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log
+from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log, run_id
 from eventlab.sources.export import snapshot_document, write_snapshot
 from eventlab.sources.tables import read_table, table_path
-from eventlab.sources.warehouse import Warehouse, read_mart, run_id
+from eventlab.sources.warehouse import Warehouse, read_mart
 
 #: Fixed run time of the packaged jobs.
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -79,10 +79,12 @@ def assignment_split(spark, data_dir):
 def append_assignment_events(wh: Warehouse, events: DataFrame) -> DataFrame:
     """Append those assignment events whose ids are not stored yet, and return
     them.  Each visitor has one per experiment, so no id comes twice."""
-    known = ingest.stored_among(events, wh.log.known_ids())
-    accepted = events.join(known, "event_id", "left_anti").checkpoint(eager=True)
-    wh.log.append(accepted, f"assignments-{run_id()}", ingested_at=dt.datetime.now(dt.timezone.utc))
-    return accepted
+    while True:
+        seen = wh.log.version()
+        known = ingest.stored_among(events, wh.log.known_ids(events, seen))
+        accepted = events.join(known, "event_id", "left_anti").checkpoint(eager=True)
+        if wh.log.append(accepted, None, ingested_at=dt.datetime.now(dt.timezone.utc), seen=seen):
+            return accepted
 
 
 def assignment_events(spark, data_dir):
@@ -323,7 +325,7 @@ def archive_events(spark, data_dir):
     """Archive events past their retention; per day and type, the numbers of
     events archived and kept."""
     wh = warehouse_for(spark, data_dir, "archive")
-    divided = wh.archive_before(NOW - RETENTION)
+    divided = wh.log.archive_before(NOW - RETENTION)
     return divided.groupBy(F.to_date("timestamp").alias("day"), "event_type").agg(
         F.count_if("archived").alias("archived"), F.count_if(~F.col("archived")).alias("kept"))
 

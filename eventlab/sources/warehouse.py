@@ -1,11 +1,10 @@
 """A warehouse folder: the event log plus the tables jobs write beside it.
 
-``<root>/event_log``  appended parts of the log (over an optional base)
+``<root>/event_log``  the log: its versions, parts and id index (over an optional base)
 ``<root>/rejects``    refused bodies, one part per ingest run
 ``<root>/receipts``   one receipt per body, one part per ingest run
 ``<root>/marts``      rebuilt marts, one new build per run; the latest is current
 ``<root>/exports``    exported dashboard documents and verdicts, one folder per run
-``<root>/retention``  the log divided into archived and kept rows, one build per run
 
 Nothing here deletes data: a rebuild or a new export writes a new folder
 named by ``run_id`` (time-ordered), and readers take the latest one.
@@ -13,48 +12,17 @@ named by ``run_id`` (time-ordered), and readers take the latest one.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlab.session import work_folder
-from eventlab.sources.eventlog import ARCHIVED, SPLIT_LOG, EventLog
+from eventlab.sources.eventlog import EventLog
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base_log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base_log = base_log
-        self.log = self._current_log()
-
-    def _current_log(self) -> EventLog:
-        """The live log: what the last complete retention run kept, and the
-        parts appended since."""
-        splits = tuple(complete_builds(self.spark, self.table("retention")))
-        since = f"-{splits[-1].rsplit('=', 1)[-1]}" if splits else ""
-        return EventLog(self.spark, f"{self.root}/event_log{since}", self.base_log, splits)
-
-    def archive_before(self, limit: dt.datetime) -> DataFrame:
-        """Move events that happened before ``limit`` to the archive.
-
-        One write divides the live log into archived and kept rows, and its
-        completion switches both at once: a run that breaks off before changes
-        nothing, and repeating it starts afresh.  Without events before
-        ``limit`` nothing is written.  No ingest may run meanwhile.
-
-        Returns the rows the live log had before, with ``archived``.
-        """
-        old = F.col("timestamp") < F.lit(limit)
-        before = self.log.read().withColumn(ARCHIVED, F.coalesce(old, F.lit(False)))
-        if before.where(ARCHIVED).isEmpty():
-            return before
-        folder = f"{self.table('retention')}/build={run_id()}"
-        before.write.partitionBy(ARCHIVED).parquet(folder)
-        self.log = self._current_log()
-        return self.spark.read.schema(SPLIT_LOG).parquet(folder)
+        self.log = EventLog(spark, f"{self.root}/event_log", base_log)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, base_log: str | None = None) -> "Warehouse":
@@ -67,18 +35,11 @@ class Warehouse:
         return f"{path}/part={part}" if part is not None else path
 
 
-def run_id() -> str:
-    """A new, time-ordered name for one run's output folder."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-
-#: Mark of a complete build that is one table.
-DONE = "_SUCCESS"
 #: Mark of a complete build of all marts: their row counts are written last.
 MARTS_DONE = "row_counts/_SUCCESS"
 
 
-def complete_builds(spark: SparkSession, folder: str, mark: str = DONE) -> list[str]:
+def complete_builds(spark: SparkSession, folder: str, mark: str = MARTS_DONE) -> list[str]:
     """The complete ``build=<run_id>`` folders below ``folder``, oldest first."""
     folder = folder.rstrip("/")
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/build=*/{mark}")
@@ -89,7 +50,7 @@ def complete_builds(spark: SparkSession, folder: str, mark: str = DONE) -> list[
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current version of a mart.  All marts switch to a new build together."""
-    builds = complete_builds(spark, folder, MARTS_DONE)
+    builds = complete_builds(spark, folder)
     if not builds:
         raise FileNotFoundError(f"no complete build below {folder}")
     return spark.read.parquet(f"{builds[-1]}/{name}")

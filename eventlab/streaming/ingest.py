@@ -4,13 +4,13 @@ Bodies arrive as Parquet files (``batch_id, received_at, payload``) in a
 landing folder.  Each micro-batch runs the batch ingest job
 (``eventlab.plans.ingest``) inside ``foreachBatch``:
 
-* the stream (its checkpoint location) and the epoch id name the log part,
-  the receipts and the rejects it writes, and a replayed epoch overwrites
-  exactly those, so every accepted event is
-  stored once and every body gets one receipt even after a failure;
-* deduplication reads the log without the epoch's own part, so ids stored
-  by earlier epochs (or the base log) win and never expire: late events
-  are accepted however old, and no id is forgotten;
+* the stream (its checkpoint location) and the epoch id name the append, the
+  receipts and the rejects.  An epoch replayed before its append overwrites
+  its receipts and rejects; replayed after it, it keeps them.  So every accepted
+  event is stored once and every body gets one true receipt after a failure;
+* ids stored by earlier epochs (or the base log) win and never expire: late
+  events are accepted however old, and no id is forgotten.  The index of ids
+  keeps the lookup as small as the micro-batch;
 * optional live aggregates are kept as append-only state tables with one
   part per epoch (see ``StreamState``): an epoch probes the earlier parts
   with its own accepted events and writes only what is new, so its cost
@@ -243,6 +243,7 @@ def start_ingest_stream(
     state = StreamState(wh, aggregates)
     if state.active:
         state.seed()
+    wh.log.index_ids()
     stream = stream_key(checkpoint)
 
     def run_epoch(batch: DataFrame, epoch: int) -> None:
@@ -250,6 +251,7 @@ def start_ingest_stream(
         out = ingest_payloads(wh, spread(batch), run_now, part=epoch_part(epoch, stream))
         if state.active:
             state.update(epoch, out["accepted"], stream)
+        wh.log.maintain()
 
     reader = spark.readStream.schema(EVENT_PAYLOADS)
     if files_per_trigger:

@@ -110,8 +110,8 @@ def test_archived_events_leave_the_live_log_and_stay_known(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), base_log=str(tmp_path / "base"))
     # A run that broke off leaves a folder without a completion mark.
     (tmp_path / "wh/retention/build=0/archived=true").mkdir(parents=True)
-    assert wh.archive_before(limit).where("archived").count() == 2
-    assert wh.archive_before(limit).where("archived").count() == 0
+    assert wh.log.archive_before(limit).where("archived").count() == 2
+    assert wh.log.archive_before(limit).where("archived").count() == 0
     for current in (wh, Warehouse(spark, wh.root, base_log=str(tmp_path / "base"))):
         assert sorted(r.event_id for r in current.log.read().collect()) == ["e1", "e3"]
         assert sorted(r.event_id for r in current.log.archive().collect()) == ["e0", "e2"]
@@ -120,5 +120,5 @@ def test_archived_events_leave_the_live_log_and_stay_known(spark, tmp_path):
     payloads = spark.createDataFrame(received, "batch_id long, received_at timestamp, payload string")
     receipts = {r.batch_id: (r.accepted, r.duplicate_count) for r in ingest_payloads(wh, payloads, jobs.NOW)["receipts"].collect()}
     assert receipts == {1: (0, 1), 2: (1, 0)}
-    assert wh.archive_before(limit).where("archived").count() == 1
+    assert wh.log.archive_before(limit).where("archived").count() == 1
     assert wh.log.archive().count() == 3 and wh.log.read().count() == 2
