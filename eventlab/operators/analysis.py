@@ -89,10 +89,19 @@ def count_variants(assignments: DataFrame, log: DataFrame, conversion_event: str
 def arm_metrics(assignments: DataFrame, journey: DataFrame) -> DataFrame:
     """``variant_metrics(experiment_users(assignments, journey))`` with the
     assignment rows counted per (experiment, arm, user) before the join,
-    as in ``count_variants``.  avg_revenue weights each user's first
-    purchase amount by their assignment rows, so it equals the mean over
-    converted assignment rows."""
-    per_user = assignments.groupBy(*VARIANT_KEYS, "user_id").agg(F.count("*").alias("n"))
+    as in ``count_variants``."""
+    return user_metrics(assigned_users(assignments), journey)
+
+
+def assigned_users(assignments: DataFrame) -> DataFrame:
+    """Assignment rows ``n`` of each user of each (experiment, arm)."""
+    return assignments.groupBy(*VARIANT_KEYS, "user_id").agg(F.count("*").alias("n"))
+
+
+def user_metrics(per_user: DataFrame, journey: DataFrame) -> DataFrame:
+    """The experiment results mart from ``assigned_users`` rows.  avg_revenue
+    weights each user's first purchase amount by their assignment rows, so it
+    equals the mean over converted assignment rows."""
     j = journey.select("user_id", "is_converted", "first_purchase_amount")
     n = F.col("n")
     converted = F.coalesce(F.col("is_converted"), F.lit(False))

@@ -66,6 +66,40 @@ def user_journey(staged: DataFrame) -> DataFrame:
     )
 
 
+#: Journey columns that add up over parts of the log; of the others, the smallest value counts.
+SUMMED = ("page_view_count", "click_count", "signup_count", "purchase_count", "total_events")
+FLAGS = ("reached_page_view", "reached_signup", "reached_purchase", "is_converted")
+
+
+def changed_journeys(journeys: DataFrame, added: DataFrame) -> DataFrame:
+    """The journeys that further events change, as if built from all events.
+
+    ``added`` has the journeys of the further events alone.  Also returned:
+    ``is_new``, ``new_events`` and ``newly_converted``.
+    """
+    old = journeys.select(*[F.col(c).alias(f"_{c}") for c in journeys.columns], F.lit(True).alias("_known"))
+    both = added.join(old, F.col("user_id").eqNullSafe(F.col("_user_id")), "left")
+    was = {c: F.coalesce(f"_{c}", F.lit(False)) for c in (*FLAGS, "known")}
+
+    def merged(c: str) -> Column:
+        if c == "user_id":
+            return F.col(c)
+        if c in SUMMED:
+            return F.col(c) + F.coalesce(f"_{c}", F.lit(0))
+        return F.col(c) | was[c] if c in FLAGS else F.least(c, f"_{c}")
+
+    return both.select(
+        *[merged(c).alias(c) for c in journeys.columns], (~was["known"]).alias("is_new"),
+        F.col("total_events").alias("new_events"), (F.col("is_converted") & ~was["is_converted"]).alias("newly_converted"))
+
+
+def with_changes(journeys: DataFrame, changed: DataFrame) -> DataFrame:
+    """``journeys`` with the ``changed`` ones in place of their earlier state."""
+    users = changed.select(F.col("user_id").alias("_changed"))
+    kept = journeys.join(users, F.col("user_id").eqNullSafe(F.col("_changed")), "left_anti")
+    return kept.unionByName(changed.select(*journeys.columns))
+
+
 def user_step_flags(log: DataFrame) -> DataFrame:
     """Per user, 1 or 0 for ever having a page_view, signup and purchase row."""
     t = F.col("event_type")

@@ -28,7 +28,7 @@ from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log, run_id
 from eventlab.sources.export import snapshot_document, write_snapshot
 from eventlab.sources.tables import read_table, table_path
-from eventlab.sources.warehouse import Warehouse, read_mart
+from eventlab.sources.warehouse import Warehouse, complete_builds, read_mart
 
 #: Fixed run time of the packaged jobs.
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -362,29 +362,35 @@ def approx_funnel_report(spark, data_dir):
     return _by_step(marts.approx_funnel_report(_log(spark, data_dir)))
 
 
-def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
-    """Build the three marts as a new ``build=<run_id>`` folder in ``out_dir``.
+def _write_marts(
+    spark: SparkSession, out_dir: str, journey: DataFrame, assigned: DataFrame, parts: tuple[str, ...],
+    changed: DataFrame | None = None,
+) -> DataFrame:
+    """Write the three marts as a new ``build=<run_id>`` folder in ``out_dir``.
 
-    The row counts, which are returned, are written last and make the build
-    current for ``read_mart``: readers never see marts of different builds.
-    Earlier builds are left in place.  In this session the staged events and
-    the marts are also views under their names.
+    Beside them lie what the next update starts from: the assigned users and the
+    parts of the log that the marts cover.  The row counts, which are returned,
+    are written last and make the build current for ``read_mart``: readers never
+    see marts of different builds.  Earlier builds are left in place.  In this
+    session the marts are also views under their names.
     """
-    staged = staging.stage_events(log)
-    staged.createOrReplaceTempView("stg_events")
     build = f"{out_dir.rstrip('/')}/build={run_id()}"
 
     def written(mart: DataFrame, name: str) -> DataFrame:
         mart.write.parquet(f"{build}/{name}")
         return spark.read.parquet(f"{build}/{name}")
 
-    journey = written(marts.user_journey(staged), "fct_user_journey")
+    if changed is not None:
+        changed = written(changed, "changed_users")
+        journey = marts.with_changes(journey, changed)
+    journey = written(journey, "fct_user_journey")
     built = {
         "fct_user_journey": journey,
         "fct_funnel": written(marts.funnel(journey), "fct_funnel"),
         "fct_experiment_results": written(
-            analysis.arm_metrics(staging.extract_assignments(log), journey), "fct_experiment_results"),
+            analysis.user_metrics(written(assigned, "assigned_users"), journey), "fct_experiment_results"),
     }
+    written(spark.createDataFrame([(p,) for p in parts], "part string"), "log_parts")
     counts = [m.agg(F.lit(name).alias("mart"), F.count("*").alias("row_count")) for name, m in built.items()]
     row_counts = written(reduce(DataFrame.unionByName, counts), "row_counts")
     for name, mart in built.items():
@@ -392,6 +398,49 @@ def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str) -> DataF
     return row_counts
 
 
+def build_marts_into(spark: SparkSession, log: DataFrame, out_dir: str, parts: tuple[str, ...] = ()) -> DataFrame:
+    """Build all marts anew from ``log``, which consists of ``parts``."""
+    staged = staging.stage_events(log)
+    staged.createOrReplaceTempView("stg_events")
+    assigned = analysis.assigned_users(staging.extract_assignments(log))
+    return _write_marts(spark, out_dir, marts.user_journey(staged), assigned, parts)
+
+
+def refresh_marts(wh: Warehouse) -> DataFrame | None:
+    """Bring the marts up to date with the log.
+
+    Only parts appended since the last build are read; their journeys and
+    assignments are merged into the stored ones.  Returns the users whose journey
+    changed, or None after a full build, which happens when there are no marts yet
+    or when events that they cover have left the log.
+    """
+    spark, folder = wh.spark, wh.table("marts")
+    parts = wh.log.version().appended()
+    covered = {r.part for r in read_mart(spark, folder, "log_parts").collect()} if complete_builds(spark, folder) else set()
+    if not covered or not covered <= set(parts):
+        build_marts_into(spark, wh.log.rows(parts), folder, parts)
+        return None
+    journeys = read_mart(spark, folder, "fct_user_journey")
+    new = tuple(p for p in parts if p not in covered)
+    events = wh.log.rows(new)
+    changed = marts.changed_journeys(journeys, marts.user_journey(staging.stage_events(events)))
+    if not new or events.isEmpty():
+        return changed.limit(0)
+    assigned = read_mart(spark, folder, "assigned_users").unionByName(
+        analysis.assigned_users(staging.extract_assignments(events))).groupBy(*analysis.VARIANT_KEYS, "user_id").agg(F.sum("n").alias("n"))
+    _write_marts(spark, folder, journeys, assigned, parts, changed)
+    return read_mart(spark, folder, "changed_users")
+
+
+def update_marts(spark, data_dir):
+    """Ingest all bodies, let the stored marts follow, and list the users whose
+    journey changed."""
+    wh = warehouse_for(spark, data_dir, "update-marts")
+    refresh_marts(wh)
+    ingest_into(wh, spark, data_dir)
+    return refresh_marts(wh).select("user_id", "is_new", "new_events", "total_events", "newly_converted")
+
+
 def build_marts(spark, data_dir):
     wh = warehouse_for(spark, data_dir, "marts")
     return build_marts_into(spark, wh.log.read(), wh.table("marts"))

@@ -55,7 +55,8 @@ class Version:
     """What the log consists of after one change: paths of parts.
 
     ``recent`` parts have ids that the index lacks, ``small`` ones wait to be
-    merged.  ``done`` has the last repeatable append of each writer and its part.
+    merged.  ``merged`` lists what each merged part was made of.  ``done`` has the
+    last repeatable append of each writer and its part.
     """
 
     number: int = 0
@@ -65,8 +66,13 @@ class Version:
     small: tuple[str, ...] = ()
     layers: tuple[str, ...] = ()
     buckets: int = 1
+    merged: dict = dataclasses.field(default_factory=dict)
     done: dict = dataclasses.field(default_factory=dict)
 
+    def appended(self) -> tuple[str, ...]:
+        """The live parts as they were appended.  Merges do not change this list."""
+        return tuple(part for p in self.live for part in self.merged.get(p, [p]))
+
     def replacing(self, old: tuple[str, ...], new: tuple[str, ...]) -> dict:
         """Fields in which ``new`` parts take the place of ``old`` ones."""
         recent = tuple(p for p in self.recent if p not in old)
@@ -273,7 +279,8 @@ class EventLog:
         folder = f"{self.path}/data/events-{run_id()}"
         order = ("event_type", "timestamp")
         self.rows(seen.small).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
-        self.change(lambda latest: latest.replacing(seen.small, (folder,)) if set(seen.small) <= set(latest.live) else None)
+        self.change(lambda latest: None if not set(seen.small) <= set(latest.live) else {
+            **latest.replacing(seen.small, (folder,)), "merged": {**latest.merged, folder: list(seen.small)}})
 
     def maintain(self) -> None:
         """Index and merge appended parts once there are enough of them."""
