@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 TWO_POW_64 = float(2 ** 64)
 
 
-def bucket(experiment_id: Column, user_id: Column) -> Column:
-    """SHA-256 of ``experiment_id:user_id`` (UTF-8), first 8 bytes read as an
+def bucket(experiment_id: Column, user_id: Column, purpose: str = "") -> Column:
+    """SHA-256 of ``purpose``, then ``experiment_id:user_id`` (UTF-8), first 8 bytes read as an
     unsigned big-endian integer, divided by 2^64.  NULL if either id is NULL.
 
     ``conv`` turns the 16 hex digits into an exact decimal string; the
     decimal(20,0) cast keeps all 64 bits (a bigint would overflow) and the
     cast to double rounds once, to nearest.
     """
-    key = F.concat(experiment_id, F.lit(":"), user_id)
+    key = F.concat(F.lit(purpose), experiment_id, F.lit(":"), user_id)
     prefix = F.substring(F.sha2(key, 256), 1, 16)
     unsigned = F.conv(prefix, 16, 10).cast("decimal(20,0)")
     return unsigned.cast("double") / F.lit(TWO_POW_64)

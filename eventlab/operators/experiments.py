@@ -60,17 +60,20 @@ def prepared_experiments(defs: DataFrame) -> DataFrame:
     return defs.select("experiment_id", _failure().isNull().alias("valid"), running.alias("arms"))
 
 
-def _expand(visitors: DataFrame, experiments: DataFrame, keep=("user_id",)) -> DataFrame:
-    """Every visitor with every experiment, one packed row of them at a time."""
+def _packs(experiments: DataFrame) -> list[DataFrame]:
+    """One row per about ``PACKED`` experiments, each small enough to broadcast."""
     packs = max(1, -(-experiments.count() // PACKED))
     definition = F.struct("experiment_id", "arms")
     in_pack = F.pmod(F.xxhash64("experiment_id"), F.lit(packs))
+    return [experiments.where(in_pack == pack).agg(F.collect_list(definition).alias("definitions")) for pack in range(packs)]
+
 
-    def pairs(pack: int) -> DataFrame:
-        row = experiments.where(in_pack == pack).agg(F.collect_list(definition).alias("definitions"))
-        return visitors.select(*keep).join(F.broadcast(row)).select(*keep, F.explode("definitions").alias("x"))
+def _expand(visitors: DataFrame, experiments: DataFrame, keep=("user_id",)) -> DataFrame:
+    """Every visitor with every experiment, one packed row of them at a time."""
+    def pairs(pack: DataFrame) -> DataFrame:
+        return visitors.select(*keep).join(F.broadcast(pack)).select(*keep, F.explode("definitions").alias("x"))
 
-    expanded = reduce(DataFrame.unionByName, map(pairs, range(packs)))
+    expanded = reduce(DataFrame.unionByName, map(pairs, _packs(experiments)))
     return expanded.select("x.experiment_id", *keep, "x.arms")
 
 
@@ -99,6 +102,22 @@ def assign_variants(visitors: DataFrame, defs: DataFrame) -> DataFrame:
     return _assigned(visitors, defs).select("experiment_id", "user_id", "variant")
 
 
+def exclusive_assignments(visitors: DataFrame, defs: DataFrame) -> DataFrame:
+    """One valid experiment for every visitor, and its arm.
+
+    Each experiment draws a number for the visitor, and the smallest wins.  So a
+    further experiment only takes visitors, and a removed one only returns its own.
+    """
+    drawn = F.transform("definitions", lambda d: F.struct(
+        bucket(d["experiment_id"], F.col("user_id"), "exclusive:").alias("number"), d["experiment_id"].alias("experiment_id"), d["arms"].alias("arms")))
+    best = visitors.select("user_id", F.lit(None).alias("best"))
+    for pack in _packs(prepared_experiments(defs).where("valid")):
+        best = best.join(F.broadcast(pack)).select("user_id", F.least("best", F.array_min(drawn)).alias("best"))
+    b = bucket(F.col("best.experiment_id"), F.col("user_id"))
+    return best.where("best is not null").select(
+        "user_id", F.col("best.experiment_id").alias("experiment_id"), pick_arm(F.col("best.arms"), b).alias("variant"))
+
+
 def assignment_events(visitors: DataFrame, defs: DataFrame) -> DataFrame:
     """Assignments as log-ready experiment_assignment events.
 
@@ -202,3 +221,12 @@ FROM arms a
 LEFT JOIN counts c ON c.experiment_id = a.experiment_id AND c.variant IS NOT DISTINCT FROM a.variant
 CROSS JOIN n
 """
+
+EXCLUSIVE_ASSIGNMENTS_SQL = f"""
+WITH a AS ({ASSIGN_VARIANTS_SQL})
+SELECT user_id, experiment_id, variant
+FROM a
+QUALIFY row_number() OVER (
+  PARTITION BY user_id
+  ORDER BY ('0x' || substr(sha256('exclusive:' || experiment_id || ':' || user_id), 1, 16))::UBIGINT, experiment_id) = 1
+"""

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlab.functions.hashing import bucket
-from eventlab.functions.numeric import chi_square_tail
+from eventlab.functions.numeric import chi_square_tail, critical_value, two_sided_p
 from eventlab.operators.analysis import (
     CONTROL, CONVERSION_EVENT, LEVEL, MIN_SAMPLE_SIZE, TREATMENT, VARIANT_KEYS, analyze_pairs, arm_counts, arm_users,
-    pair_variants,
+    assigned_users, decide, pair_variants,
 )
 from eventlab.operators.experiments import VALID_ARMS_SQL, VALIDATE_EXPERIMENTS_SQL, pick_arm, prepared_experiments
-from eventlab.operators.staging import EXTRACT_ASSIGNMENTS_SQL
+from eventlab.operators.staging import EXTRACT_ASSIGNMENTS_SQL, decimal_or_null, with_properties
 
 #: Below this p-value, users do not split as the weights promise.
 MISMATCH_BELOW = 0.05
@@ -86,6 +86,44 @@ def segment_experiments(
     return analyze_pairs(pairs, level, min_sample_size, keys=keys).drop(*_NOT_LISTED)
 
 
+def revenue_results(
+    assignments: DataFrame, log: DataFrame, level: float = LEVEL, min_sample_size: int = MIN_SAMPLE_SIZE,
+) -> DataFrame:
+    """Whether treatment earns more revenue per assigned user than control.
+
+    Each assignment row is an observation: the amounts of all purchases of its
+    user, 0 without any.  The means are compared by a z-test with separate
+    variances, and decided like conversion rates.
+    """
+    purchases = with_properties(log.where(F.col("event_type") == "purchase").select("user_id", "properties"), "amount")
+    amount = decimal_or_null(F.col("_amount"))
+    revenue = purchases.select("user_id", F.when(F.abs(amount) < float("inf"), amount).alias("amount")).groupBy("user_id").agg(
+        F.sum("amount").alias("revenue"))
+    users = assigned_users(assignments.where(F.col("variant").isin(CONTROL, TREATMENT))).join(revenue, "user_id", "left")
+    earned = F.coalesce("revenue", F.lit(0.0))
+    sides = []
+    for arm in (CONTROL, TREATMENT):
+        n = F.when(F.col("variant") == arm, F.col("n"))
+        sides += [F.sum(n).alias(f"{arm}_users"), F.sum(n * earned).alias(f"{arm}_sum"), F.sum(n * earned * earned).alias(f"{arm}_squares")]
+    arms = users.groupBy("experiment_id").agg(*sides).where("control_users is not null and treatment_users is not null")
+    arms = arms.selectExpr(
+        "*", *[f"{arm}_sum / {arm}_users as {arm}_mean" for arm in (CONTROL, TREATMENT)]).selectExpr(
+        "*", *[f"greatest({arm}_squares - {arm}_sum * {arm}_mean, 0) / greatest({arm}_users - 1, 1) as {arm}_variance" for arm in (CONTROL, TREATMENT)])
+    difference = F.col("treatment_mean") - F.col("control_mean")
+    error = F.sqrt(F.col("control_variance") / F.col("control_users") + F.col("treatment_variance") / F.col("treatment_users"))
+    k = critical_value(level)
+    tested = arms.withColumns({"absolute_uplift": difference, "relative_uplift": F.lit(0.0), "error": error}).withColumns({
+        "p_value": F.when(F.col("error") > 0, two_sided_p(F.col("absolute_uplift") / F.col("error"))).otherwise(1.0),
+        "ci_lower": F.col("absolute_uplift") - k * F.col("error"), "ci_upper": F.col("absolute_uplift") + k * F.col("error"),
+    }).withColumn("is_significant", F.col("p_value") < 1.0 - level)
+    decided = decide(tested, level, min_sample_size)
+    gated = F.col("reason_code") == "insufficient_sample"
+    return decided.select(
+        "experiment_id", "control_users", "control_mean", "treatment_users", "treatment_mean",
+        F.round("absolute_uplift", 6).alias("difference"), F.when(gated, 1.0).otherwise(F.round("p_value", 6)).alias("p_value"),
+        *[F.when(gated, 0.0).otherwise(F.round(c, 6)).alias(c) for c in ("ci_lower", "ci_upper")], "decision", "reason_code")
+
+
 def audit_assignments(assignments: DataFrame, defs: DataFrame) -> DataFrame:
     """Assignment rows that the registry or the stable hash contradicts.
 

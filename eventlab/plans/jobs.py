@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.operators import analysis, audit, experiments, ingest, marts, monitoring, quality, staging
+from eventlab.operators import analysis, audit, engagement, experiments, ingest, marts, monitoring, quality, staging
 from eventlab.plans.ingest import ingest_payloads
 from eventlab.session import checkpoint_root, configure, spread
 from eventlab.sources.eventlog import LOG_COLUMNS, open_event_log, run_id
@@ -204,6 +204,17 @@ def segment_experiments(spark, data_dir):
     return monitoring.segment_experiments(staging.extract_assignments(log), log, _t(spark, data_dir, "visitors"))
 
 
+def revenue_results(spark, data_dir):
+    """Whether treatment earns more per assigned user, for every experiment."""
+    log = _log(spark, data_dir)
+    return monitoring.revenue_results(staging.extract_assignments(log), log)
+
+
+def exclusive_assignments(spark, data_dir):
+    """One experiment per visitor, for experiments that must not overlap."""
+    return experiments.exclusive_assignments(_visitors(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
+
+
 def audit_assignments(spark, data_dir):
     """Logged assignments that the registry or the stable hash contradicts."""
     return monitoring.audit_assignments(extract_assignments(spark, data_dir), _t(spark, data_dir, "experiment_defs"))
@@ -446,6 +457,22 @@ def build_marts(spark, data_dir):
     return build_marts_into(spark, wh.log.read(), wh.table("marts"))
 
 
+def active_users(spark, data_dir):
+    return engagement.active_users(_log(spark, data_dir)).orderBy("day")
+
+
+def user_retention(spark, data_dir):
+    return engagement.user_retention(_log(spark, data_dir)).orderBy("cohort_week", "week_number")
+
+
+def user_sessions(spark, data_dir):
+    return engagement.user_sessions(_log(spark, data_dir))
+
+
+def ordered_funnel(spark, data_dir):
+    return _by_step(engagement.ordered_funnel(_log(spark, data_dir)))
+
+
 # -------------------------------------------------------------- data tests
 
 def check_not_null(spark, data_dir):

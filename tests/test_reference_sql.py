@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from eventlab.operators import analysis, experiments, marts, monitoring, quality, staging
+from eventlab.operators import analysis, engagement, experiments, marts, monitoring, quality, staging
 from eventlab.plans import jobs
 from eventlab.sources import eventlog
 from helpers import data_root, assert_same_rows, duck, spark_rows
@@ -37,6 +37,10 @@ CASES = {
     "funnel": (jobs.funnel, marts.FUNNEL_SQL),
     "funnel_report": (jobs.funnel_report, marts.FUNNEL_REPORT_SQL),
     "audit_assignments": (jobs.audit_assignments, monitoring.AUDIT_ASSIGNMENTS_SQL),
+    "exclusive_assignments": (jobs.exclusive_assignments, experiments.EXCLUSIVE_ASSIGNMENTS_SQL),
+    "active_users": (jobs.active_users, engagement.ACTIVE_USERS_SQL),
+    "user_retention": (jobs.user_retention, engagement.USER_RETENTION_SQL),
+    "user_sessions": (jobs.user_sessions, engagement.USER_SESSIONS_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_accepted_values": (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     "check_funnel_monotonic": (jobs.check_funnel_monotonic, quality.CHECK_FUNNEL_MONOTONIC_SQL),
