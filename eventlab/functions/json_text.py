@@ -29,23 +29,18 @@ def strict_json(elements: Column, text: Column) -> Column:
 _NUMBER = r"^-?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?$"
 
 
-def object_fields(text: Column, *keys: str) -> Column:
-    """A struct of the top-level ``keys`` of a JSON object, as texts.
+def whole_object(text: Column) -> Column:
+    """``text`` if nothing follows its JSON object, else NULL.
 
-    Strings come unescaped; other values as JSON text, numbers as written.  A
-    missing key or JSON null gives NULL, and so does every key of a text that is
-    not exactly one JSON object.  Of a repeated key, the last value counts.
+    As the first of two elements, the object must be followed by the second.
     """
-    kind = "array<struct<" + ", ".join(f"`{k}`: string" for k in (*keys, "_hash")) + ">>"
-    own = F.xxhash64(text).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_hash":"'), own, F.lit('"}]')), kind)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_hash"] == own)
-    return F.when(whole, F.get(parsed, 0))
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
 
 
 def as_written(value: Column, text: Column, key: str) -> Column:
-    """``value``, read by :func:`object_fields` from ``key`` of ``text``, with a
+    """``value``, which ``json_tuple`` read from ``key`` of ``text``, with a
     number's digits as they stand in the text (1.50, not 1.5)."""
     digits = F.regexp_extract(text, rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
     same = digits.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(_NUMBER) & F.coalesce(same, F.lit(False)), digits).otherwise(value)
+    # Nested, so that only numbers are searched for in the text.
+    return F.when(value.rlike(_NUMBER), F.when(same, digits).otherwise(value)).otherwise(value)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlab.functions.json_text import as_written, object_fields
-from eventlab.functions.once import computed_once
+from eventlab.functions.json_text import as_written, whole_object
 
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -26,10 +25,15 @@ def decimal_or_null(text):
 
 
 def with_properties(events: DataFrame, *keys: str) -> DataFrame:
-    """``events`` with ``_<key>``, the text of each top-level key of ``properties``."""
-    parsed = computed_once(events, _fields=object_fields(F.col("properties"), *keys))
-    texts = [as_written(F.col("_fields")[k], F.col("properties"), k).alias(f"_{k}") for k in keys]
-    return parsed.select(*events.columns, *texts)
+    """``events`` with ``_<key>``, the text of each top-level key of ``properties``.
+
+    Strings come unescaped; other values as JSON text, numbers as written.  A
+    missing key or JSON null gives NULL, and so does every key of a text that is
+    not a JSON object.  Of a repeated key, the last value counts.
+    """
+    read = F.json_tuple(whole_object(F.col("properties")), *keys).alias(*[f"_{k}" for k in keys])
+    return events.select("*", read).select(
+        *events.columns, *[as_written(F.col(f"_{k}"), F.col("properties"), k).alias(f"_{k}") for k in keys])
 
 
 def stage_events(log: DataFrame) -> DataFrame:

@@ -283,9 +283,13 @@ class EventLog:
             **latest.replacing(seen.small, (folder,)), "merged": {**latest.merged, folder: list(seen.small)}})
 
     def maintain(self) -> None:
-        """Index and merge appended parts once there are enough of them."""
-        if len(self.version().small) >= MERGED_PARTS:
+        """Index and merge appended parts once there are enough of them.  The
+        base is indexed after the second append, when lookups begin to repeat."""
+        version = self.version()
+        enough = len(version.small) >= MERGED_PARTS
+        if enough or len(version.small) > 1 and not version.layers:
             self.index_ids()
+        if enough:
             self.merge_parts()
 
 

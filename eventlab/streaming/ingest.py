@@ -243,7 +243,6 @@ def start_ingest_stream(
     state = StreamState(wh, aggregates)
     if state.active:
         state.seed()
-    wh.log.index_ids()
     stream = stream_key(checkpoint)
 
     def run_epoch(batch: DataFrame, epoch: int) -> None:
