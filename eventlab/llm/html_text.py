@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Elements whose content is never text.
-SILENT = {"script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "head", "select", "textarea", "button"}
+SILENT = {"title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "head", "select", "textarea", "button"}
 #: Elements that stay within a block.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -33,6 +33,15 @@ AROUND_NAMES = re.compile(
     r"|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|popup|modal|overlay|login|signup|search|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Whole names of parts that readers or advertisers write, or that ask for
+#: consent.  Unlike the words above, no wrapper of an article is called so.
+FOREIGN_NAMES = re.compile(
+    r"(?:^|\s)(?:comments?|comments?[_-](?:list|area|body|content|section|text|thread|wrap|wrapper)|comment-\d+|respond|replies|disqus\w*"
+    r"|ads?|ads?[_-]\w+|advert\w*|sponsor(?:ed)?|promo(?:tion)?|(?:cookies?|consent|gdpr)(?:[_-]\w+)*|notice|newsletter(?:[_-]\w+)*)(?:$|\s)",
+    re.IGNORECASE,
+)
+#: Elements of a head.  Any other one ends it, as its tags may be left out.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 #: An element that an end tag or a sibling closes although its own end tag is missing.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -72,13 +81,14 @@ class _Blocks(HTMLParser):
                 self.parts.append(" ")
             return
         self.end_block()
-        if tag == "body":  # a head without end tag ends here
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:  # a head without end tag ends here
             self.open, self.silent = [], 0
         while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
             self.open.pop()
         _, around, named, article = self.open[-1] if self.open else ("", False, False, False)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        around = around or tag in AROUND or (tag == "header" and not article)
+        foreign = tag not in ("html", "body", "main") and bool(FOREIGN_NAMES.search(names))
+        around = around or tag in AROUND or (tag == "header" and not article) or foreign
         # What a wrapper is called says nothing about an article or a headline in it.
         named = tag not in ("body", "article", "main", "h1") and (named or bool(AROUND_NAMES.search(names)))
         self.open.append((tag, around, named, article or tag in ("article", "main")))

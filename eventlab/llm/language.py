@@ -8,7 +8,6 @@ penalty, so a few foreign words don't make a text bilingual.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ BLOCK_BYTES = 1 << 20
 PENALTY = 0.02
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _bytes = np.arange(256)
 #: Letters keep their byte; everything else in ASCII is a gap.
 _FOLDED = np.where((_bytes >= 128) | ((_bytes >= 97) & (_bytes <= 122)), _bytes, 32).astype(np.uint32)
@@ -89,7 +87,7 @@ def detect(text: str | None, languages: list[str], model: np.ndarray) -> tuple[s
     A text without letters, NULL, or a model without languages gives ``und``
     with share 0.  Equal shares go to the language first in the alphabet.
     """
-    if not languages or not text or not _LETTER.search(text):
+    if not languages or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, []
     counts = trigram_counts(text)
     at = np.flatnonzero(counts)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from eventlab.llm.tables import written
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
-#: Counted pieces of text that a worker remembers.
-REMEMBERED = 400_000
+#: Counted pieces of text that a worker remembers, and their largest length:
+#: where words have no spaces between them, a piece can be a whole text.
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 #: Between a character that is no white space and a space.
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
 
@@ -57,12 +58,15 @@ def _json_counter(model: bytes) -> Callable[[list[str]], list[int]]:
                 totals += encoded([text])
                 continue
             pieces = _BEFORE_WORD.split(text)
+            long = [p for p in pieces if len(p) > REMEMBERED_LENGTH]
+            if long:
+                pieces = [p for p in pieces if len(p) <= REMEMBERED_LENGTH]
             if new := [p for p in set(pieces) if p not in known]:
                 if len(known) > REMEMBERED:
                     known.clear()
                     new = list(set(pieces))
                 known.update(zip(new, encoded(new)))
-            totals.append(sum(map(known.__getitem__, pieces)))
+            totals.append(sum(map(known.__getitem__, pieces)) + sum(encoded(long)))
         return totals
 
     return count

@@ -188,3 +188,33 @@ def test_token_counts_equal_the_librarys(spark, file):
         found = {r.doc_id: r.n_tokens for r in tokens.count_tokens(docs, path, cache).collect()}
         assert [found[i] for i in range(len(texts))] == expected
         assert tokens.read_cache(spark, cache).count() == 6  # one for each distinct text, and none anew
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article><p>{story}</p><div class='comments'><p>{other}</p></div></article>",
+    "<body><article><p>{story}</p></article><div id='comments'><p>{other}</p><p>{other}</p></div>",
+    "<body><article><p>{story}</p></article><ol class='comment-list'><li><article class='comment-body'><p>{other}</p></article></ol>",
+    "<body><article><p>{story}</p><div class='advert'>{other}</div></article>",
+    "<body><div class='cookie-notice'><p>{other}</p></div><div><p>{story}</p></div>",
+    "<html><head><title>{other}</title><meta charset=utf8><p>{story}</p>",
+    "<title>{other}</title><p>{story}</p>",
+    "<body><div class='content-sidebar-wrap has-comments'><article><p>{story}</p></article></div>",
+])
+def test_long_comments_adverts_and_notices_are_no_story(page):
+    story, other = " ".join(["story"] * 80), " ".join(["other"] * 80)
+    assert html_text.main_text(page.format(story=story, other=other)) == story
+
+
+def test_digits_and_signs_are_no_letters():
+    model = np.log(np.full((1, language.BUCKETS), 1 / language.BUCKETS))
+    assert [language.detect(t, ["en"], model)[0] for t in ("½ ² 12 ①", "ª", "x½")] == ["und", "en", "en"]
+
+
+def test_words_without_spaces_are_counted_but_not_remembered(spark):
+    texts = ["字" * 5000 + " end", "x" * 300, "a b", "字" * 5000 + " end"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    expected = [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False)) for t in texts]
+    found = tokens.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, work_folder(spark, "counts"))
+    assert [r.n_tokens for r in found.orderBy("doc_id").collect()] == expected
