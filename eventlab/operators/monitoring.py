@@ -16,10 +16,11 @@ from eventlab.functions.hashing import bucket
 from eventlab.functions.numeric import chi_square_tail, critical_value, two_sided_p
 from eventlab.operators.analysis import (
     CONTROL, CONVERSION_EVENT, LEVEL, MIN_SAMPLE_SIZE, TREATMENT, VARIANT_KEYS, analyze_pairs, arm_counts, arm_users,
-    assigned_users, decide, pair_variants,
+    assigned_users, decide, pair_variants, tested_pairs,
 )
 from eventlab.operators.experiments import VALID_ARMS_SQL, VALIDATE_EXPERIMENTS_SQL, pick_arm, prepared_experiments
 from eventlab.operators.staging import EXTRACT_ASSIGNMENTS_SQL, decimal_or_null, with_properties
+from eventlab.session import checkpoint_root
 
 #: Below this p-value, users do not split as the weights promise.
 MISMATCH_BELOW = 0.05
@@ -124,6 +125,45 @@ def revenue_results(
         *[F.when(gated, 0.0).otherwise(F.round(c, 6)).alias(c) for c in ("ci_lower", "ci_upper")], "decision", "reason_code")
 
 
+def false_discovery_rates(tests: DataFrame) -> DataFrame:
+    """``p_value`` with ``adjusted_p``, one row per distinct p-value of ``tests``.
+
+    The adjusted value is the smallest p x tests / (tests with at most p) over all
+    p-values from this one up (Benjamini and Hochberg).  Ranks are summed within
+    ranges of p-values and then over the ranges, so no task sees all tests.
+    """
+    checkpoint_root(tests.sparkSession)
+    values = tests.groupBy("p_value").agg(F.count("*").alias("n"))
+    values = values.repartitionByRange("p_value").withColumn("range", F.spark_partition_id()).checkpoint()
+    ranges = Window.orderBy("range")  # one row per range
+    before = values.groupBy("range").agg(F.sum("n").alias("own")).select(
+        "range", (F.sum("own").over(ranges) - F.col("own")).alias("below"),
+        F.sum("own").over(Window.partitionBy()).alias("tests"))
+    within = Window.partitionBy("range").orderBy("p_value")
+    ranked = values.join(F.broadcast(before), "range").withColumn("rank", F.col("below") + F.sum("n").over(within))
+    scaled = ranked.withColumn("scaled", F.col("p_value") * F.col("tests") / F.col("rank"))
+    later = scaled.groupBy("range").agg(F.min("scaled").alias("own")).select(
+        "range", F.min("own").over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    lowest = F.min("scaled").over(within.rowsBetween(0, Window.unboundedFollowing))
+    return scaled.withColumn("lowest", lowest).join(F.broadcast(later), "range").select(
+        "p_value", F.least("lowest", "later").alias("adjusted_p"))
+
+
+def adjusted_decisions(pairs: DataFrame, level: float = LEVEL, min_sample_size: int = MIN_SAMPLE_SIZE) -> DataFrame:
+    """Decisions on many experiments at once, of which few are flukes.
+
+    P-values are adjusted over all experiments with enough users in both arms;
+    the others have none and take no part.
+    """
+    tested = tested_pairs(pairs, level)
+    enough = (F.col("control_users") >= min_sample_size) & (F.col("treatment_users") >= min_sample_size)
+    rates = false_discovery_rates(tested.where(enough)).withColumnRenamed("p_value", "_p")
+    adjusted = tested.join(rates, enough & (F.col("p_value") == F.col("_p")), "left")
+    decided = decide(adjusted.withColumn("is_significant", F.col("adjusted_p") < 1.0 - level), level, min_sample_size)
+    return decided.select(
+        "experiment_id", F.round("p_value", 6).alias("p_value"), F.round("adjusted_p", 6).alias("adjusted_p"), "decision", "reason_code")
+
+
 def audit_assignments(assignments: DataFrame, defs: DataFrame) -> DataFrame:
     """Assignment rows that the registry or the stable hash contradicts.
 

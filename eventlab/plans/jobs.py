@@ -136,6 +136,11 @@ def bayesian_results(spark, data_dir):
     return monitoring.bayesian_results(analysis.pair_variants(_tallies(spark, data_dir)))
 
 
+def adjusted_decisions(spark, data_dir):
+    """Every experiment of the tallies decided with p-values adjusted for testing all."""
+    return monitoring.adjusted_decisions(analysis.pair_variants(_tallies(spark, data_dir)))
+
+
 # ------------------------------------------------------ experiments on the log
 
 def log_variant_counts(log: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ import statistics
 import numpy as np
 import pytest
 
-from eventlab.operators import engagement, monitoring, staging
+from eventlab.operators import analysis, engagement, monitoring, staging
 from eventlab.plans import jobs
-from eventlab.sources.tables import EVENT_LOG
-from eventlab.sources.tables import read_table
+from eventlab.sources.tables import EVENT_LOG, read_table
 
 START = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 STEPS = ("page_view", "signup", "purchase")
@@ -59,3 +58,23 @@ def test_revenue_per_user(spark, sf0001):
             error = math.sqrt(statistics.variance(c) / len(c) + statistics.variance(t) / len(t))
             assert r.p_value == pytest.approx(math.erfc(abs(d) / error / math.sqrt(2)) if error else 1, abs=2e-6)
             assert r.ci_upper == pytest.approx(d + 1.959963984540054 * error, abs=2e-6)
+
+
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_adjusted_decisions(spark, request, data):
+    folder = request.getfixturevalue(data)
+    pairs = analysis.pair_variants(analysis.distinct_arms(read_table(spark, folder, "arm_tallies")))
+    tested = {r.experiment_id: r for r in analysis.tested_pairs(pairs).collect()}
+    p = {e: r.p_value for e, r in tested.items() if min(r.control_users, r.treatment_users) >= 100}
+    scaled = {v: v * len(p) / sum(q <= v for q in p.values()) for v in set(p.values())}
+    plain = {r.experiment_id: r.decision for r in analysis.ship_decision(pairs).collect()}
+    found = jobs.adjusted_decisions(spark, folder).collect()
+    assert len(found) == len(tested) and {r.experiment_id for r in found} == set(tested)
+    for r in found:
+        if r.experiment_id not in p:
+            assert r.adjusted_p is None and r.reason_code == "insufficient_sample"
+            continue
+        expected = min(s for v, s in scaled.items() if v >= p[r.experiment_id])
+        assert r.adjusted_p == pytest.approx(expected, abs=2e-6) and r.adjusted_p >= r.p_value
+        assert (r.reason_code != "not_significant") == (expected < 0.05)
+        assert r.decision != "SHIP" or plain[r.experiment_id] == "SHIP"
