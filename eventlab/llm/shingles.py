@@ -77,6 +77,15 @@ def word_hashes(text: str | None, separators: np.ndarray = SPACES) -> np.ndarray
     return np.concatenate(found)
 
 
+def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """One hash for every ``n`` neighbouring words, with ``n`` below five."""
+    places = len(words) - n + 1
+    total = np.full(max(places, 0), n, np.uint64)
+    for i in range(n if places > 0 else 0):
+        total = total + words[i : places + i] * _PLACES[i]
+    return mix(total)
+
+
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """The distinct shingles of a word sequence, sorted.
 
@@ -87,7 +96,7 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     if n == 0:
         return words
     if n < WORDS:
-        return mix(np.array([(words * _PLACES[:n]).sum(dtype=np.uint64) + np.uint64(n)], np.uint64))
+        return sequence_hashes(words, n)
     total = words[: n - WORDS + 1] * _PLACES[0]
     for i in range(1, WORDS):
         total = total + words[i : n - WORDS + 1 + i] * _PLACES[i]
