@@ -3,7 +3,8 @@
 The comment at the head of a file, and the whole text of a licence file, are
 compared with full licence texts and usual headers by the cosine of their
 TF-IDF vectors.  Where these tell nothing, each line is compared with short
-notices.  A file without a notice of its own takes the licence of the licence
+notices.  A line that declares an SPDX identifier needs no comparison.  A
+file without a notice of its own takes the licence of the licence
 file in its nearest directory upwards.
 """
 
@@ -66,6 +67,9 @@ OWN_LICENCE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 #: The comment at the head of a file.
 HEADER = r"^\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\")|^(?:\s*+(?:#|//|--|;|%)[^\n]*+\n?+)++"
 
+#: A declared licence, as in "SPDX-License-Identifier: MIT OR Apache-2.0".
+DECLARED = r"SPDX-License-Identifier:[ \t]*+\(?([A-Za-z0-9.+-]++(?: (?:AND|OR|WITH) [A-Za-z0-9.+-]++)*+)"
+
 _GAPS = r"[^\p{L}\p{N}]+"
 
 
@@ -116,8 +120,10 @@ def notices(files: DataFrame, least: float = SIMILAR) -> DataFrame:
     """``path``, ``licence`` and ``score`` of the best notice in each file that has one.
 
     ``files`` has ``path`` and ``text``.  A header or licence file that is
-    similar to a template as a whole counts before single lines, and reserved
-    rights only where nothing else is found, as most licences reserve some.
+    similar to a template as a whole counts before single lines, and an SPDX
+    identifier, the first if there are several, counts like an equal header.
+    Its endings ``-only`` and ``-or-later`` are left out.  Reserved
+    rights count only where nothing else is found, as most licences reserve some.
     Terms that no template has weigh as much as a term never seen.  If two
     templates are equally similar, the licence first in the alphabet counts.
     """
@@ -160,7 +166,11 @@ def notices(files: DataFrame, least: float = SIMILAR) -> DataFrame:
     cosines = dots.join(lengths, key).select(*key, licence.alias("licence"), F.round(F.col("dot") / F.col("length"), 6).alias("score"))
     order = F.struct((F.col("licence") == "proprietary").alias("reserved"), (~F.col("whole")).alias("single"), (-F.col("score")).alias("score"), "licence")
     scored = cosines.where(F.col("score") >= least).groupBy(key).agg(F.min(order).alias("best"))
-    best = lines.join(scored, key).groupBy("path").agg(F.min("best").alias("best"))
+    identifier = F.regexp_replace(F.regexp_extract("text", DECLARED, 1), r"-(only|or-later)\b", "")
+    declared = files.where(F.col("text").contains("SPDX-License-Identifier:")).select("path", identifier.alias("licence")).where("licence <> ''")
+    equal = F.struct(F.lit(False).alias("reserved"), F.lit(False).alias("single"), F.lit(-1.0).alias("score"), "licence")
+    found = lines.join(scored, key).select("path", "best").unionByName(declared.select("path", equal.alias("best")))
+    best = found.groupBy("path").agg(F.min("best").alias("best"))
     return best.select("path", "best.licence", (-F.col("best.score")).alias("score"))
 
 
