@@ -8,6 +8,7 @@ domain match the targets.  Everything runs on column expressions.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -18,14 +19,19 @@ from eventlab.llm.tables import free_name, written
 
 #: Labelled documents that the classifier learns from, at most.
 LABELLED = 5000
-#: Words that it looks for.
-TELLING_WORDS = 256
+#: How far a word's counts must be from chance for the classifier to look for it: with
+#: three domains, one of 100,000 words that tell nothing gets there.
+TELLING = 23.0
 #: Labelled documents that must hold such a word.
 LEAST_SEEN = 5
 #: How strongly the words' weights are drawn towards 0.
 SHRINK = 1.0
-#: Rounds of projected gradient, and the share of all tokens by which a domain may miss.
-ROUNDS, TOLERANCE = 25, 0.002
+#: Share of all tokens by which a domain may miss its target.
+TOLERANCE = 0.002
+#: Change of all domains' shares in a round that counts as none.
+STILL = TOLERANCE / 20
+
+_log = logging.getLogger(__name__)
 
 
 def words() -> Column:
@@ -75,7 +81,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> t
     # How far the word's counts are from those of a word that tells nothing.
     expected = [F.col("all") * size / sum(n) for size in n]
     surprise = sum((F.pow(F.col(f"n{k}") - e, 2) / (e + 1) for k, e in enumerate(expected)), F.lit(0.0))
-    telling = seen.where(F.col("all") >= LEAST_SEEN).orderBy(surprise.desc(), "word").limit(TELLING_WORDS).collect()
+    telling = seen.where((F.col("all") >= LEAST_SEEN) & (surprise >= TELLING)).orderBy("word").collect()
     places = {row.word: i for i, row in enumerate(telling)}
     found = F.array_sort(F.array_intersect("words", F.array(*map(F.lit, places)).cast("array<string>")))
     rows = sorted((domains.index(r.domain), r.words) for r in texts.select("domain", found.alias("words")).collect())
@@ -129,25 +135,36 @@ def _rate(posteriors: Column, steps: list[list[float]]) -> Column:
     )))
 
 
-def _fit_steps(scored: DataFrame, targets: dict[str, float]) -> list[list[float]]:
-    """Steps of the projected gradient that lead to the targets.
+def _fit_steps(scored: DataFrame, targets: dict[str, float]) -> tuple[list[list[float]], float]:
+    """Steps of the projected gradient that lead to the targets, and the
+    greatest share of all tokens by which a domain still misses its own.
 
     Each round sums the expected tokens of each domain over all documents and
-    keeps only these sums.  The squared misses are weighted by the domains'
-    own sizes, so small domains converge as fast as large ones.
+    keeps only these sums.  The squared misses are weighted by how much the
+    domains overlap, so small and similar domains converge as fast as others.
     """
-
-    def expected(rate: Column) -> list[float]:
-        sums = [F.sum(rate * F.col("n_tokens") * F.col("posteriors")[k]) for k in range(len(targets))]
-        row = scored.agg(F.sum("n_tokens"), *sums).first()
-        return [(x or 0.0) / (row[0] or 1) for x in row[1:]]
-
-    shares = now = expected(F.lit(1.0))
-    steps: list[list[float]] = []
-    while len(steps) < ROUNDS and max(abs(x - t) for x, t in zip(now, targets.values())) > TOLERANCE:
-        steps.append([1.5 * (x - t) / max(s, 1e-6) for x, t, s in zip(now, targets.values(), shares)])
-        now = expected(_rate(F.col("posteriors"), steps))
-    return steps
+    own, domains = F.col("posteriors"), range(len(targets))
+    goal = np.array(list(targets.values()))
+
+    def shares(weights: list[Column]) -> np.ndarray:
+        row = scored.agg(F.sum("n_tokens"), *(F.sum(w * F.col("n_tokens")) for w in weights)).first()
+        return np.array([x or 0.0 for x in row[1:]]) / (row[0] or 1)
+
+    def missed(steps: list[list[float]]) -> np.ndarray:
+        rate = _rate(own, steps)
+        return shares([rate * own[k] for k in domains]) - goal
+
+    miss, steps = missed([]), []
+    scale = 1 / np.sqrt(np.maximum(miss + goal, 1e-6))
+    overlap = shares([own[j] * own[k] for j in domains for k in domains]).reshape(len(goal), len(goal))
+    # Domains that no document tells apart are moved together.
+    weights = 1.5 * np.linalg.pinv(overlap * np.outer(scale, scale), rcond=1e-3, hermitian=True) * np.outer(scale, scale)
+    change = np.inf
+    while np.abs(miss).max() > TOLERANCE and change > STILL:
+        steps.append((weights @ miss).tolist())
+        before, miss = miss, missed(steps)
+        change = np.abs(miss - before).max()
+    return steps, float(np.abs(miss).max())
 
 
 def _scored(docs: DataFrame, start: list[float], weights: dict[str, list[float]]) -> DataFrame:
@@ -155,25 +172,31 @@ def _scored(docs: DataFrame, start: list[float], weights: dict[str, list[float]]
 
 
 def fit_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``posteriors`` and ``rate`` of each document.
+    """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``target_miss`` of each document.
 
     ``targets`` gives each domain its share of all tokens.  Rates start at 1
     and are never negative.  Rounds end when every domain is within
-    ``TOLERANCE`` of its target, or after ``ROUNDS``.  A document without
-    text has no tokens, and the rate of a text without telling words.
+    ``TOLERANCE`` of its target, or when they change nothing any more, as with
+    a domain that no document belongs to.  ``target_miss``, the same in all
+    rows, is the share of all tokens by which the worst domain misses then.  A
+    document without text has no tokens, and the rate of a text without telling words.
     """
     scored = _scored(docs, *learn_domains(docs, labelled, list(targets)))
-    return scored.withColumn("rate", _rate(F.col("posteriors"), _fit_steps(scored, targets)))
+    steps, miss = _fit_steps(scored, targets)
+    return scored.withColumn("rate", _rate(F.col("posteriors"), steps)).withColumn("target_miss", F.lit(miss))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """``docs`` with each row as often as its rate says; see :func:`fit_rates`.
 
     The whole part of a rate gives that many copies.  A hash of the row
-    decides on one more, with the chance that the rest gives.
+    decides on one more, with the chance that the rest gives.  A warning is
+    logged if the documents can't meet the targets.
     """
     model = learn_domains(docs, labelled, list(targets))
-    steps = _fit_steps(_scored(docs, *model), targets)
+    steps, miss = _fit_steps(_scored(docs, *model), targets)
+    if miss > TOLERANCE:
+        _log.warning("a domain misses its target by %.4f of all tokens", miss)
     name = free_name(docs, "mixing")
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     copies = F.floor(_rate(domain_scores(*model)["posteriors"], steps) + 1 - chance).cast("int")
