@@ -125,4 +125,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     chosen = texts.join(missing, (F.col("content_digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     counted = chosen.select("text", "content_digest").mapInArrow(lambda rows: _encode(rows, model, kind), "content_digest binary, n_tokens long")
     counted.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)
-    return measured.join(stored(), "content_digest").select("doc_id", "n_bytes", "n_tokens")
+    # Written first, the counts leave Spark free to split the join of a text that many rows share.
+    return measured.join(written(stored(), "counts"), "content_digest").select("doc_id", "n_bytes", "n_tokens")
