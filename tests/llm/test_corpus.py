@@ -54,6 +54,19 @@ def test_items_are_found_exactly_where_enough_of_them_is(spark):
     assert decontaminate.find_test_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_texts(spark):
+    texts = ["Say: why is it so? " * 300, "it is so", "so", "so it", None, "why, is", "is it why so it is"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "Why is it so?"), (2, "it so"), (3, "so"), (4, "so it"), (4, "so it"), (5, "never seen")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    words = [decontaminate._words(t).tolist() for t in texts]
+    inside = lambda own, text: any(text[i : i + len(own)] == own for i in range(len(text) - len(own) + 1))
+    expected = sorted((d, i) for d, text in enumerate(words) for i, item in items if inside(decontaminate._words(item).tolist(), text))
+    found = decontaminate.find_test_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == expected and (0, 1) in expected and (6, 4) in expected
+    assert {r.doc_id for r in decontaminate.without_test_items(docs, benchmark).collect()} == {1, 4, 5, 6}
+
+
 def test_languages_of_plain_mixed_and_odd_texts(spark):
     english, german = "the cat sat on the mat and then went home ", "der hund lief durch den wald und schlief dann ein "
     rows = [(english * 5, "en"), (german * 5, "de"), (None, "de"), ("text", None)]
@@ -88,6 +101,14 @@ def test_rates_bring_the_domains_to_their_targets(spark):
     mixed = mixing.mix(docs, labels, targets)
     assert mixed.columns == docs.columns and 330 < mixed.count() < 470
     assert mixing.fit_rates(docs.limit(0), labels, targets).count() == 0
+    assert (rates.target_miss <= mixing.TOLERANCE).all()
+
+
+def test_targets_out_of_reach_end_the_fit_and_are_told(spark):
+    docs = spark.createDataFrame([(1, "calm prose"), (2, "calm prose too"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, "good"), (2, "good")], "doc_id long, domain string")
+    rates = mixing.fit_rates(docs, labels, {"good": 0.2, "bad": 0.8}).toPandas()
+    assert len(rates) == 3 and rates.target_miss.min() > 0.1 and (rates.rate >= 0).all()
 
 
 def test_harmless_documents_are_not_taken_for_toxic_ones(spark):
@@ -159,6 +180,16 @@ def test_licences_are_found_and_inherited(spark):
     assert found["a/b/d.py"] == ("Apache-2.0", "a/b/d.py") and found["e.py"] == found["f/g.py"] == found[None] == (None, None)
 
 
+def test_declared_identifiers_are_read(spark):
+    rows = [
+        ("a/x.c", "// SPDX-License-Identifier: MIT\nint x;"), ("a/y.py", "# Copyright A. Name. All rights reserved.\n# SPDX-License-Identifier: GPL-2.0-or-later\n"),
+        ("a/z.rs", "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */"), ("a/LICENSE", "Released under the ISC License."),
+        ("a/own.h", "SPDX-License-Identifier: Zlib"), ("a/none.h", "SPDX-License-Identifier: \nint y;"),
+    ]
+    found = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"a/x.c": "MIT", "a/y.py": "GPL-2.0", "a/z.rs": "MIT OR Apache-2.0", "a/LICENSE": "ISC", "a/own.h": "Zlib", "a/none.h": "ISC"}
+
+
 def test_whole_headers_and_licence_files_tell_near_relatives_apart(spark):
     texts = {f"{i}/{name}": text for i, (name, text, full) in enumerate(licenses._templates()) if full}
     gpl = licenses.GNU_HEADER.format(name="", version="2", what="program")
