@@ -131,6 +131,8 @@ def false_discovery_rates(tests: DataFrame) -> DataFrame:
     The adjusted value is the smallest p x tests / (tests with at most p) over all
     p-values from this one up (Benjamini and Hochberg).  Ranks are summed within
     ranges of p-values and then over the ranges, so no task sees all tests.
+    Minima from a row up run from the largest p-value down: Spark carries a minimum
+    on over the rows before, but would compute one over the rows after anew for each row.
     """
     checkpoint_root(tests.sparkSession)
     values = tests.groupBy("p_value").agg(F.count("*").alias("n"))
@@ -143,8 +145,9 @@ def false_discovery_rates(tests: DataFrame) -> DataFrame:
     ranked = values.join(F.broadcast(before), "range").withColumn("rank", F.col("below") + F.sum("n").over(within))
     scaled = ranked.withColumn("scaled", F.col("p_value") * F.col("tests") / F.col("rank"))
     later = scaled.groupBy("range").agg(F.min("scaled").alias("own")).select(
-        "range", F.min("own").over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
-    lowest = F.min("scaled").over(within.rowsBetween(0, Window.unboundedFollowing))
+        "range", F.min("own").over(Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)).alias("later"))
+    falling = Window.partitionBy("range").orderBy(F.desc("p_value"))
+    lowest = F.min("scaled").over(falling.rowsBetween(Window.unboundedPreceding, 0))
     return scaled.withColumn("lowest", lowest).join(F.broadcast(later), "range").select(
         "p_value", F.least("lowest", "later").alias("adjusted_p"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import statistics
 
 import numpy as np
@@ -78,3 +79,14 @@ def test_adjusted_decisions(spark, request, data):
         assert r.adjusted_p == pytest.approx(expected, abs=2e-6) and r.adjusted_p >= r.p_value
         assert (r.reason_code != "not_significant") == (expected < 0.05)
         assert r.decision != "SHIP" or plain[r.experiment_id] == "SHIP"
+
+
+def test_rates_of_many_different_p_values(spark):
+    """No minimum is computed anew for each row; that takes hours for millions of p-values."""
+    p = np.sort(np.random.default_rng(3).random(5000)) ** 2
+    found = monitoring.false_discovery_rates(spark.createDataFrame([(float(v),) for v in p], "p_value double"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert not re.search(r"rowframe, (?!unboundedpreceding)[^,]*, unboundedfollowing", plan)
+    rates = dict(map(tuple, found.collect()))
+    expected = np.minimum.accumulate((p * len(p) / np.arange(1, len(p) + 1))[::-1])[::-1]
+    assert [rates[v] for v in p] == pytest.approx(list(expected))
