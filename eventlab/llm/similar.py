@@ -39,7 +39,11 @@ MISS = 1e-9
 #: Size ranges that start below this have parity sketches.
 PARITY_UP_TO = 60
 #: Sets with a common key that are compared by sketch; more are tied together unseen.
-COMPARED = 4096
+#: Comparing sketches is far cheaper than searching the neighbourhood they would make.
+COMPARED = 32768
+#: Lowest bits of a key: whether its set is small, and the number of the size range (0 if too high).
+KIND_BITS = 5
+DEALT = ("class_key", "set_key", "sketch", "sketch_2", "parity", "parity_2")
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -102,9 +106,8 @@ def class_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray
         ends = np.append(edges[1:], size)
         filled = ends > edges
         found = mix(sums[ends] - sums[edges] + np.arange(m, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at))
-        # The lowest bit of a key tells the kind of its sketches.
         small = bounds[at] <= PARITY_UP_TO
-        found = (found & ~np.uint64(1)) | np.uint64(small)
+        found = found >> np.uint64(KIND_BITS) << np.uint64(KIND_BITS) | np.uint64(2 * at + small if 2 * at < 1 << KIND_BITS else 0)
         keys.append(found if m - filled.sum() >= many_empty[at] else found[filled])
         sketches.append(np.repeat(_sketch(shingles, small)[:, None], len(keys[-1]), axis=1))
         at += 1
@@ -112,26 +115,45 @@ def class_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray
 
 
 def _sketch(shingles: np.ndarray, small: bool) -> np.ndarray:
-    """Two 64-bit numbers that differ in few bits for linked sets.
+    """128 bits, as two numbers, of which few differ for linked sets.
 
     Small sets: the parity of the elements hashed to each bit, so the bits
     differ in no more places than the sets do.  Others: one bit of the first
     element from each of 128 places in the hash range.
     """
     if small:
-        return np.array([np.bitwise_xor.reduce(np.uint64(1) << (shingles >> np.uint64(shift) & np.uint64(63))) for shift in (0, 6)])
+        bits, upper = np.uint64(1) << (shingles & np.uint64(63)), (shingles & np.uint64(64)) > 0
+        return np.array([np.bitwise_xor.reduce(bits[half]) for half in (~upper, upper)], np.uint64)
     firsts = np.searchsorted(shingles, np.arange(128, dtype=np.uint64) << np.uint64(57))
     return np.packbits(mix(shingles[firsts % len(shingles)]) & np.uint64(1)).view(np.uint64)
 
 
-def _most_apart(small: bool, percent: int) -> int:
-    """Places in which the sketches of two linked sets differ at most."""
+def _most_apart(small: bool, percent: int, at: int | None = None) -> int:
+    """Places in which the sketches of two linked sets differ at most, when the
+    larger set is in size range ``at`` (by default the last with parity sketches)."""
     if small:
-        return 2 * (2 * int(1.6 * PARITY_UP_TO) * (100 - percent) // (100 + percent))
+        bounds = _size_ranges(percent)[0]
+        high = bounds[np.searchsorted(bounds, PARITY_UP_TO, "right") if at is None else at + 1]
+        return int(2 * (high - 1) * (100 - percent) // (100 + percent))
     share = (100 - percent) / 200
     return int(128 * share + 9 * np.sqrt(128 * share * (1 - share)))
 
 
+@functools.cache
+def _limits(percent: int) -> np.ndarray:
+    """For each value of a key's lowest bits, how far its sketches and the parities
+    of two linked sets are apart at most."""
+    kinds = range(1 << KIND_BITS)
+    parity = [_most_apart(True, percent, kind >> 1) if kind else 128 for kind in kinds]
+    return np.array([[parity[kind] if kind & 1 else _most_apart(False, percent) for kind in kinds], parity])
+
+
+def _alike(a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Whether both the sketches and the parities of sets are near enough for a link."""
+    apart = np.bitwise_count(a ^ b)
+    return (apart[0] + apart[1] <= limits[0]) & (apart[2] + apart[3] <= limits[1])
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(word_hashes(t)) for t in batch.column("text").to_pylist()]
@@ -152,11 +174,12 @@ def _deal(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
                 seen.add(owner)
                 found, sketch = class_keys(shingles, percent)
                 keys.append(found)
-                sketches.append(sketch)
+                # Larger sets that share a passage may have like sketches, but not like parities too.
+                sketches.append(np.concatenate((sketch, np.repeat(_sketch(shingles, True)[:, None], len(found), axis=1))))
                 owners.append(np.full(len(found), owner, np.int64))
         if keys:
             columns = (np.concatenate(keys).view(np.int64), np.concatenate(owners), *np.concatenate(sketches, axis=1).view(np.int64))
-            yield pa.record_batch(dict(zip(("class_key", "set_key", "sketch", "sketch_2"), map(pa.array, columns))))
+            yield pa.record_batch(dict(zip(DEALT, map(pa.array, columns))))
 
 
 def _tie(keys: np.ndarray, sets: np.ndarray, sketches: np.ndarray, percent: int) -> list[np.ndarray]:
@@ -164,12 +187,12 @@ def _tie(keys: np.ndarray, sets: np.ndarray, sketches: np.ndarray, percent: int)
     sketches = sketches.view(np.uint64)  # of a negative number, numpy counts other bits
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(starts, len(keys)))
-    limits = np.where(keys & 1, _most_apart(True, percent), _most_apart(False, percent))
+    limits = _limits(percent)[:, keys & (1 << KIND_BITS) - 1]
     two = starts[sizes == 2]
-    near = two[np.bitwise_count(sketches[:, two] ^ sketches[:, two + 1]).sum(axis=0) <= limits[two]]
+    near = two[_alike(sketches[:, two], sketches[:, two + 1], limits[:, two])]
     pairs = [np.stack((sets[near], sets[near + 1]))]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-        own, marks, limit = sets[start : start + size], sketches[:, start : start + size], limits[start]
+        own, marks, limit = sets[start : start + size], sketches[:, start : start + size], limits[:, start, None]
         if size > COMPARED:
             pairs.append(np.stack((own[1:], np.full(size - 1, own[0]))))
             continue
@@ -178,7 +201,7 @@ def _tie(keys: np.ndarray, sets: np.ndarray, sketches: np.ndarray, percent: int)
             if not frontier:
                 frontier, left = [left[0]], left[1:]
             at = frontier.pop()
-            near = np.bitwise_count(marks[:, left] ^ marks[:, at, None]).sum(axis=0) <= limit
+            near = _alike(marks[:, left], marks[:, at, None], limit)
             if near.any():
                 pairs.append(np.stack((own[left[near]], np.full(near.sum(), own[at]))))
                 frontier += left[near].tolist()
@@ -188,7 +211,7 @@ def _tie(keys: np.ndarray, sets: np.ndarray, sketches: np.ndarray, percent: int)
 
 def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of sets from rows sorted by key; a key may go on in the next batch."""
-    rest = np.empty((4, 0), np.int64)
+    rest = np.empty((len(DEALT), 0), np.int64)
     for batch in itertools.chain(batches, [None]):
         if batch is None:
             whole, rest = rest, None
@@ -196,6 +219,8 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             rows = np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
             last = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             whole, rest = rows[:, :last], rows[:, last:]
+        # Copies of one text give equal rows, of which one is enough.
+        whole = whole[:, np.append(True, (whole[:2, 1:] != whole[:2, :-1]).any(axis=0))[: whole.shape[1]]]
         if whole.shape[1]:
             pairs = np.unique(np.concatenate(_tie(whole[0], whole[1], whole[2:], percent), axis=1), axis=1)
             yield pa.record_batch({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
@@ -203,8 +228,7 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
 def _neighbours(texts: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets; linked sets are tied together by them."""
-    dealt = texts.mapInArrow(lambda rows: _deal(rows, percent), "class_key long, set_key long, sketch long, sketch_2 long")
-    # Equal rows stand for copies of one text.
+    dealt = texts.mapInArrow(lambda rows: _deal(rows, percent), ", ".join(f"{c} long" for c in DEALT))
     by_key = dealt.repartition("class_key").sortWithinPartitions("class_key", "set_key")
     return by_key.mapInArrow(lambda rows: _meet(rows, percent), "a long, b long").where("a <> b")
 

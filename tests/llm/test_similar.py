@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlab.llm import similar
@@ -89,6 +90,18 @@ def test_barely_similar_sets_share_a_key_and_have_like_sketches(size):
         assert (apart <= np.where(shared & np.uint64(1), similar._most_apart(True, 80), similar._most_apart(False, 80))).any()
 
 
+@pytest.mark.parametrize("size", [15, 60, 110])
+def test_texts_that_share_one_passage_are_not_neighbours(size):
+    """Made-up texts of which half the words are common to all."""
+    r = random.Random(size)
+    words = lambda n: ["".join(r.choices("abcdefgh", k=5)) for _ in range(n)]
+    passage = words(size // 2 + 4)
+    texts = [" ".join(passage + words(size - size // 2)) for _ in range(400)]
+    dealt = pa.Table.from_batches(similar._deal(iter([pa.record_batch({"text": texts})]), 80)).sort_by([("class_key", "ascending"), ("set_key", "ascending")])
+    pairs = pa.Table.from_batches(similar._meet(dealt.combine_chunks().to_batches(), 80))
+    assert len({(a, b) for a, b in zip(*(c.to_pylist() for c in pairs.columns)) if a != b}) < 40
+
+
 @pytest.mark.parametrize("size, percent", [(70_000, 80), (200_000, 80), (400_000, 90), (1_000_000, 80), (1_000_000, 95)])
 def test_very_large_similar_sets_share_a_key(size, percent):
     r = np.random.default_rng(size)
