@@ -230,6 +230,7 @@ def start_ingest_stream(
     now: dt.datetime | None = None,
     aggregates: Iterable[str] = (),
     files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -238,7 +239,10 @@ def start_ingest_stream(
 
     ``now`` fixes the run time used for defaults and the future-time rule
     (the wall clock of each micro-batch when None).  ``aggregates`` names
-    live aggregates to keep (see ``AGGREGATES``).
+    live aggregates to keep (see ``AGGREGATES``).  A micro-batch takes all files
+    that have arrived, or up to ``files_per_trigger`` files or about
+    ``bytes_per_trigger`` bytes of them.  Each one looks its events up in the log
+    and the state, so few large micro-batches cost less than many small ones.
     """
     state = StreamState(wh, aggregates)
     if state.active:
@@ -255,6 +259,8 @@ def start_ingest_stream(
     reader = spark.readStream.schema(EVENT_PAYLOADS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     writer = reader.parquet(landing).writeStream.foreachBatch(run_epoch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -20,6 +20,11 @@ from eventlab.streaming.ingest import (
 from eventlab.sources.warehouse import Warehouse
 
 
+#: Bytes of payload files that one micro-batch takes, so that their number follows
+#: the size of what has arrived and not the number of files it came in.
+BYTES_PER_TRIGGER = 512 * 1024 * 1024
+
+
 def landing_glob(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/event_payloads*.parquet"
 
@@ -28,7 +33,7 @@ def run_stream(spark: SparkSession, data_dir: str, name: str, aggregates=()) ->
     wh = warehouse_for(spark, data_dir, name)
     query = start_ingest_stream(
         spark, landing_glob(data_dir), wh, wh.table("stream_checkpoint"), now=NOW,
-        aggregates=aggregates, files_per_trigger=1,
+        aggregates=aggregates, bytes_per_trigger=BYTES_PER_TRIGGER,
     )
     query.awaitTermination()
     if query.exception() is not None:

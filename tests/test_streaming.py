@@ -17,6 +17,7 @@ from eventlab.sources.warehouse import Warehouse
 from eventlab.streaming.ingest import (
     StreamState, live_event_summary, live_funnel_report, live_variant_counts, start_ingest_stream,
 )
+from eventlab.streaming.jobs import run_stream
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 AGGREGATES = ("event_summary", "funnel_flags", "variant_counts")
@@ -170,3 +171,16 @@ def test_odd_payloads_stream_like_one_batch(spark, odd, tmp_path):
     report_cols = ("step", "step_order", "users", "conversion_rate_pct", "step_conversion_rate_pct")
     assert _rows(live_funnel_report(state), report_cols) == _rows(
         marts.funnel_report(marts.user_step_flags(final)), report_cols)
+
+
+@pytest.mark.parametrize("aggregate, state", [("variant_counts", "state/arm_counts")])
+def test_number_of_micro_batches_does_not_follow_that_of_files(spark, sf0001, tmp_path, aggregate, state):
+    """Each micro-batch looks into the whole state, so small files share one."""
+    read_table(spark, sf0001, "event_payloads").repartition(5).write.parquet(str(tmp_path / "event_payloads.parquet"))
+    read_table(spark, sf0001, "event_log").write.parquet(str(tmp_path / "event_log.parquet"))
+    wh, _ = run_stream(spark, str(tmp_path), "stream-files", (aggregate,) if aggregate else ())
+    parts = [name for name in os.listdir(wh.table(state).removeprefix("file:")) if name.startswith("part=epoch")]
+    assert len(parts) == 1
+    batch_wh = Warehouse(spark, str(tmp_path / "batch"), base_log=f"{sf0001}/event_log.parquet")
+    ingest_payloads(batch_wh, read_table(spark, sf0001, "event_payloads"), NOW, part="all")
+    assert wh.log.read().count() == batch_wh.log.read().count()
