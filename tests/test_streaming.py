@@ -173,7 +173,9 @@ def test_odd_payloads_stream_like_one_batch(spark, odd, tmp_path):
         marts.funnel_report(marts.user_step_flags(final)), report_cols)
 
 
-@pytest.mark.parametrize("aggregate, state", [("variant_counts", "state/arm_counts")])
+@pytest.mark.parametrize("aggregate, state", [
+    ("variant_counts", "state/arm_counts"), ("event_summary", "state/summary_counts"),
+])
 def test_number_of_micro_batches_does_not_follow_that_of_files(spark, sf0001, tmp_path, aggregate, state):
     """Each micro-batch looks into the whole state, so small files share one."""
     read_table(spark, sf0001, "event_payloads").repartition(5).write.parquet(str(tmp_path / "event_payloads.parquet"))
