@@ -174,7 +174,7 @@ def test_odd_payloads_stream_like_one_batch(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize("aggregate, state", [
-    ("variant_counts", "state/arm_counts"), ("event_summary", "state/summary_counts"), ("funnel_flags", "state/pairs"),
+    ("variant_counts", "state/arm_counts"), ("event_summary", "state/summary_counts"), ("funnel_flags", "state/pairs"), (None, "receipts"),
 ])
 def test_number_of_micro_batches_does_not_follow_that_of_files(spark, sf0001, tmp_path, aggregate, state):
     """Each micro-batch looks into the whole state, so small files share one."""
