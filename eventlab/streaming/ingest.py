@@ -243,6 +243,7 @@ def start_ingest_stream(
     that have arrived, or up to ``files_per_trigger`` files or about
     ``bytes_per_trigger`` bytes of them.  Each one looks its events up in the log
     and the state, so few large micro-batches cost less than many small ones.
+    Of events with one id, that of the earliest micro-batch wins.
     """
     state = StreamState(wh, aggregates)
     if state.active:

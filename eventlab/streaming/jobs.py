@@ -1,10 +1,12 @@
 """Streaming jobs over a folder of service tables, run to completion.
 
 Each job streams ``data_dir/event_payloads*.parquet`` (every payload file
-there, in arrival order) into a fresh warehouse whose log starts as
+there) into a fresh warehouse whose log starts as
 ``data_dir/event_log.parquet``, with an available-now trigger: the stream
-processes what has arrived, commits each micro-batch to its checkpoint and
-stops.  Calling ``start_ingest_stream`` again with the same warehouse and
+processes what has arrived as one micro-batch, commits it to its checkpoint
+and stops.  So the first arrival of an id wins whichever file its body lies
+in, and the log and the state are looked through once, however much has
+arrived.  Calling ``start_ingest_stream`` again with the same warehouse and
 checkpoint resumes after the last committed micro-batch.
 """
 
@@ -20,11 +22,6 @@ from eventlab.streaming.ingest import (
 from eventlab.sources.warehouse import Warehouse
 
 
-#: Bytes of payload files that one micro-batch takes, so that their number follows
-#: the size of what has arrived and not the number of files it came in.
-BYTES_PER_TRIGGER = 512 * 1024 * 1024
-
-
 def landing_glob(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/event_payloads*.parquet"
 
@@ -32,8 +29,7 @@ def landing_glob(data_dir: str) -> str:
 def run_stream(spark: SparkSession, data_dir: str, name: str, aggregates=()) -> tuple[Warehouse, StreamState]:
     wh = warehouse_for(spark, data_dir, name)
     query = start_ingest_stream(
-        spark, landing_glob(data_dir), wh, wh.table("stream_checkpoint"), now=NOW,
-        aggregates=aggregates, bytes_per_trigger=BYTES_PER_TRIGGER,
+        spark, landing_glob(data_dir), wh, wh.table("stream_checkpoint"), now=NOW, aggregates=aggregates,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -5,8 +5,11 @@ the same log, receipts, rejects and live counts as one batch ingest."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from eventlab.sources.warehouse import Warehouse
 from eventlab.streaming.ingest import (
     StreamState, live_event_summary, live_funnel_report, live_variant_counts, start_ingest_stream,
 )
-from eventlab.streaming.jobs import run_stream
+from eventlab.streaming.jobs import run_stream, stream_event_summary
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 AGGREGATES = ("event_summary", "funnel_flags", "variant_counts")
@@ -186,3 +189,28 @@ def test_number_of_micro_batches_does_not_follow_that_of_files(spark, sf0001, tm
     batch_wh = Warehouse(spark, str(tmp_path / "batch"), base_log=f"{sf0001}/event_log.parquet")
     ingest_payloads(batch_wh, read_table(spark, sf0001, "event_payloads"), NOW, part="all")
     assert wh.log.read().count() == batch_wh.log.read().count()
+
+
+@pytest.fixture(scope="module")
+def late_first_arrival(spark, tmp_path_factory):
+    """Made-up bodies: event "e" arrives first in the body with the smaller
+    batch_id, which lies in the newer of two large files."""
+    root = tmp_path_factory.mktemp("late")
+    t = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    os.mkdir(root / "event_payloads.parquet")
+    # A column that no reader asks for makes the files large.
+    unread = pa.array([bytes(300 * 1024 * 1024)], pa.binary())
+    for age, batch_id, event_type in ((2, 2, "purchase"), (1, 1, "page_view")):
+        body = json.dumps({"event_id": "e", "user_id": "u", "event_type": event_type, "timestamp": "2026-12-01T00:00:00Z"})
+        path = str(root / "event_payloads.parquet" / f"part-{age}.parquet")
+        rows = pa.table({"batch_id": [batch_id], "received_at": pa.array([t], pa.timestamp("us", "UTC")),
+                         "payload": [body], "unread": unread})
+        pq.write_table(rows, path, compression="none", use_dictionary=False, write_statistics=False)
+        os.utime(path, (1_800_000_000 - age * 60,) * 2)
+    spark.createDataFrame([("s", "u0", "signup", t, "{}", t)], EVENT_LOG).write.parquet(str(root / "event_log.parquet"))
+    return str(root)
+
+
+def test_event_summary_counts_the_first_arrival_of_large_files(spark, late_first_arrival):
+    rows = _rows(stream_event_summary(spark, late_first_arrival), ("event_type", "count", "unique_users"))
+    assert rows == [("page_view", 1, 1), ("signup", 1, 1)]
