@@ -20,7 +20,7 @@ from eventlab.sources.warehouse import Warehouse
 from eventlab.streaming.ingest import (
     StreamState, live_event_summary, live_funnel_report, live_variant_counts, start_ingest_stream,
 )
-from eventlab.streaming.jobs import run_stream, stream_event_summary, stream_funnel_report
+from eventlab.streaming.jobs import run_stream, stream_event_summary, stream_funnel_report, stream_ingest
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 AGGREGATES = ("event_summary", "funnel_flags", "variant_counts")
@@ -219,3 +219,8 @@ def test_event_summary_counts_the_first_arrival_of_large_files(spark, late_first
 def test_funnel_counts_the_first_arrival_of_large_files(spark, late_first_arrival):
     rows = _rows(stream_funnel_report(spark, late_first_arrival), ("step", "users"))
     assert rows == [("page_view", 1), ("purchase", 0), ("signup", 1)]
+
+
+def test_log_keeps_the_first_arrival_of_large_files(spark, late_first_arrival):
+    rows = _rows(stream_ingest(spark, late_first_arrival), ("event_id", "event_type"))
+    assert rows == [("e", "page_view"), ("s", "signup")]
