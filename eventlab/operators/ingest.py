@@ -45,6 +45,7 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
 
 PAYLOAD_COLUMNS = ("batch_id", "received_at", "payload")
+LOG_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
 
 
 def utc(now: dt.datetime) -> dt.datetime:
@@ -108,54 +109,47 @@ def parse_event_time(t: Column) -> Column:
     )
 
 
-def check_event(e: Column, batch_id: Column, pos: Column, now: dt.datetime, with_json: bool = True) -> Column:
-    """Defaults, normalized values and error codes of one decoded element.
+# An event is checked in three steps, of which each reads the results of the one
+# before.  Inside an array nothing shares equal expressions, so in one step a rule
+# would read the event's time again, for example.
 
-    Returns a struct.  JSON-text fields (``*_json``) carry the element's
-    own values with defaults filled for absent keys only; the normalized
-    fields are what the log stores; ``codes`` lists broken rules in
-    reporting order, or ``not_object`` for a non-object element.  With
-    ``with_json=False`` the ``*_json`` fields are left out.
-    """
-    now = utc(now)
-    is_object = _is_object(e)
-    f_id, f_user, f_type, f_ts, f_props = (
-        _field(e, k) for k in ("event_id", "user_id", "event_type", "timestamp", "properties")
+def sent_fields(e: Column) -> Column:
+    """The fields of one decoded element as a struct: SQL NULL where absent, a
+    VARIANT null for an explicit JSON null.  NULL for a non-object element."""
+    return F.try_variant_get(e, "$", f"struct<{', '.join(f'{name}: variant' for name in LOG_FIELDS)}>")
+
+
+def event_values(sent: Column, batch_id: Column, pos: Column, now: dt.datetime) -> Column:
+    """The values that the log stores, with defaults for absent keys only, from
+    ``sent_fields``.  A value of the wrong kind gives NULL; ``bad_id`` tells
+    that from an id that is NULL for lack of a ``batch_id``."""
+    f_id, f_time, f_props = sent["event_id"], sent["timestamp"], sent["properties"]
+    return F.struct(
+        sent.isNotNull().alias("is_object"),
+        F.when(f_id.isNull(), pair_id(batch_id, pos)).otherwise(_string_value(f_id)).alias("event_id"),
+        strip_unicode(_string_value(sent["user_id"])).alias("user_id"),
+        _string_value(sent["event_type"]).alias("event_type"),
+        F.when(f_time.isNull(), F.lit(utc(now))).otherwise(parse_event_time(f_time)).alias("timestamp"),
+        F.when(f_props.isNull(), F.lit("{}")).when(_is_object(f_props), F.to_json(f_props)).alias("properties"),
+        F.coalesce(_kind(f_id) != "STRING", F.lit(False)).alias("bad_id"),
     )
-    generated = pair_id(batch_id, pos)
-    id_is_text = F.coalesce(_kind(f_id) == "STRING", F.lit(False))
-    event_id = F.when(f_id.isNull(), generated).when(id_is_text, F.variant_get(f_id, "$", "string"))
-    user_id = strip_unicode(_string_value(f_user))
-    event_type = _string_value(f_type)
-    timestamp = F.when(f_ts.isNull(), F.lit(now)).otherwise(parse_event_time(f_ts))
-    props_is_object = _is_object(f_props)
-    properties = F.when(f_props.isNull(), F.lit("{}")).when(props_is_object, F.to_json(f_props))
 
+
+def check_values(v: Column, now: dt.datetime) -> Column:
+    """``event_values`` with ``codes``: the broken rules in reporting order, or
+    ``not_object`` for a non-object element."""
     rules = [
-        ("bad_event_id", f_id.isNotNull() & ~id_is_text),
-        ("missing_user", user_id.isNull() | (user_id == "")),
-        ("bad_type", ~F.coalesce(event_type.isin(*EVENT_TYPES), F.lit(False))),
-        ("bad_timestamp", timestamp.isNull()),
-        ("future_timestamp", F.coalesce(timestamp > F.lit(now), F.lit(False))),
-        ("bad_properties", f_props.isNotNull() & ~props_is_object),
+        ("bad_event_id", v["bad_id"]),
+        ("missing_user", v["user_id"].isNull() | (v["user_id"] == "")),
+        ("bad_type", ~F.coalesce(v["event_type"].isin(*EVENT_TYPES), F.lit(False))),
+        ("bad_timestamp", v["timestamp"].isNull()),
+        ("future_timestamp", F.coalesce(v["timestamp"] > F.lit(utc(now)), F.lit(False))),
+        ("bad_properties", v["properties"].isNull()),
     ]
     codes = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]))
-    json_fields = [
-        F.when(is_object, F.coalesce(F.to_json(f_id), F.concat(F.lit('"'), generated, F.lit('"')))).alias("event_id_json"),
-        F.when(is_object, F.to_json(f_user)).alias("user_id_json"),
-        F.when(is_object, F.to_json(f_type)).alias("event_type_json"),
-        F.when(is_object, F.coalesce(F.to_json(f_ts), F.lit(iso_text(now)))).alias("timestamp_json"),
-        F.when(is_object, F.coalesce(F.to_json(f_props), F.lit("{}"))).alias("properties_json"),
-    ] if with_json else []
     return F.struct(
-        is_object.alias("is_object"),
-        *json_fields,
-        event_id.alias("event_id"),
-        user_id.alias("user_id"),
-        event_type.alias("event_type"),
-        timestamp.alias("timestamp"),
-        properties.alias("properties"),
-        F.when(is_object, codes).otherwise(F.array(F.lit("not_object"))).alias("codes"),
+        *[v[name].alias(name) for name in ("is_object", *LOG_FIELDS)],
+        F.when(v["is_object"], codes).otherwise(F.array(F.lit("not_object"))).alias("codes"),
     )
 
 
@@ -202,13 +196,15 @@ def decode_events(payloads: DataFrame) -> DataFrame:
 def check_bodies(payloads: DataFrame, now: dt.datetime, max_events: int = MAX_EVENTS_PER_BODY) -> DataFrame:
     """Every body with its checked elements and its verdict, one row per body.
 
-    Columns: the payload columns, ``checked`` (array of ``check_event``
-    structs without the JSON-text fields), ``n_events``, ``invalid_events``, ``reason`` (undecodable,
+    Columns: the payload columns, ``checked`` (array of
+    ``check_values`` structs), ``n_events``, ``invalid_events``, ``reason`` (undecodable,
     empty_batch, too_large, invalid_event or ok), ``valid`` and
     ``element_errors`` ("<pos>:<code>" texts by position, then code order).
     """
     bodies = _elements(payloads)
-    checked = F.transform("elements", lambda e, i: check_event(e, F.col("batch_id"), i, now, with_json=False))
+    sent = F.transform("elements", sent_fields)
+    values = F.transform(sent, lambda f, i: event_values(f, F.col("batch_id"), i, now))
+    checked = F.transform(values, lambda v: check_values(v, now))
     n_events = F.coalesce(F.size("elements"), F.lit(0))
     bad = F.size(F.filter("checked", lambda x: F.size(x["codes"]) > 0))
     reason = (
@@ -238,14 +234,32 @@ def check_bodies(payloads: DataFrame, now: dt.datetime, max_events: int = MAX_EV
 def check_elements(payloads: DataFrame, now: dt.datetime) -> DataFrame:
     """Every decoded element checked on its own row, without body verdicts.
 
-    Same columns as ``checked_events`` except ``body_valid``.  Checking
+    Same columns as ``checked_events`` except ``body_valid``, and the JSON text of
+    every field (``*_json``).  Checking
     after the explode keeps the per-event expressions in generated code,
     which is cheaper than evaluating them inside an array lambda; use it
     when the whole-body verdict is not needed.
     """
     exploded = _present(_elements(payloads).select(*_exploded("elements", "batch_id", "received_at", name="e")))
-    checked = computed_once(exploded, c=check_event(F.col("e"), F.col("batch_id"), F.col("pos"), now))
-    return checked.select("batch_id", "pos", "received_at", "c.*")
+    rows = computed_once(exploded, sent=sent_fields(F.col("e")))
+    rows = computed_once(rows, v=event_values(F.col("sent"), F.col("batch_id"), F.col("pos"), now))
+    rows = computed_once(rows, c=check_values(F.col("v"), now))
+    return rows.select("batch_id", "pos", "received_at", "c.is_object", *_json_texts(F.col("sent"), now),
+                       *[f"c.{name}" for name in (*LOG_FIELDS, "codes")])
+
+
+def _json_texts(sent: Column, now: dt.datetime) -> list[Column]:
+    """The fields of an event as JSON texts (``*_json``), with defaults filled for absent keys only."""
+    defaults = {
+        "event_id": F.concat(F.lit('"'), pair_id(F.col("batch_id"), F.col("pos")), F.lit('"')),
+        "timestamp": F.lit(iso_text(now)),
+        "properties": F.lit("{}"),
+    }
+    texts = {name: F.to_json(sent[name]) for name in LOG_FIELDS}
+    return [
+        F.when(sent.isNotNull(), F.coalesce(text, defaults[name]) if name in defaults else text).alias(f"{name}_json")
+        for name, text in texts.items()
+    ]
 
 
 def checked_events(bodies: DataFrame) -> DataFrame:
@@ -299,8 +313,6 @@ def quarantine_rejects(bodies: DataFrame) -> DataFrame:
     )
 
 
-LOG_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
-
 
 def first_arrivals(candidates: DataFrame) -> DataFrame:
     """Where each event_id arrived first: ``event_id``, ``batch_id``, ``pos``.

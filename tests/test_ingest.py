@@ -244,6 +244,12 @@ def test_element_checks_equal_body_checks(payloads, bodies):
     assert by_body == by_element
 
 
+def test_event_times_are_read_once(payloads):
+    """Reading the time again for each rule made up much of the body check."""
+    plan = ops.check_bodies(payloads, NOW)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" as timestamp)") == 1
+
+
 def test_broken_ingest_can_be_repeated(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     at = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
