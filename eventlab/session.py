@@ -79,6 +79,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 #: Input bytes per task when a heavy per-row job spreads a small input.
 SPREAD_BYTES_PER_TASK = 128 * 1024
+#: Input bytes that one task of such a job takes at most, however large the input.
+MOST_BYTES_PER_TASK = 8 * 1024 * 1024
+#: Spark gives inputs of unknown size about the largest long.
+UNKNOWN_SIZE = 2 ** 62
 
 
 def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
@@ -87,16 +91,17 @@ def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFr
     Few large files (or one file of one row group) are read by few tasks;
     when the work per row is heavy, as for parsing request bodies, a
     round-robin repartition lets more cores take part.  The number of tasks
-    follows the input's file size (one per ``bytes_per_task``), capped by
-    the default parallelism, so a small micro-batch is not cut into
-    thousands of empty tasks.  Inputs that already have that many
-    partitions, as on a cluster reading many files, are returned unchanged
-    and pay no shuffle.
+    follows the input's file size: one per ``bytes_per_task`` up to the
+    default parallelism, so a small micro-batch is not cut into thousands of
+    empty tasks, and more once tasks would exceed ``MOST_BYTES_PER_TASK``, so
+    that no core is left with a long last task and a task's results stay
+    small.  Inputs that already have that many partitions, as on a cluster
+    reading many files, are returned unchanged and pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = df.rdd.getNumPartitions()
-    if partitions >= cores:
-        return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     target = max(1, min(cores, -(-size // bytes_per_task)))
+    if size < UNKNOWN_SIZE:
+        target = max(target, -(-size // MOST_BYTES_PER_TASK))
     return df.repartition(target) if partitions < target else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlab.operators import analysis, marts, staging
 from eventlab.plans.ingest import ingest_payloads
+from eventlab.session import MOST_BYTES_PER_TASK, spread
 from eventlab.sources.tables import EVENT_LOG, read_table
 from eventlab.sources.warehouse import Warehouse
 from eventlab.streaming.ingest import (
@@ -224,3 +225,9 @@ def test_funnel_counts_the_first_arrival_of_large_files(spark, late_first_arriva
 def test_log_keeps_the_first_arrival_of_large_files(spark, late_first_arrival):
     rows = _rows(stream_ingest(spark, late_first_arrival), ("event_id", "event_type"))
     assert rows == [("e", "page_view"), ("s", "signup")]
+
+
+def test_large_payload_files_are_checked_in_small_tasks(spark, late_first_arrival):
+    """So no core waits for a long last task, and checked bodies fit into memory."""
+    tasks = spread(read_table(spark, late_first_arrival, "event_payloads")).rdd.getNumPartitions()
+    assert tasks * MOST_BYTES_PER_TASK >= 2 * 300 * 1024 * 1024
